@@ -5,18 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted date layouts, full or three-letter English month names, any case.
-BLOG_DATE_FORMATS = (
+# Accepted scraped date layouts, full or three-letter English month names, any case;
+# a month and year alone is read as the first day of the month.
+SCRAPED_DATE_FORMATS = (
     "MMMM d, yyyy", "MMM d, yyyy",
     "d MMMM yyyy", "d MMM yyyy",
     "MMMM yyyy", "MMM yyyy",
     "yyyy-MM-dd",
 )
+# Dates of blog archive listings: a post carries a full date.
+BLOG_DATE_FORMATS = ("MMMM d, yyyy", "MMM d, yyyy", "d MMMM yyyy", "yyyy-MM-dd")
 # Newsletter index dates: day-month-year, or month-year read as its first day.
 ISSUE_DATE_FORMATS = ("d MMMM yyyy", "d MMM yyyy", "MMMM yyyy", "MMM yyyy")
 
 
-def parse_date(text: Column, formats: tuple[str, ...] = BLOG_DATE_FORMATS) -> Column:
+def parse_date(text: Column, formats: tuple[str, ...] = SCRAPED_DATE_FORMATS) -> Column:
     """First layout that reads the whole trimmed text; impossible dates and junk give NULL."""
     s = F.trim(text)
     return F.coalesce(*[F.try_to_date(s, f) for f in formats])

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mentionscope.operators.persist import freeze
+
 _LOCAL_BITS = 33
 
 
@@ -13,19 +15,17 @@ def sort_keys(cols: list[str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in cols]
 
 
-def with_positions(spark: SparkSession, df: DataFrame, order: list[Column], staged_path: str,
-                   pos_col: str = "pos") -> DataFrame:
+def with_positions(df: DataFrame, order: list[Column], pos_col: str = "pos") -> DataFrame:
     """``df`` plus ``pos`` (1..n) in ``order``.
 
     Rows are range-partitioned on the keys and sorted inside each partition;
     ``monotonically_increasing_id`` then holds (partition, offset in
-    partition).  The numbered rows are written once so that the partition
+    partition).  The numbered rows are frozen once so that the partition
     sizes, collected as one count per partition, give exact offsets.
     """
     ordered = (df.repartitionByRange(*order).sortWithinPartitions(*order)
                .withColumn("_mid", F.monotonically_increasing_id()))
-    ordered.write.mode("errorifexists").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
+    staged = freeze(ordered)
     part = F.shiftright(F.col("_mid"), _LOCAL_BITS)
     local = F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     counts = sorted((r.p, r.n) for r in staged.groupBy(part.alias("p")).agg(F.count(F.lit(1)).alias("n")).collect())

@@ -111,14 +111,17 @@ def digest_index(parsed_index: DataFrame, sources: DataFrame) -> DataFrame:
     repeated URL keeps its first entry in document order.
     """
     src = broadcast_if_small(sources.select("source_type", "index_url", "base_path", "layout", "date_pattern"))
-    entries = (parsed_index.join(src, parsed_index["url"] == src["index_url"])
-               .select("source_type", "base_path", "date_pattern",
-                       F.posexplode(F.when(F.col("layout") == "header", F.col("page.header_entries"))
-                                    .otherwise(F.col("page.list_entries"))).alias("pos", "e")))
-    listed = entries.select(
-        "source_type", "pos",
-        F.concat(F.col("base_path"), F.col("e.href")).alias("issue_url"),
-        F.expr("regexp_substr(e.text, date_pattern)").alias("date_text"))
-    return (listed.where(F.col("issue_url").isNotNull())
+    listed = parsed_index.join(src, parsed_index["url"] == src["index_url"]).select(
+        "source_type", "base_path", "date_pattern",
+        F.when(F.col("layout") == "header", F.col("page.header_entries"))
+         .otherwise(F.col("page.list_entries")).alias("entries"))
+    numbered = listed.select(
+        "source_type",
+        F.transform("entries", lambda e, i: F.struct(
+            (i + 1).alias("pos"),
+            F.concat(F.col("base_path"), e["href"]).alias("issue_url"),
+            F.regexp_substr(e["text"], F.col("date_pattern")).alias("date_text"))).alias("entries"))
+    rows = numbered.select("source_type", F.inline("entries"))
+    return (rows.where(F.col("issue_url").isNotNull())
             .groupBy("source_type", "issue_url")
-            .agg(F.min_by("date_text", "pos").alias("date_text"), F.min("pos").alias("pos")))
+            .agg(F.min_by("date_text", "pos").alias("date_text")))

@@ -126,8 +126,7 @@ def run_social_job(spark: SparkSession, posts: DataFrame, registry: DataFrame, l
     n = ledger_append(spark, ledger_form(added, settings), ledger_root)
     run_stamp(spark, runs_root, "social", settings.as_of, n)
     if n:
-        ordered = with_positions(spark, review_layout(added, settings),
-                                 sort_keys(["packages", "posted_at", "post_url"]),
-                                 new_scratch_path(spark, "social-review-order"))
+        ordered = with_positions(review_layout(added, settings),
+                                 sort_keys(["packages", "posted_at", "post_url"]))
         review_export(spark, ordered.drop("post_url"), review_path, formula_cols=("author", "post"))
     return added

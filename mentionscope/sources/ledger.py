@@ -26,7 +26,7 @@ def _is_missing(error: AnalysisException) -> bool:
     return cls == "PATH_NOT_FOUND" or "Path does not exist" in str(error)
 
 
-def _read_parquet(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame | None:
+def read_parquet_if_exists(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame | None:
     reader = spark.read.schema(schema) if schema is not None else spark.read
     try:
         return reader.parquet(path)
@@ -38,7 +38,7 @@ def _read_parquet(spark: SparkSession, path: str, schema: StructType | None) ->
 
 def current_generation(spark: SparkSession, root: str) -> int | None:
     """Latest committed generation of a ledger folder, None for a plain folder or a missing one."""
-    commits = _read_parquet(spark, f"{root}/{COMMITS}", None)
+    commits = read_parquet_if_exists(spark, f"{root}/{COMMITS}", None)
     if commits is None:
         return None
     latest = commits.agg(F.max("generation").alias("g")).collect()[0].g
@@ -52,7 +52,7 @@ def ledger_scan(spark: SparkSession, root: str, schema: StructType) -> DataFrame
     """
     generation = current_generation(spark, root)
     path = root if generation is None else f"{root}/gen={generation}"
-    rows = _read_parquet(spark, path, schema)
+    rows = read_parquet_if_exists(spark, path, schema)
     if rows is None:
         return spark.createDataFrame([], schema)
     return rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
@@ -82,7 +82,7 @@ def ledger_append(spark: SparkSession, batch: DataFrame, root: str) -> int:
         return 0
     generation = current_generation(spark, root)
     if generation is None:
-        if _read_parquet(spark, root, None) is not None:
+        if read_parquet_if_exists(spark, root, None) is not None:
             raise ValueError(f"{root} is a plain Parquet folder, not a ledger folder")
         ledger_create(spark, batch, root)
         return n
