@@ -19,6 +19,10 @@ CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "dateFormat": "yyyy-MM-dd",
 }
+# The writer leaves NULL as an empty field and writes an empty string as "";
+# the reader keeps "" as an empty string and reads only the empty field as NULL
+# (its own NULL marker is a control character that text never consists of).
+READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": "", "nullValue": "\u0001"}
 
 
 def guard_formulas(df: DataFrame, formula_cols: tuple[str, ...] = ()) -> DataFrame:
@@ -42,4 +46,4 @@ def review_export(spark: SparkSession, rows: DataFrame, path: str,
     safe = guard_formulas(rows, formula_cols)
     safe.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
     schema: StructType = safe.schema
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)

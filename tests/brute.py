@@ -82,3 +82,42 @@ def greedy_wrap(text: str, width: int) -> str:
     if line:
         lines.append(line)
     return "\n".join(lines)
+
+
+DENY_AUTHORS = {"pkgwatchfeed", "releases_mirror", "org_announce"}
+SEARCH_TERMS = ["#fernstats", "fernhollow", "PKGHUB"]
+
+
+def social_first_run(posts, registry, ledger, runs, as_of: dt.datetime, lookback_days: int = 7) -> dict:
+    """post_url -> (packages, posted_at, author, text, credit) for one social run; inputs are row dicts."""
+    names = [r["package_name"] for r in registry]
+    first_maint: dict = {}
+    for r in registry:
+        key = (r["package_name"] or "").strip()
+        if key and key not in first_maint:
+            first_maint[key] = r["maintainer"]
+    stamps = [r["posted_at"] for r in ledger if r["posted_at"] is not None]
+    stamps += [r["check_time"] for r in runs if r["pipeline"] == "social" and r["check_time"] is not None]
+    cutoff = max(stamps) if stamps else as_of - dt.timedelta(days=lookback_days)
+    best: dict = {}
+    for p in posts:
+        if p["is_retweet"] or not (cutoff <= p["created_at"] <= as_of):
+            continue
+        if p["screen_name"] is not None and p["screen_name"].lower() in DENY_AUTHORS:
+            continue
+        if not has_term(p["text"], SEARCH_TERMS):
+            continue
+        found = find_names(p["text"], names)
+        if not found:
+            continue
+        if p["status_url"] in best and best[p["status_url"]][0] <= p["post_id"]:
+            continue
+        credit = []
+        for name in found:
+            m = first_maint.get(name)
+            if m is not None and m not in credit:
+                credit.append(m)
+        best[p["status_url"]] = (p["post_id"], "\n".join(found), nearest_second(p["created_at"]),
+                                 p["screen_name"], p["text"], " and ".join(credit) if credit else None)
+    seen = {(r["packages"], r["posted_at"]) for r in ledger}
+    return {url: v[1:] for url, v in best.items() if (v[1], v[2]) not in seen}
