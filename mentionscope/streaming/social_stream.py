@@ -58,7 +58,7 @@ def matched_stream(posts: DataFrame, pattern: str, settings: MonitorSettings, cu
     return mentions_all(rows, pattern)
 
 
-def _batch_writer(spark: SparkSession, lookup, settings: MonitorSettings, ledger_root: str, output_root: str,
+def batch_writer(spark: SparkSession, lookup, settings: MonitorSettings, ledger_root: str, output_root: str,
                   scratch_root: str):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         one = batch.select(
@@ -98,7 +98,7 @@ def start_social_stream(spark: SparkSession, landing: str, registry: DataFrame,
     deduped = matched.withWatermark("created_at", settings.stream_delay) \
                      .dropDuplicatesWithinWatermark(["status_url"])
     writer = deduped.writeStream.foreachBatch(
-        _batch_writer(spark, lookup, settings, ledger_root, output_root, f"{state_root}/batches")) \
+        batch_writer(spark, lookup, settings, ledger_root, output_root, f"{state_root}/batches")) \
         .option("checkpointLocation", f"{state_root}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
