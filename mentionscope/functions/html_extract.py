@@ -12,9 +12,11 @@ whitespace collapsed to one space and are trimmed.
 
 from __future__ import annotations
 
+import sys
 from html.parser import HTMLParser
 
 import pyarrow as pa
+from pyspark import cloudpickle
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT = frozenset(("script", "style"))
@@ -314,3 +316,8 @@ def extract_batches(batches, url_col: str = "url", html_col: str = "html"):
         yield pa.RecordBatch.from_arrays(
             [pa.array(urls, type=pa.string()), pa.array(pages, type=PAGE_TYPE)],
             names=[url_col, "page"])
+
+
+# Tasks run this module's code in Python workers.  Shipping it by value with the
+# task means the workers need pyarrow but not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

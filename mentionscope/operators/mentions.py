@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mentionscope.functions.dates import nearest_second
-from mentionscope.functions.matching import MAX_PATTERN_NAMES, all_names, first_name
+from mentionscope.functions.matching import MAX_PATTERN_NAMES, all_names, first_name, name_pattern
 from mentionscope.operators.filters import author_denylist, original_posts
 from mentionscope.operators.sizing import broadcast_if_small
 
@@ -95,13 +95,20 @@ def credit_line(maintainers_in_order) -> F.Column:
 
 def maintainer_lookup(first_maint: DataFrame) -> F.Column:
     """Map literal name -> first maintainer, from the registry (a bounded dimension)."""
+    return registry_literals(first_maint)[1]
+
+
+def registry_literals(first_maint: DataFrame) -> tuple[str, F.Column]:
+    """(name pattern, name -> maintainer map) from one bounded collect of the registry's first rows."""
     rows = first_maint.limit(MAX_PATTERN_NAMES + 1).collect()
     if len(rows) > MAX_PATTERN_NAMES:
-        raise ValueError("registry too large for a literal maintainer lookup")
+        raise ValueError("registry too large for literal name matching")
+    pattern = name_pattern([r["name"] for r in rows])
     if not rows:
-        return F.create_map().cast("map<string,string>")
-    return F.map_from_arrays(F.lit([r["name"] for r in rows]).cast("array<string>"),
-                             F.lit([r["maintainer"] for r in rows]).cast("array<string>"))
+        return pattern, F.create_map().cast("map<string,string>")
+    lookup = F.map_from_arrays(F.lit([r["name"] for r in rows]).cast("array<string>"),
+                               F.lit([r["maintainer"] for r in rows]).cast("array<string>"))
+    return pattern, lookup
 
 
 def maintainer_credit(posts: DataFrame, lookup: F.Column, packages_col: str = "packages") -> DataFrame:

@@ -85,7 +85,8 @@ def blog_mentions(pages: DataFrame, sites: DataFrame, ledger: DataFrame,
     found = blog_candidates(pages, months, settings, (start, as_of))
     found = found.withColumn("draft", blog_draft(F.col("title"), F.col("author"), F.col("link"), settings))
     keyed = found.withColumn("title_key", strip_whitespace(F.col("title")))
-    seen = ledger.select("post_date", strip_whitespace(F.col("title")).alias("title_key"))
+    seen = ledger.where(F.col("post_date") >= F.lit(start)).select(
+        "post_date", strip_whitespace(F.col("title")).alias("title_key"))
     return new_rows(keyed, seen, ["post_date", "title_key"]).select(*OUTPUT_COLUMNS)
 
 

@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from mentionscope import schemas
 from mentionscope.functions.dates import ISSUE_DATE_FORMATS, parse_date
-from mentionscope.functions.matching import first_name, name_pattern, registry_name_list
+from mentionscope.functions.matching import first_name
 from mentionscope.operators.filters import issue_url_filter, since_cutoff
 from mentionscope.operators.ledger_ops import new_rows, source_high_water
-from mentionscope.operators.mentions import highlight_flag, maintainer_lookup, mention_counts
+from mentionscope.operators.mentions import highlight_flag, mention_counts, registry_literals
 from mentionscope.operators.ordering import sort_keys, with_positions
 from mentionscope.operators.pages import digest_index, page_pass, readable, restrict_to
 from mentionscope.operators.persist import freeze
@@ -124,8 +124,7 @@ def explode_issue(issues: DataFrame) -> DataFrame:
 def digest_candidates(pages: DataFrame, sources: DataFrame, registry: DataFrame, ledger: DataFrame,
                       settings: MonitorSettings) -> DataFrame:
     tracked = registry_scan(registry, settings.deny_packages)
-    pattern = name_pattern(registry_name_list(tracked))
-    lookup = maintainer_lookup(first_maintainers(tracked))
+    pattern, lookup = registry_literals(first_maintainers(tracked))
     cutoffs = source_high_water(sources, ledger)
     issues = listed_issues(pages, sources).join(broadcast_if_small(cutoffs), "source_type")
     issues = since_cutoff(issues, "issue_date", F.col("cutoff"))
@@ -143,7 +142,10 @@ def digest_mentions(pages: DataFrame, sources: DataFrame, registry: DataFrame, l
                     settings: MonitorSettings = DEFAULT_SETTINGS) -> DataFrame:
     """New (issue, package) rows of the newsletter job (lazy)."""
     candidates = digest_candidates(pages, sources, registry, ledger, settings)
-    return new_rows(candidates, ledger, LEDGER_KEYS).select(*OUTPUT_COLUMNS)
+    # Only ledger rows on or after their source's cutoff can equal a candidate.
+    cutoffs = broadcast_if_small(source_high_water(sources, ledger))
+    reachable = ledger.join(cutoffs, "source_type").where(F.col("issue_date") >= F.col("cutoff"))
+    return new_rows(candidates, reachable, LEDGER_KEYS).select(*OUTPUT_COLUMNS)
 
 
 def ledger_form(rows: DataFrame) -> DataFrame:

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from mentionscope import schemas
 from mentionscope.functions.dates import nearest_second
-from mentionscope.functions.matching import has_term, name_pattern, registry_name_list, term_pattern
+from mentionscope.functions.matching import has_term, term_pattern
 from mentionscope.functions.text import hyperlink, wrap_text
 from mentionscope.operators.filters import author_denylist, original_posts
 from mentionscope.operators.ledger_ops import new_rows, resume_point
-from mentionscope.operators.mentions import maintainer_credit, maintainer_lookup, mentions_all
+from mentionscope.operators.mentions import maintainer_credit, mentions_all, registry_literals
 from mentionscope.operators.ordering import sort_keys, with_positions
 from mentionscope.session import new_scratch_path
 from mentionscope.settings import DEFAULT_SETTINGS, MonitorSettings
@@ -66,7 +66,7 @@ def social_candidates(posts: DataFrame, registry: DataFrame, settings: MonitorSe
                       start, end, end_inclusive: bool = True, grain: str = "post_url") -> DataFrame:
     """All matched posts in the range, one row per ``grain`` (post_url or post_id), before the ledger."""
     tracked = registry_scan(registry, settings.deny_packages)
-    pattern = name_pattern(registry_name_list(tracked))
+    pattern, lookup = registry_literals(first_maintainers(tracked))
     matched = matched_posts(posts, pattern, settings, start, end, end_inclusive)
     one = matched.select(
         "post_id", F.col("status_url").alias("post_url"), "packages",
@@ -79,7 +79,6 @@ def social_candidates(posts: DataFrame, registry: DataFrame, settings: MonitorSe
         ).select("post_url", "r.*")
     else:
         one = one.dropDuplicates(["post_id"])
-    lookup = maintainer_lookup(first_maintainers(tracked))
     credited = maintainer_credit(one, lookup)
     return credited.withColumn("draft", post_draft(F.col("packages"), F.col("author"), settings)) \
                    .withColumn("packages", F.array_join("packages", "\n"))
@@ -94,7 +93,19 @@ def social_mentions(posts: DataFrame, registry: DataFrame, ledger: DataFrame, ru
     """New rows of the social job (lazy): candidates since the resume point minus the ledger."""
     cutoff = resume_cutoff(ledger, runs, settings)
     candidates = social_candidates(posts, registry, settings, cutoff, settings.as_of)
-    return new_rows(candidates, ledger, LEDGER_KEYS).select(*OUTPUT_COLUMNS)
+    return new_rows(candidates, reachable_keys(ledger, cutoff), LEDGER_KEYS).select(*OUTPUT_COLUMNS)
+
+
+def reachable_keys(ledger: DataFrame, cutoff: dt.datetime | None) -> DataFrame:
+    """Ledger rows a candidate since ``cutoff`` can still equal.
+
+    Candidate times are rounded to the second, so none is earlier than half a
+    second before the cutoff; the bound is pushed to the ledger scan and keeps
+    the anti-join's ledger side to the recent rows however long the ledger grows.
+    """
+    if cutoff is None:
+        return ledger
+    return ledger.where(F.col("posted_at") >= F.lit(cutoff - dt.timedelta(seconds=1)))
 
 
 def ledger_form(rows: DataFrame, settings: MonitorSettings) -> DataFrame:
@@ -123,7 +134,7 @@ def run_social_job(spark: SparkSession, posts: DataFrame, registry: DataFrame, l
     runs = ledger_scan(spark, runs_root, schemas.RUN_LOG)
     fresh = social_mentions(posts, registry, ledger, runs, settings)
     added = stage(spark, fresh, new_scratch_path(spark, "social-new"))
-    n = ledger_append(spark, ledger_form(added, settings), ledger_root)
+    n = ledger_append(spark, ledger_form(added, settings), ledger_root, rows=added.count())
     run_stamp(spark, runs_root, "social", settings.as_of, n)
     if n:
         ordered = with_positions(review_layout(added, settings),

@@ -72,12 +72,13 @@ def ledger_create(spark: SparkSession, rows: DataFrame, root: str) -> int:
     return count
 
 
-def ledger_append(spark: SparkSession, batch: DataFrame, root: str) -> int:
+def ledger_append(spark: SparkSession, batch: DataFrame, root: str, rows: int | None = None) -> int:
     """Append ``batch`` (already staged) to the ledger; create it on a first run.
 
-    An empty batch writes nothing.  Returns the number of rows appended.
+    An empty batch writes nothing.  ``rows`` is the batch size when the caller
+    already knows it.  Returns the number of rows appended.
     """
-    n = batch.count()
+    n = batch.count() if rows is None else rows
     if n == 0:
         return 0
     generation = current_generation(spark, root)

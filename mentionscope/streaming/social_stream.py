@@ -25,11 +25,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mentionscope import schemas
 from mentionscope.functions.dates import nearest_second
-from mentionscope.functions.matching import has_term, name_pattern, registry_name_list, term_pattern
+from mentionscope.functions.matching import has_term, term_pattern
 from mentionscope.operators.filters import author_denylist, original_posts
 from mentionscope.operators.ledger_ops import new_rows
-from mentionscope.operators.mentions import maintainer_credit, maintainer_lookup, mentions_all
-from mentionscope.plans.social import LEDGER_KEYS, ledger_form, post_draft
+from mentionscope.operators.mentions import maintainer_credit, mentions_all, registry_literals
+from mentionscope.plans.social import LEDGER_KEYS, ledger_form, post_draft, reachable_keys
 from mentionscope.settings import DEFAULT_SETTINGS, MonitorSettings
 from mentionscope.sources.ledger import read_parquet_if_exists, ledger_append, ledger_scan, stage
 from mentionscope.sources.registry import first_maintainers, registry_scan
@@ -61,6 +61,13 @@ def matched_stream(posts: DataFrame, pattern: str, settings: MonitorSettings, cu
 def batch_writer(spark: SparkSession, lookup, settings: MonitorSettings, ledger_root: str, output_root: str,
                   scratch_root: str):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            _write(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _write(batch: DataFrame, batch_id: int) -> None:
         one = batch.select(
             "post_id", F.col("status_url").alias("post_url"), "packages",
             nearest_second(F.col("created_at")).alias("posted_at"), F.col("screen_name").alias("author"), "text")
@@ -69,11 +76,20 @@ def batch_writer(spark: SparkSession, lookup, settings: MonitorSettings, ledger_
         drafted = maintainer_credit(one, lookup).withColumn(
             "draft", post_draft(F.col("packages"), F.col("author"), settings)).withColumn(
             "packages", F.array_join("packages", "\n"))
-        ledger = ledger_scan(spark, ledger_root, schemas.POST_LEDGER)
+        earliest = one.agg(F.min("posted_at")).collect()[0][0]
+        if earliest is None:
+            return
+        ledger = reachable_keys(ledger_scan(spark, ledger_root, schemas.POST_LEDGER), earliest)
         fresh = new_rows(drafted, ledger, LEDGER_KEYS).select(*STREAM_COLUMNS, "draft")
         staged = stage(spark, fresh, f"{scratch_root}/batch-{batch_id}-{uuid.uuid4().hex}")
-        if ledger_append(spark, ledger_form(staged, settings), ledger_root):
-            staged.write.mode("append").parquet(output_root)
+        n = staged.count()
+        if n == 0:
+            return
+        # Output first, ledger last: the ledger append is the commit point.  A crash
+        # in between replays the batch, which writes the same rows to the output
+        # again; readers keep one row per post URL.
+        staged.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(output_root)
+        ledger_append(spark, ledger_form(staged, settings), ledger_root, rows=n)
     return write_batch
 
 
@@ -86,8 +102,7 @@ def start_social_stream(spark: SparkSession, landing: str, registry: DataFrame,
     rows added are appended to the ledger and to ``output_root``.
     """
     tracked = registry_scan(registry, settings.deny_packages)
-    pattern = name_pattern(registry_name_list(tracked))
-    lookup = maintainer_lookup(first_maintainers(tracked))
+    pattern, lookup = registry_literals(first_maintainers(tracked))
     cutoff = fixed_cutoff(spark, state_root, ledger_root)
     reader = spark.readStream.schema(schemas.SOCIAL_POSTS)
     if max_files_per_trigger:
@@ -105,10 +120,11 @@ def start_social_stream(spark: SparkSession, landing: str, registry: DataFrame,
 
 
 def stream_output(spark: SparkSession, output_root: str) -> DataFrame:
-    """Rows the stream has added so far."""
+    """Rows the stream has added so far, one per post URL."""
     rows = read_parquet_if_exists(spark, output_root, None)
     if rows is None:
         return spark.createDataFrame([], ", ".join(
             ["post_url STRING", "packages STRING", "posted_at TIMESTAMP", "author STRING", "text STRING",
              "credit STRING"]))
-    return rows.select(*STREAM_COLUMNS)
+    first = rows.groupBy("post_url").agg(F.min_by(F.struct(*STREAM_COLUMNS[1:]), "batch_id").alias("r"))
+    return first.select("post_url", "r.*")
