@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from mentionscope import schemas
 from mentionscope.functions.dates import SCRAPED_DATE_FORMATS, hour_floor, nearest_second, parse_date, utc_date
+from mentionscope.functions.matching import term_pattern
 from mentionscope.functions.text import hyperlink, wrap_text as wrap_column
 from mentionscope.operators import filters, pages as pg
 from mentionscope.operators.generators import lookback_frontier, page_frontier as expand_pages
@@ -478,3 +479,14 @@ def cross_source_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
     both = posts.join(issues, "package", "full")
     return both.select("package", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                                     for c in ("n_posts", "n_issues", "n_highlighted")])
+
+
+# -- further reports -----------------------------------------------------
+
+def search_yield(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.search_yield(_t(spark, base_dir, "social_posts"), _pattern(spark, base_dir),
+                                term_pattern(S.search_terms))
+
+
+def uncredited_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.uncredited_mentions(_mention_posts(spark, base_dir), reg.first_maintainers(_tracked(spark, base_dir)))

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from mentionscope.functions.dates import nearest_second
-from mentionscope.functions.matching import name_pattern, registry_name_list
+from mentionscope.functions.matching import all_names, has_term, name_pattern, registry_name_list
+from mentionscope.operators.filters import original_posts
 from mentionscope.operators.mentions import explode_mentions, mention_posts, mentions_all
 from mentionscope.operators.sizing import broadcast_if_small
 from mentionscope.settings import DEFAULT_SETTINGS, MonitorSettings
@@ -165,3 +166,23 @@ def post_candidates(posts: DataFrame, registry: DataFrame, settings: MonitorSett
         "post_id", "packages", "created_at").dropDuplicates(["post_id"])
     return one.select("post_id", F.array_join("packages", "\n").alias("packages"),
                       nearest_second(F.col("created_at")).alias("posted_at"))
+
+
+def search_yield(posts: DataFrame, pattern: str, term_regex: str) -> DataFrame:
+    """Per UTC day: original posts the search terms find, and how many of them name a tracked package.
+
+    A falling share means the terms pull in noise or the registry misses names people use.
+    """
+    found = original_posts(posts).where(has_term(F.col("text"), term_regex)).select(
+        "post_id", F.to_date("created_at").alias("day"),
+        (F.size(all_names(F.col("text"), pattern)) > 0).alias("named")).dropDuplicates(["post_id"])
+    return found.groupBy("day").agg(F.count(F.lit(1)).alias("n_search_posts"),
+                                    F.count(F.when(F.col("named"), 1)).alias("n_with_package"))
+
+
+def uncredited_mentions(mentions: DataFrame, first_maint: DataFrame) -> DataFrame:
+    """Packages named in mention posts whose first registry row has no maintainer, with post counts."""
+    missing = first_maint.where(F.col("maintainer").isNull()).select(F.col("name").alias("package"))
+    rows = package_rows(mentions).join(broadcast_if_small(missing), "package")
+    return rows.groupBy("package").agg(F.count(F.lit(1)).alias("n_posts"),
+                                       F.max("created_at").alias("last_seen"))
