@@ -28,6 +28,10 @@ MATCH_NOTHING = r"(?!)"
 
 # Registries larger than this are refused by the literal-pattern matcher.
 MAX_PATTERN_NAMES = 200_000
+# Registries up to this many names are matched with one literal pattern; larger
+# ones with the join matcher below, so nothing that grows with the registry is
+# put into the plan.
+LITERAL_NAME_LIMIT = 50_000
 
 
 def _escape_char(ch: str) -> str:
@@ -103,3 +107,89 @@ def first_name(text: Column, pattern: str) -> Column:
 def has_term(text: Column, pattern: str) -> Column:
     """Whether ``text`` contains a search term; NULL text gives false."""
     return F.coalesce(F.regexp_like(text, F.lit(pattern)), F.lit(False))
+
+
+# -- matching against a registry too large for one pattern -------------------
+#
+# A text is split into pieces: maximal runs of word characters and single other
+# characters.  Because word runs are maximal, a name that does not touch a word
+# character starts and ends on piece boundaries, so it occurs exactly where the
+# concatenation of some consecutive pieces equals the name (with one extra check
+# when the name itself starts or ends with a non-word character).  Candidate
+# spans are joined with the names, and a greedy pass over each text's spans in
+# order keeps leftmost-longest, non-overlapping matches: the same result as the
+# literal pattern, with work that scales by joins instead of by pattern size.
+
+PIECES = r"[\p{L}\p{Nd}_]+|[^\p{L}\p{Nd}_]"
+IS_WORD_PIECE = r"^[\p{L}\p{Nd}_]"
+
+
+class NameTable:
+    """Registry names prepared for the join matcher: (name, n_pieces, first_piece, edge flags)."""
+
+    def __init__(self, names: DataFrame, max_pieces: int):
+        self.names = names
+        self.max_pieces = max_pieces
+
+
+def name_table(tracked: DataFrame, name_col: str = "name") -> NameTable:
+    pieces = F.regexp_extract_all(F.col("name"), F.lit(PIECES), 0)
+    names = (tracked.select(F.trim(F.col(name_col)).alias("name")).where(F.col("name") != "").distinct()
+             .select("name", F.size(pieces).alias("n_pieces"), pieces[0].alias("first_piece"),
+                     (~F.col("name").rlike(r"^[\p{L}\p{Nd}_]")).alias("open_start"),
+                     (~F.col("name").rlike(r"[\p{L}\p{Nd}_]$")).alias("open_end")))
+    names = names.persist()
+    top = names.agg(F.max("n_pieces")).collect()[0][0]
+    return NameTable(names, int(top or 0))
+
+
+def joined_matches(rows: DataFrame, keys: list[str], text_col: str, table: NameTable) -> DataFrame:
+    """(keys..., matches): each text's leftmost-longest matches in order, as array<struct<j, name>>.
+
+    ``rows`` must hold one row per key.
+    """
+    from mentionscope.operators.sizing import broadcast_if_small
+    if table.max_pieces == 0:
+        return rows.select(*keys, F.array().cast("array<struct<j:int,name:string>>").alias("matches"))
+    split = rows.select(*keys, F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(PIECES), 0)
+                        .alias("pieces"))
+    starts = split.select(*keys, "pieces", F.posexplode("pieces").alias("j", "first_piece"))
+    firsts = broadcast_if_small(table.names.select("first_piece").distinct())
+    starts = starts.join(firsts, "first_piece")
+    width = table.max_pieces
+    spans = starts.select(
+        *keys, "j",
+        F.slice("pieces", F.col("j") + 1, width).alias("ahead"),
+        F.when(F.col("j") > 0, F.element_at("pieces", F.col("j"))).alias("before"),
+        F.size("pieces").alias("n"))
+    cands = spans.select(*keys, "j", "before", "n", "ahead",
+                         F.explode(F.sequence(F.lit(1), F.size("ahead"))).alias("m"))
+    cands = cands.select(*keys, "j", "m", "before",
+                         F.array_join(F.slice("ahead", 1, F.col("m")), "").alias("name"),
+                         F.when(F.col("m") < F.size("ahead"), F.element_at("ahead", F.col("m") + 1)).alias("after"))
+    hits = cands.join(broadcast_if_small(table.names.select("name", "open_start", "open_end")), "name")
+    word = lambda c: F.coalesce(c.rlike(IS_WORD_PIECE), F.lit(False))
+    hits = hits.where(~(F.col("open_start") & word(F.col("before"))) & ~(F.col("open_end") & word(F.col("after"))))
+    longest = hits.groupBy(*keys, "j").agg(F.max_by("name", "m").alias("name"), F.max("m").alias("m"))
+    per_text = longest.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("j", "m", "name"))).alias("spans"))
+    start = F.struct(F.lit(0).alias("free"), F.array().cast("array<struct<j:int,name:string>>").alias("out"))
+    greedy = F.aggregate(
+        "spans", start,
+        lambda acc, s: F.when(s["j"] >= acc["free"], F.struct(
+            (s["j"] + s["m"]).alias("free"),
+            F.concat(acc["out"], F.array(F.struct(s["j"].cast("int").alias("j"), s["name"].alias("name"))))
+            .alias("out"))).otherwise(acc),
+        lambda acc: acc["out"])
+    found = per_text.select(*keys, greedy.alias("matches"))
+    return rows.select(*keys).join(found, keys, "left").select(
+        *keys, F.coalesce("matches", F.array().cast("array<struct<j:int,name:string>>")).alias("matches"))
+
+
+def name_matcher(tracked: DataFrame, name_col: str = "name"):
+    """The literal pattern for a registry of at most ``LITERAL_NAME_LIMIT`` names (counted,
+    with a bounded count), else a :class:`NameTable` for the join matcher."""
+    names = (tracked.select(F.trim(F.col(name_col)).alias("n")).where(F.col("n").isNotNull() & (F.col("n") != ""))
+             .distinct())
+    if names.limit(LITERAL_NAME_LIMIT + 1).count() <= LITERAL_NAME_LIMIT:
+        return name_pattern(registry_name_list(tracked, name_col))
+    return name_table(tracked, name_col)

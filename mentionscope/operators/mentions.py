@@ -8,17 +8,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mentionscope.functions.dates import nearest_second
-from mentionscope.functions.matching import MAX_PATTERN_NAMES, all_names, first_name, name_pattern
+from mentionscope.functions import matching
+from mentionscope.functions.matching import (MAX_PATTERN_NAMES, all_names, first_name, joined_matches, name_pattern,
+                                            name_table)
 from mentionscope.operators.filters import author_denylist, original_posts
 from mentionscope.operators.sizing import broadcast_if_small
 
 
-def mentions_all(posts: DataFrame, pattern: str, text_col: str = "text", out: str = "packages") -> DataFrame:
+def with_packages(posts: DataFrame, matcher, text_col: str = "text", out: str = "packages",
+                  key: str = "post_id") -> DataFrame:
+    """Add every distinct registry name in the text, by first occurrence (empty when none).
+
+    ``matcher`` is a literal pattern, or a :class:`NameTable` for registries too
+    large for one; the join matcher works on one row per ``key`` (copies of a
+    row share their text) and joins the names back.
+    """
+    if isinstance(matcher, str):
+        return posts.withColumn(out, all_names(F.col(text_col), matcher))
+    texts = posts.select(key, text_col).dropDuplicates([key])
+    found = joined_matches(texts, [key], text_col, matcher).select(
+        key, F.array_distinct(F.transform("matches", lambda m: m["name"])).alias(out))
+    return posts.drop(out).join(found, key, "left").withColumn(
+        out, F.coalesce(F.col(out), F.array().cast("array<string>")))
+
+
+def mentions_all(posts: DataFrame, matcher, text_col: str = "text", out: str = "packages",
+                 key: str = "post_id") -> DataFrame:
     """Add every distinct registry name in the text, by first occurrence; keep rows with one."""
-    return posts.withColumn(out, all_names(F.col(text_col), pattern)).where(F.size(out) > 0)
+    return with_packages(posts, matcher, text_col, out, key).where(F.size(out) > 0)
 
 
-def mention_posts(posts: DataFrame, pattern: str, deny_authors: Iterable[str],
+def mention_posts(posts: DataFrame, pattern, deny_authors: Iterable[str],
                   columns: tuple[str, ...] = ("post_id", "created_at", "screen_name")) -> DataFrame:
     """Original posts naming a tracked package, one row per post_id.
 
@@ -98,6 +118,54 @@ def maintainer_lookup(first_maint: DataFrame) -> F.Column:
     return registry_literals(first_maint)[1]
 
 
+class RegistryIndex:
+    """How a job matches names and finds maintainers: literals for a small registry,
+    joins against the registry's first rows for a large one."""
+
+    def __init__(self, matcher, lookup, first: DataFrame):
+        self.matcher = matcher
+        self.lookup = lookup
+        self.first = first
+
+
+def registry_index(first_maint: DataFrame) -> RegistryIndex:
+    """Literal pattern and maintainer map when the registry has at most ``LITERAL_NAME_LIMIT``
+    names (a bounded count decides), else a name table and joins."""
+    limit = matching.LITERAL_NAME_LIMIT
+    if first_maint.limit(limit + 1).count() <= limit:
+        pattern, lookup = registry_literals(first_maint)
+        return RegistryIndex(pattern, lookup, first_maint)
+    return RegistryIndex(name_table(first_maint), None, first_maint)
+
+
+def credit(posts: DataFrame, index: RegistryIndex, key: str, packages_col: str = "packages") -> DataFrame:
+    """Add ``credit`` and ``n_maintainers`` (see :func:`maintainer_credit`) with either registry form.
+
+    With a large registry the packages are exploded, joined to the first
+    maintainers and gathered again per ``key`` (one row per key), in package order.
+    """
+    if index.lookup is not None:
+        return maintainer_credit(posts, index.lookup, packages_col)
+    firsts = broadcast_if_small(index.first.select(F.col("name").alias("_p"), F.col("maintainer").alias("_m")))
+    rows = posts.select(key, F.posexplode(packages_col).alias("_i", "_p")).join(firsts, "_p")
+    names = rows.where(F.col("_m").isNotNull()).groupBy(key).agg(
+        F.array_sort(F.collect_list(F.struct("_i", "_m"))).alias("_s"))
+    ordered = names.select(key, F.array_distinct(F.transform("_s", lambda x: x["_m"])).alias("_names"))
+    joined = posts.join(ordered, key, "left").withColumn(
+        "_names", F.coalesce("_names", F.array().cast("array<string>")))
+    return joined.withColumn("credit", F.when(F.size("_names") > 0, F.array_join("_names", " and "))) \
+                 .withColumn("n_maintainers", F.size("_names").cast("int")).drop("_names")
+
+
+def with_maintainer(df: DataFrame, index: RegistryIndex, package_col: str = "package",
+                    out: str = "maintainer") -> DataFrame:
+    """Add the first registry maintainer of each row's package."""
+    if index.lookup is not None:
+        return df.withColumn(out, F.try_element_at(index.lookup, F.col(package_col)))
+    firsts = broadcast_if_small(index.first.select(F.col("name").alias(package_col), F.col("maintainer").alias(out)))
+    return df.join(firsts, package_col, "left")
+
+
 def registry_literals(first_maint: DataFrame) -> tuple[str, F.Column]:
     """(name pattern, name -> maintainer map) from one bounded collect of the registry's first rows."""
     rows = first_maint.limit(MAX_PATTERN_NAMES + 1).collect()

@@ -28,9 +28,9 @@ from mentionscope.operators.ledger_ops import resume_point as resume_from
 from mentionscope.operators.ledger_ops import source_high_water as high_water
 from mentionscope.operators.mentions import collapse_per_post as collapse
 from mentionscope.operators.mentions import explode_mentions as explode_names
-from mentionscope.operators.mentions import maintainer_credit as credit_of
+from mentionscope.operators.mentions import credit as credit_of
 from mentionscope.operators.mentions import maintainer_join as join_maintainers
-from mentionscope.operators.mentions import maintainer_lookup
+from mentionscope.operators.mentions import registry_index
 from mentionscope.operators.mentions import mentions_all as match_all
 from mentionscope.operators.ordering import sort_keys, with_positions
 from mentionscope.operators.persist import freeze
@@ -141,8 +141,9 @@ def maintainer_join(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def maintainer_credit(spark: SparkSession, base_dir: str) -> DataFrame:
-    lookup = maintainer_lookup(reg.first_maintainers(_tracked(spark, base_dir)))
-    return credit_of(_named_posts(spark, base_dir, ("post_id",)), lookup).select("post_id", "credit", "n_maintainers")
+    index = registry_index(reg.first_maintainers(_tracked(spark, base_dir)))
+    return credit_of(_named_posts(spark, base_dir, ("post_id",)), index, key="post_id").select(
+        "post_id", "credit", "n_maintainers")
 
 
 def collapse_per_post(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -439,7 +440,7 @@ def digest_drafts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def issue_body(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per issue: the text blocks of its eligible packages (all for header sources, highlights for list sources)."""
-    lookup = maintainer_lookup(reg.first_maintainers(_tracked(spark, base_dir)))
+    lookup = registry_index(reg.first_maintainers(_tracked(spark, base_dir))).lookup
     rows = _issue_lists(spark, base_dir, "list_only")
     eligible = F.when(F.col("layout") == "header", F.col("mentions")).otherwise(
         F.coalesce(F.col("highlights"), F.array().cast("array<string>")))

@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from mentionscope import schemas
 from mentionscope.functions.dates import ISSUE_DATE_FORMATS, parse_date
-from mentionscope.functions.matching import first_name
+from mentionscope.functions.matching import first_name, joined_matches
 from mentionscope.operators.filters import issue_url_filter, since_cutoff
 from mentionscope.operators.ledger_ops import new_rows, source_high_water
-from mentionscope.operators.mentions import highlight_flag, mention_counts, registry_literals
+from mentionscope.operators.mentions import highlight_flag, mention_counts, registry_index, with_maintainer
 from mentionscope.operators.ordering import sort_keys, with_positions
 from mentionscope.operators.pages import digest_index, page_pass, readable, restrict_to
 from mentionscope.operators.persist import freeze
@@ -49,12 +49,24 @@ def listed_issues(pages: DataFrame, sources: DataFrame) -> DataFrame:
     return matched.withColumn("issue_date", parse_date(F.col("date_text"), ISSUE_DATE_FORMATS))
 
 
-def link_names(parsed: DataFrame, pattern: str) -> DataFrame:
-    """(url, names): each link's first registry name with its aside and highlight flags."""
-    names = F.transform("page.links", lambda l: F.struct(
-        first_name(l["text"], pattern).alias("name"), l["in_aside"].alias("in_aside"),
-        l["in_highlight"].alias("in_highlight")))
-    return parsed.select("url", names.alias("names"))
+def link_names(parsed: DataFrame, matcher) -> DataFrame:
+    """(url, names): each link's first registry name with its aside and highlight flags, in link order."""
+    if isinstance(matcher, str):
+        names = F.transform("page.links", lambda l: F.struct(
+            first_name(l["text"], matcher).alias("name"), l["in_aside"].alias("in_aside"),
+            l["in_highlight"].alias("in_highlight")))
+        return parsed.select("url", names.alias("names"))
+    links = parsed.select("url", F.posexplode("page.links").alias("i", "l")).select(
+        "url", "i", F.col("l.text").alias("text"), F.col("l.in_aside").alias("in_aside"),
+        F.col("l.in_highlight").alias("in_highlight"))
+    firsts = joined_matches(links.select("url", "i", "text"), ["url", "i"], "text", matcher).select(
+        "url", "i", F.col("matches")[0]["name"].alias("name"))
+    rows = links.join(firsts, ["url", "i"], "left")
+    gathered = rows.groupBy("url").agg(F.array_sort(F.collect_list(
+        F.struct("i", "name", "in_aside", "in_highlight"))).alias("s"))
+    return gathered.select("url", F.transform("s", lambda x: F.struct(
+        x["name"].alias("name"), x["in_aside"].alias("in_aside"), x["in_highlight"].alias("in_highlight")))
+        .alias("names"))
 
 
 def _distinct_names(arr: Column, keep) -> Column:
@@ -62,7 +74,7 @@ def _distinct_names(arr: Column, keep) -> Column:
                                         lambda n: n["name"]))
 
 
-def issue_packages(pages: DataFrame, issues: DataFrame, pattern: str,
+def issue_packages(pages: DataFrame, issues: DataFrame, pattern,
                    aside_rule: str = "list_only") -> DataFrame:
     """Issues with their ``mentions`` and ``highlights`` lists (one row per issue).
 
@@ -89,10 +101,15 @@ def _count_phrase(n: Column, noun: str) -> Column:
 
 
 def issue_body(packages: Column, lookup: Column, settings: MonitorSettings) -> Column:
-    """One block per package, blank line between: tag, placeholder, maintainer, docs link."""
+    """One block per package, blank line between: tag, placeholder, maintainer, docs link.
+
+    ``lookup`` (name -> maintainer map) is absent for registries matched by joins;
+    the block then carries a placeholder for the reviewer.
+    """
+    by = (lambda p: F.coalesce(F.try_element_at(lookup, p), F.lit("@MAINTAINER"))) if lookup is not None \
+        else (lambda p: F.lit("@MAINTAINER"))
     block = lambda p: F.concat_ws("\n", F.concat(F.lit("#"), p, F.lit(" does THIS COOL THING")),
-                                  F.concat(F.lit("by "), F.coalesce(F.try_element_at(lookup, p), F.lit("@MAINTAINER"))),
-                                  docs_url(p, settings))
+                                  F.concat(F.lit("by "), by(p)), docs_url(p, settings))
     return F.array_join(F.transform(packages, block), "\n\n")
 
 
@@ -124,7 +141,8 @@ def explode_issue(issues: DataFrame) -> DataFrame:
 def digest_candidates(pages: DataFrame, sources: DataFrame, registry: DataFrame, ledger: DataFrame,
                       settings: MonitorSettings) -> DataFrame:
     tracked = registry_scan(registry, settings.deny_packages)
-    pattern, lookup = registry_literals(first_maintainers(tracked))
+    index = registry_index(first_maintainers(tracked))
+    pattern, lookup = index.matcher, index.lookup
     cutoffs = source_high_water(sources, ledger)
     issues = listed_issues(pages, sources).join(broadcast_if_small(cutoffs), "source_type")
     issues = since_cutoff(issues, "issue_date", F.col("cutoff"))
@@ -133,9 +151,9 @@ def digest_candidates(pages: DataFrame, sources: DataFrame, registry: DataFrame,
     rows = highlight_flag(explode_issue(drafted))
     draft = (F.when(F.col("layout") == "header", F.col("draft_all"))
              .when(F.col("highlighted"), F.col("draft_highlights")).otherwise(F.lit("")))
-    return rows.select("source_type", "issue_url", "issue_date", "package", "highlighted", "n_mentions",
-                       "n_highlights", F.try_element_at(lookup, F.col("package")).alias("maintainer"),
-                       draft.alias("draft"))
+    return with_maintainer(rows, index).select(
+        "source_type", "issue_url", "issue_date", "package", "highlighted", "n_mentions", "n_highlights",
+        "maintainer", draft.alias("draft"))
 
 
 def digest_mentions(pages: DataFrame, sources: DataFrame, registry: DataFrame, ledger: DataFrame,

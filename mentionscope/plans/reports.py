@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from mentionscope.functions.dates import nearest_second
-from mentionscope.functions.matching import all_names, has_term, name_pattern, registry_name_list
+from mentionscope.functions.matching import has_term, name_matcher
 from mentionscope.operators.filters import original_posts
-from mentionscope.operators.mentions import explode_mentions, mention_posts, mentions_all
+from mentionscope.operators.mentions import explode_mentions, mention_posts, mentions_all, with_packages
 from mentionscope.operators.sizing import broadcast_if_small
 from mentionscope.settings import DEFAULT_SETTINGS, MonitorSettings
 from mentionscope.sources.registry import registry_scan
@@ -25,8 +25,9 @@ from mentionscope.sources.registry import registry_scan
 HLL_LG_K = 12
 
 
-def tracked_pattern(registry: DataFrame, settings: MonitorSettings = DEFAULT_SETTINGS) -> str:
-    return name_pattern(registry_name_list(registry_scan(registry, settings.deny_packages)))
+def tracked_pattern(registry: DataFrame, settings: MonitorSettings = DEFAULT_SETTINGS):
+    """The matcher for the registry: a literal pattern, or a name table when it is large."""
+    return name_matcher(registry_scan(registry, settings.deny_packages))
 
 
 def archive_mention_posts(posts: DataFrame, registry: DataFrame,
@@ -168,14 +169,14 @@ def post_candidates(posts: DataFrame, registry: DataFrame, settings: MonitorSett
                       nearest_second(F.col("created_at")).alias("posted_at"))
 
 
-def search_yield(posts: DataFrame, pattern: str, term_regex: str) -> DataFrame:
+def search_yield(posts: DataFrame, pattern, term_regex: str) -> DataFrame:
     """Per UTC day: original posts the search terms find, and how many of them name a tracked package.
 
     A falling share means the terms pull in noise or the registry misses names people use.
     """
-    found = original_posts(posts).where(has_term(F.col("text"), term_regex)).select(
-        "post_id", F.to_date("created_at").alias("day"),
-        (F.size(all_names(F.col("text"), pattern)) > 0).alias("named")).dropDuplicates(["post_id"])
+    searched = original_posts(posts).where(has_term(F.col("text"), term_regex)).select(
+        "post_id", F.to_date("created_at").alias("day"), "text").dropDuplicates(["post_id"])
+    found = with_packages(searched, pattern).select("post_id", "day", (F.size("packages") > 0).alias("named"))
     return found.groupBy("day").agg(F.count(F.lit(1)).alias("n_search_posts"),
                                     F.count(F.when(F.col("named"), 1)).alias("n_with_package"))
 

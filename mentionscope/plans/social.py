@@ -19,7 +19,7 @@ from mentionscope.functions.matching import has_term, term_pattern
 from mentionscope.functions.text import hyperlink, wrap_text
 from mentionscope.operators.filters import author_denylist, original_posts
 from mentionscope.operators.ledger_ops import new_rows, resume_point
-from mentionscope.operators.mentions import maintainer_credit, mentions_all, registry_literals
+from mentionscope.operators.mentions import credit, mentions_all, registry_index
 from mentionscope.operators.ordering import sort_keys, with_positions
 from mentionscope.session import new_scratch_path
 from mentionscope.settings import DEFAULT_SETTINGS, MonitorSettings
@@ -46,7 +46,7 @@ def post_draft(packages, author, settings: MonitorSettings):
         F.lit("[CHECK MEDIA, USER AND HASHTAGS]"))
 
 
-def matched_posts(posts: DataFrame, pattern: str, settings: MonitorSettings,
+def matched_posts(posts: DataFrame, pattern, settings: MonitorSettings,
                   start=None, end=None, end_inclusive: bool = True) -> DataFrame:
     """Original, searched, non-denied posts in the time range that name a package.
 
@@ -66,8 +66,8 @@ def social_candidates(posts: DataFrame, registry: DataFrame, settings: MonitorSe
                       start, end, end_inclusive: bool = True, grain: str = "post_url") -> DataFrame:
     """All matched posts in the range, one row per ``grain`` (post_url or post_id), before the ledger."""
     tracked = registry_scan(registry, settings.deny_packages)
-    pattern, lookup = registry_literals(first_maintainers(tracked))
-    matched = matched_posts(posts, pattern, settings, start, end, end_inclusive)
+    index = registry_index(first_maintainers(tracked))
+    matched = matched_posts(posts, index.matcher, settings, start, end, end_inclusive)
     one = matched.select(
         "post_id", F.col("status_url").alias("post_url"), "packages",
         nearest_second(F.col("created_at")).alias("posted_at"),
@@ -79,7 +79,7 @@ def social_candidates(posts: DataFrame, registry: DataFrame, settings: MonitorSe
         ).select("post_url", "r.*")
     else:
         one = one.dropDuplicates(["post_id"])
-    credited = maintainer_credit(one, lookup)
+    credited = credit(one, index, key=grain)
     return credited.withColumn("draft", post_draft(F.col("packages"), F.col("author"), settings)) \
                    .withColumn("packages", F.array_join("packages", "\n"))
 

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.window import Window
 
 from mentionscope import schemas
-from mentionscope.functions.matching import name_pattern, registry_name_list
+from mentionscope.functions.matching import name_matcher
 from mentionscope.operators.filters import author_denylist, original_posts
 from mentionscope.operators.mentions import mentions_all
 from mentionscope.settings import DEFAULT_SETTINGS, MonitorSettings
@@ -37,7 +37,10 @@ def hourly_counts(posts: DataFrame, pattern: str, settings: MonitorSettings, lat
 def start_hourly_stream(spark: SparkSession, landing: str, registry: DataFrame, table_root: str,
                         checkpoint: str, settings: MonitorSettings = DEFAULT_SETTINGS, lateness: str | None = None,
                         available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    pattern = name_pattern(registry_name_list(registry_scan(registry, settings.deny_packages)))
+    pattern = name_matcher(registry_scan(registry, settings.deny_packages))
+    if not isinstance(pattern, str):
+        raise ValueError("hourly counts need names before the streaming aggregation; the registry is too large "
+                         "for one pattern, so count from the batch reports instead")
     reader = spark.readStream.schema(schemas.SOCIAL_POSTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -28,7 +28,7 @@ from mentionscope.functions.dates import nearest_second
 from mentionscope.functions.matching import has_term, term_pattern
 from mentionscope.operators.filters import author_denylist, original_posts
 from mentionscope.operators.ledger_ops import new_rows
-from mentionscope.operators.mentions import maintainer_credit, mentions_all, registry_literals
+from mentionscope.operators.mentions import RegistryIndex, credit, mentions_all, registry_index
 from mentionscope.plans.social import LEDGER_KEYS, ledger_form, post_draft, reachable_keys
 from mentionscope.settings import DEFAULT_SETTINGS, MonitorSettings
 from mentionscope.sources.ledger import read_parquet_if_exists, ledger_append, ledger_scan, stage
@@ -49,17 +49,23 @@ def fixed_cutoff(spark: SparkSession, state_root: str, ledger_root: str) -> dt.d
     return cutoff
 
 
-def matched_stream(posts: DataFrame, pattern: str, settings: MonitorSettings, cutoff) -> DataFrame:
+def searched_stream(posts: DataFrame, settings: MonitorSettings, cutoff) -> DataFrame:
+    """Original posts since the cutoff by non-denied authors that contain a search term."""
     rows = original_posts(posts)
     if cutoff is not None:
         rows = rows.where(F.col("created_at") >= F.lit(cutoff))
     rows = author_denylist(rows, settings.deny_authors)
-    rows = rows.where(has_term(F.col("text"), term_pattern(settings.search_terms)))
-    return mentions_all(rows, pattern)
+    return rows.where(has_term(F.col("text"), term_pattern(settings.search_terms)))
+
+
+def matched_stream(posts: DataFrame, pattern: str, settings: MonitorSettings, cutoff) -> DataFrame:
+    return mentions_all(searched_stream(posts, settings, cutoff), pattern)
 
 
-def batch_writer(spark: SparkSession, lookup, settings: MonitorSettings, ledger_root: str, output_root: str,
-                  scratch_root: str):
+def batch_writer(spark: SparkSession, index: RegistryIndex, settings: MonitorSettings, ledger_root: str,
+                 output_root: str, scratch_root: str):
+    """The ``foreachBatch`` function.  Batches arrive matched when the registry is a literal
+    pattern; with a name table they are matched here, since the join matcher aggregates."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
@@ -68,12 +74,14 @@ def batch_writer(spark: SparkSession, lookup, settings: MonitorSettings, ledger_
             batch.unpersist()
 
     def _write(batch: DataFrame, batch_id: int) -> None:
+        if "packages" not in batch.columns:
+            batch = mentions_all(batch, index.matcher)
         one = batch.select(
             "post_id", F.col("status_url").alias("post_url"), "packages",
             nearest_second(F.col("created_at")).alias("posted_at"), F.col("screen_name").alias("author"), "text")
         one = one.groupBy("post_url").agg(
             F.min_by(F.struct("packages", "posted_at", "author", "text"), "post_id").alias("r")).select("post_url", "r.*")
-        drafted = maintainer_credit(one, lookup).withColumn(
+        drafted = credit(one, index, key="post_url").withColumn(
             "draft", post_draft(F.col("packages"), F.col("author"), settings)).withColumn(
             "packages", F.array_join("packages", "\n"))
         earliest = one.agg(F.min("posted_at")).collect()[0][0]
@@ -102,18 +110,22 @@ def start_social_stream(spark: SparkSession, landing: str, registry: DataFrame,
     rows added are appended to the ledger and to ``output_root``.
     """
     tracked = registry_scan(registry, settings.deny_packages)
-    pattern, lookup = registry_literals(first_maintainers(tracked))
+    index = registry_index(first_maintainers(tracked))
     cutoff = fixed_cutoff(spark, state_root, ledger_root)
     reader = spark.readStream.schema(schemas.SOCIAL_POSTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     posts = reader.parquet(landing)
-    matched = matched_stream(posts, pattern, settings, cutoff).select(
-        "post_id", "status_url", "packages", "created_at", "screen_name", "text")
+    if isinstance(index.matcher, str):
+        matched = matched_stream(posts, index.matcher, settings, cutoff).select(
+            "post_id", "status_url", "packages", "created_at", "screen_name", "text")
+    else:
+        matched = searched_stream(posts, settings, cutoff).select(
+            "post_id", "status_url", "created_at", "screen_name", "text")
     deduped = matched.withWatermark("created_at", settings.stream_delay) \
                      .dropDuplicatesWithinWatermark(["status_url"])
     writer = deduped.writeStream.foreachBatch(
-        batch_writer(spark, lookup, settings, ledger_root, output_root, f"{state_root}/batches")) \
+        batch_writer(spark, index, settings, ledger_root, output_root, f"{state_root}/batches")) \
         .option("checkpointLocation", f"{state_root}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

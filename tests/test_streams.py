@@ -83,13 +83,13 @@ def test_restart_resumes_without_repeats(spark, scratch, small_dir):
 
 def test_replayed_batch_adds_nothing(spark, scratch, small_dir):
     from mentionscope.functions.matching import name_pattern, registry_name_list
-    from mentionscope.operators.mentions import maintainer_lookup
+    from mentionscope.operators.mentions import registry_index
     from mentionscope.sources.registry import first_maintainers, registry_scan
     from mentionscope.streaming.social_stream import batch_writer, matched_stream
     ledger = os.path.join(scratch, "ledger")
     ledger_create(spark, load_table(spark, small_dir, "post_ledger"), ledger)
     tracked = registry_scan(load_table(spark, small_dir, "package_registry"))
-    write = batch_writer(spark, maintainer_lookup(first_maintainers(tracked)), DEFAULT_SETTINGS, ledger,
+    write = batch_writer(spark, registry_index(first_maintainers(tracked)), DEFAULT_SETTINGS, ledger,
                          os.path.join(scratch, "added"), os.path.join(scratch, "batches"))
     batch = matched_stream(load_table(spark, small_dir, "social_posts"), name_pattern(registry_name_list(tracked)),
                            DEFAULT_SETTINGS, None)
