@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from mentionscope.functions.dates import nearest_second
 from mentionscope.functions import matching
-from mentionscope.functions.matching import (MAX_PATTERN_NAMES, all_names, first_name, joined_matches, name_pattern,
-                                            name_table)
+from mentionscope.functions.matching import (MAX_PATTERN_NAMES, all_names, joined_matches, name_pattern, name_table)
 from mentionscope.operators.filters import author_denylist, original_posts
 from mentionscope.operators.sizing import broadcast_if_small
 
@@ -62,28 +61,6 @@ def maintainer_join(mentions: DataFrame, tracked: DataFrame) -> DataFrame:
     return mentions.join(reg, "package", "left")
 
 
-def first_per_anchor(anchors_col: str, pattern: str):
-    """Distinct first names of the anchors in an array column, in anchor order."""
-    return F.array_distinct(F.filter(F.transform(F.col(anchors_col), lambda a: first_name(a, pattern)),
-                                     lambda n: n.isNotNull()))
-
-
-def issue_mentions(parsed_issues: DataFrame, pattern: str, with_highlights) -> DataFrame:
-    """(url, mentions, highlights) from parsed issue pages in one pass over each row.
-
-    ``mentions``: first name of every link outside an ``aside``;
-    ``highlights``: first names of the highlight-list links, or NULL where
-    ``with_highlights`` (a column) is false.
-    """
-    content = F.filter("page.links", lambda l: ~l["in_aside"])
-    highlight = F.filter("page.links", lambda l: l["in_highlight"])
-    first = lambda arr: F.array_distinct(F.filter(F.transform(arr, lambda l: first_name(l["text"], pattern)),
-                                                  lambda n: n.isNotNull()))
-    return parsed_issues.select(
-        "url", first(content).alias("mentions"),
-        F.when(with_highlights, first(highlight)).alias("highlights"))
-
-
 def mention_counts(issues: DataFrame) -> DataFrame:
     """Add ``n_mentions``/``n_highlights`` (distinct non-empty names); drop issues without mentions."""
     count = lambda c: F.size(F.array_remove(F.coalesce(F.col(c), F.array().cast("array<string>")), "")).cast("int")
@@ -113,11 +90,6 @@ def credit_line(maintainers_in_order) -> F.Column:
     return F.when(F.size(names) > 0, F.array_join(names, " and "))
 
 
-def maintainer_lookup(first_maint: DataFrame) -> F.Column:
-    """Map literal name -> first maintainer, from the registry (a bounded dimension)."""
-    return registry_literals(first_maint)[1]
-
-
 class RegistryIndex:
     """How a job matches names and finds maintainers: literals for a small registry,
     joins against the registry's first rows for a large one."""
@@ -166,6 +138,25 @@ def with_maintainer(df: DataFrame, index: RegistryIndex, package_col: str = "pac
     return df.join(firsts, package_col, "left")
 
 
+def aligned_maintainers(df: DataFrame, index: RegistryIndex, keys: list[str], names_col: str,
+                        out: str) -> DataFrame:
+    """Add ``out``: the first registry maintainer of each name in ``names_col``, position by position.
+
+    With literals this is a map lookup per element; with a large registry the
+    names are exploded, joined to the first maintainers and gathered again per
+    ``keys`` (one row per key) in their original order.  NULL lists stay NULL.
+    """
+    if index.lookup is not None:
+        return df.withColumn(out, F.transform(F.col(names_col), lambda p: F.try_element_at(index.lookup, p)))
+    firsts = broadcast_if_small(index.first.select(F.col("name").alias("_p"), F.col("maintainer").alias("_m")))
+    rows = df.select(*keys, F.posexplode(names_col).alias("_i", "_p")).join(firsts, "_p", "left")
+    gathered = rows.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("_i", "_m"))).alias("_s"))
+    aligned = gathered.select(*keys, F.transform("_s", lambda x: x["_m"]).alias(out))
+    joined = df.drop(out).join(aligned, keys, "left")
+    empty = F.array().cast("array<string>")
+    return joined.withColumn(out, F.when(F.col(names_col).isNotNull(), F.coalesce(F.col(out), empty)))
+
+
 def registry_literals(first_maint: DataFrame) -> tuple[str, F.Column]:
     """(name pattern, name -> maintainer map) from one bounded collect of the registry's first rows."""
     rows = first_maint.limit(MAX_PATTERN_NAMES + 1).collect()
@@ -183,7 +174,7 @@ def maintainer_credit(posts: DataFrame, lookup: F.Column, packages_col: str = "p
     """Add ``credit`` and ``n_maintainers``: each package's first registry maintainer,
     NULLs and repeats dropped in first-seen order, joined by ' and '.
 
-    ``lookup`` is the map from :func:`maintainer_lookup`, applied per row with a
+    ``lookup`` is the name -> maintainer map of :func:`registry_literals`, applied per row with a
     higher-order function, so posts are neither joined nor shuffled.
     """
     maint = F.transform(F.col(packages_col), lambda p: F.try_element_at(lookup, p))

@@ -30,7 +30,7 @@ from mentionscope.operators.mentions import collapse_per_post as collapse
 from mentionscope.operators.mentions import explode_mentions as explode_names
 from mentionscope.operators.mentions import credit as credit_of
 from mentionscope.operators.mentions import maintainer_join as join_maintainers
-from mentionscope.operators.mentions import registry_index
+from mentionscope.operators.mentions import aligned_maintainers, registry_index
 from mentionscope.operators.mentions import mentions_all as match_all
 from mentionscope.operators.ordering import sort_keys, with_positions
 from mentionscope.operators.persist import freeze
@@ -440,12 +440,14 @@ def digest_drafts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def issue_body(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per issue: the text blocks of its eligible packages (all for header sources, highlights for list sources)."""
-    lookup = registry_index(reg.first_maintainers(_tracked(spark, base_dir))).lookup
+    index = registry_index(reg.first_maintainers(_tracked(spark, base_dir)))
     rows = _issue_lists(spark, base_dir, "list_only")
     eligible = F.when(F.col("layout") == "header", F.col("mentions")).otherwise(
         F.coalesce(F.col("highlights"), F.array().cast("array<string>")))
-    return rows.select("source_type", "issue_url", eligible.alias("packages"),
-                       digest.issue_body(eligible, lookup, S).alias("body"))
+    rows = aligned_maintainers(rows.withColumn("packages", eligible), index, ["source_type", "issue_url"],
+                               "packages", "_by")
+    return rows.select("source_type", "issue_url", "packages",
+                       digest.issue_body(F.col("packages"), F.col("_by"), S).alias("body"))
 
 
 def digest_issues(spark: SparkSession, base_dir: str) -> DataFrame:

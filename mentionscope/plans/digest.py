@@ -24,7 +24,8 @@ from mentionscope.functions.dates import ISSUE_DATE_FORMATS, parse_date
 from mentionscope.functions.matching import first_name, joined_matches
 from mentionscope.operators.filters import issue_url_filter, since_cutoff
 from mentionscope.operators.ledger_ops import new_rows, source_high_water
-from mentionscope.operators.mentions import highlight_flag, mention_counts, registry_index, with_maintainer
+from mentionscope.operators.mentions import (aligned_maintainers, highlight_flag, mention_counts, registry_index,
+                                             with_maintainer)
 from mentionscope.operators.ordering import sort_keys, with_positions
 from mentionscope.operators.pages import digest_index, page_pass, readable, restrict_to
 from mentionscope.operators.persist import freeze
@@ -100,35 +101,40 @@ def _count_phrase(n: Column, noun: str) -> Column:
     return F.when(n == 1, F.lit(f"A {noun}")).otherwise(F.concat(n.cast("string"), F.lit(f" {noun}s")))
 
 
-def issue_body(packages: Column, lookup: Column, settings: MonitorSettings) -> Column:
+def issue_body(packages: Column, maintainers: Column, settings: MonitorSettings) -> Column:
     """One block per package, blank line between: tag, placeholder, maintainer, docs link.
 
-    ``lookup`` (name -> maintainer map) is absent for registries matched by joins;
-    the block then carries a placeholder for the reviewer.
+    ``maintainers`` is aligned with ``packages`` (see
+    :func:`~mentionscope.operators.mentions.aligned_maintainers`); a package
+    without one gets a placeholder for the reviewer.
     """
-    by = (lambda p: F.coalesce(F.try_element_at(lookup, p), F.lit("@MAINTAINER"))) if lookup is not None \
-        else (lambda p: F.lit("@MAINTAINER"))
-    block = lambda p: F.concat_ws("\n", F.concat(F.lit("#"), p, F.lit(" does THIS COOL THING")),
-                                  F.concat(F.lit("by "), by(p)), docs_url(p, settings))
+    by = lambda i: F.coalesce(F.get(maintainers, i), F.lit("@MAINTAINER"))
+    block = lambda p, i: F.concat_ws("\n", F.concat(F.lit("#"), p, F.lit(" does THIS COOL THING")),
+                                     F.concat(F.lit("by "), by(i)), docs_url(p, settings))
     return F.array_join(F.transform(packages, block), "\n\n")
 
 
-def issue_drafts(issues: DataFrame, lookup: Column, settings: MonitorSettings) -> DataFrame:
+def issue_drafts(issues: DataFrame, index, settings: MonitorSettings) -> DataFrame:
     """Per issue: ``draft_all`` for monthly-style (header) sources, ``draft_highlights`` for list sources.
 
     Head, body and footer are separated by blank lines.  The head counts the
     packages (no count for one): all mentions and the issue month for header
     sources, the highlights for list sources.
     """
+    keys = ["source_type", "issue_url"]
+    issues = aligned_maintainers(issues, index, keys, "mentions", "_mention_by")
+    issues = aligned_maintainers(issues, index, keys, "highlights", "_highlight_by")
     month = F.date_format("issue_date", "MMMM yyyy")
     footer = F.concat_ws("\n\n", F.col("issue_url"), F.lit(settings.hashtag))
     head_all = F.concat(_count_phrase(F.col("n_mentions"), "tracked package"), F.lit(" in the "),
                         F.coalesce(month, F.lit("")), F.lit(" picks"))
     head_hl = F.concat(_count_phrase(F.col("n_highlights"), "tracked package"), F.lit(" in this week's highlights!"))
-    body_all = issue_body(F.col("mentions"), lookup, settings)
-    body_hl = issue_body(F.coalesce(F.col("highlights"), F.array().cast("array<string>")), lookup, settings)
+    body_all = issue_body(F.col("mentions"), F.col("_mention_by"), settings)
+    body_hl = issue_body(F.coalesce(F.col("highlights"), F.array().cast("array<string>")), F.col("_highlight_by"),
+                         settings)
     return issues.withColumn("draft_all", F.concat_ws("\n\n", head_all, body_all, footer)) \
-                 .withColumn("draft_highlights", F.concat_ws("\n\n", head_hl, body_hl, footer))
+                 .withColumn("draft_highlights", F.concat_ws("\n\n", head_hl, body_hl, footer)) \
+                 .drop("_mention_by", "_highlight_by")
 
 
 def explode_issue(issues: DataFrame) -> DataFrame:
@@ -142,12 +148,12 @@ def digest_candidates(pages: DataFrame, sources: DataFrame, registry: DataFrame,
                       settings: MonitorSettings) -> DataFrame:
     tracked = registry_scan(registry, settings.deny_packages)
     index = registry_index(first_maintainers(tracked))
-    pattern, lookup = index.matcher, index.lookup
+    pattern = index.matcher
     cutoffs = source_high_water(sources, ledger)
     issues = listed_issues(pages, sources).join(broadcast_if_small(cutoffs), "source_type")
     issues = since_cutoff(issues, "issue_date", F.col("cutoff"))
     counted = mention_counts(issue_packages(pages, issues, pattern))
-    drafted = issue_drafts(counted, lookup, settings)
+    drafted = issue_drafts(counted, index, settings)
     rows = highlight_flag(explode_issue(drafted))
     draft = (F.when(F.col("layout") == "header", F.col("draft_all"))
              .when(F.col("highlighted"), F.col("draft_highlights")).otherwise(F.lit("")))

@@ -5,7 +5,8 @@ import string
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
-from mentionscope.functions.matching import all_names, first_name, has_term, name_pattern, term_pattern
+from mentionscope.functions.matching import (all_names, first_name, has_term, joined_matches, name_pattern, name_table,
+                                            term_pattern)
 from tests.brute import find_names, has_term as brute_has_term
 
 NAMES = ["geo", "geo.kit", "taxa", "birds", "Taxa2", " padded ", ""]
@@ -73,3 +74,40 @@ def test_term_boundaries(spark):
     df = spark.createDataFrame([("x #FernStats y",), ("a#fernstats",), ("pkghub!",), ("fernhollowx",), (None,)], "t string")
     assert [r.h for r in df.select(has_term(F.col("t"), term_pattern(terms)).alias("h")).collect()] == \
         [True, False, True, False, False]
+
+
+JOIN_NAMES = NAMES + [".dot", "end.", "a.b.c", "é2"]
+JOIN_ALPHABET = ALPHABET + [".dot", "end.", "a.b.c", "a.b", "x.dot", "end.x"]
+
+
+def _join_match(spark, texts, names):
+    table = name_table(spark.createDataFrame([(n,) for n in names], "name string"))
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    rows = joined_matches(df, ["i"], "t", table).collect()
+    return {r.i: [m["name"] for m in r.matches] for r in rows}
+
+
+def test_join_matcher_hand_cases(spark):
+    texts = ["taxa then geo then taxa", "geo.kit with taxa", "Taxa taxable étaxa geoXkit", None, "",
+             "x.dot .dot end. end.x a.b.c a.b", "é2 xé2 é2!"]
+    got = _join_match(spark, texts, JOIN_NAMES)
+    assert got[0] == ["taxa", "geo", "taxa"]
+    assert got[1] == ["geo.kit", "taxa"]
+    assert got[2] == [] and got[3] == [] and got[4] == []
+    assert got[5] == [".dot", "end.", "a.b.c"]
+    assert got[6] == ["é2", "é2"]
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(JOIN_ALPHABET), max_size=12).map("".join), min_size=1, max_size=8))
+def test_join_matcher_agrees_with_pattern(spark, texts):
+    joined = _join_match(spark, texts, JOIN_NAMES)
+    literal = _match(spark, texts, JOIN_NAMES)
+    for i, text in enumerate(texts):
+        distinct = list(dict.fromkeys(joined[i]))
+        assert distinct == find_names(text, JOIN_NAMES) == literal[i][0], text
+        assert (joined[i][0] if joined[i] else None) == literal[i][1], text
+
+
+def test_empty_name_table_matches_nothing(spark):
+    assert _join_match(spark, ["geo taxa"], ["", "  "]) == {0: []}
