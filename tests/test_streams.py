@@ -115,3 +115,19 @@ def test_hourly_counts(spark, scratch, small_dir):
         assert all(exact.get(k, 0) >= v for k, v in got.items())
         if files is None:
             assert got == exact
+
+
+def test_hourly_counts_with_join_matcher(spark, scratch, small_dir, monkeypatch):
+    from mentionscope.functions import matching
+    registry = load_table(spark, small_dir, "package_registry")
+    got = {}
+    for limit, name in ((matching.LITERAL_NAME_LIMIT, "literal"), (0, "joined")):
+        monkeypatch.setattr(matching, "LITERAL_NAME_LIMIT", limit)
+        ws = os.path.join(scratch, name)
+        land(spark, small_dir, os.path.join(ws, "landing"), 4)
+        query = start_hourly_stream(spark, os.path.join(ws, "landing", "*"), registry, os.path.join(ws, "counts"),
+                                    os.path.join(ws, "checkpoint"), max_files_per_trigger=1)
+        query.awaitTermination()
+        got[name] = {(r.package, r.window_start): r.n_posts
+                     for r in hourly_table(spark, os.path.join(ws, "counts")).collect()}
+    assert got["literal"] and got["joined"] == got["literal"]
