@@ -186,10 +186,12 @@ def joined_matches(rows: DataFrame, keys: list[str], text_col: str, table: NameT
 
 
 def name_matcher(tracked: DataFrame, name_col: str = "name"):
-    """The literal pattern for a registry of at most ``LITERAL_NAME_LIMIT`` names (counted,
-    with a bounded count), else a :class:`NameTable` for the join matcher."""
+    """The literal pattern for a registry of at most ``LITERAL_NAME_LIMIT`` distinct names,
+    else a :class:`NameTable` for the join matcher.  One bounded collect decides and, for a
+    small registry, brings the names."""
     names = (tracked.select(F.trim(F.col(name_col)).alias("n")).where(F.col("n").isNotNull() & (F.col("n") != ""))
              .distinct())
-    if names.limit(LITERAL_NAME_LIMIT + 1).count() <= LITERAL_NAME_LIMIT:
-        return name_pattern(registry_name_list(tracked, name_col))
+    rows = names.limit(LITERAL_NAME_LIMIT + 1).collect()
+    if len(rows) <= LITERAL_NAME_LIMIT:
+        return name_pattern([r.n for r in rows])
     return name_table(tracked, name_col)

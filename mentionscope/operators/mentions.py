@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mentionscope.functions.dates import nearest_second
 from mentionscope.functions import matching
-from mentionscope.functions.matching import (MAX_PATTERN_NAMES, all_names, joined_matches, name_pattern, name_table)
+from mentionscope.functions.matching import all_names, joined_matches, name_pattern, name_table
 from mentionscope.operators.filters import author_denylist, original_posts
 from mentionscope.operators.sizing import broadcast_if_small
 
@@ -102,10 +102,12 @@ class RegistryIndex:
 
 def registry_index(first_maint: DataFrame) -> RegistryIndex:
     """Literal pattern and maintainer map when the registry has at most ``LITERAL_NAME_LIMIT``
-    names (a bounded count decides), else a name table and joins."""
+    names, else a name table and joins.  One bounded collect both decides and, for a small
+    registry, brings the names."""
     limit = matching.LITERAL_NAME_LIMIT
-    if first_maint.limit(limit + 1).count() <= limit:
-        pattern, lookup = registry_literals(first_maint)
+    rows = first_maint.limit(limit + 1).collect()
+    if len(rows) <= limit:
+        pattern, lookup = literals_from_rows(rows)
         return RegistryIndex(pattern, lookup, first_maint)
     return RegistryIndex(name_table(first_maint), None, first_maint)
 
@@ -157,11 +159,8 @@ def aligned_maintainers(df: DataFrame, index: RegistryIndex, keys: list[str], na
     return joined.withColumn(out, F.when(F.col(names_col).isNotNull(), F.coalesce(F.col(out), empty)))
 
 
-def registry_literals(first_maint: DataFrame) -> tuple[str, F.Column]:
-    """(name pattern, name -> maintainer map) from one bounded collect of the registry's first rows."""
-    rows = first_maint.limit(MAX_PATTERN_NAMES + 1).collect()
-    if len(rows) > MAX_PATTERN_NAMES:
-        raise ValueError("registry too large for literal name matching")
+def literals_from_rows(rows) -> tuple[str, F.Column]:
+    """(name pattern, name -> maintainer map) from collected (name, maintainer) rows."""
     pattern = name_pattern([r["name"] for r in rows])
     if not rows:
         return pattern, F.create_map().cast("map<string,string>")
@@ -174,7 +173,7 @@ def maintainer_credit(posts: DataFrame, lookup: F.Column, packages_col: str = "p
     """Add ``credit`` and ``n_maintainers``: each package's first registry maintainer,
     NULLs and repeats dropped in first-seen order, joined by ' and '.
 
-    ``lookup`` is the name -> maintainer map of :func:`registry_literals`, applied per row with a
+    ``lookup`` is the name -> maintainer map of :func:`literals_from_rows`, applied per row with a
     higher-order function, so posts are neither joined nor shuffled.
     """
     maint = F.transform(F.col(packages_col), lambda p: F.try_element_at(lookup, p))
