@@ -146,43 +146,47 @@ def name_table(tracked: DataFrame, name_col: str = "name") -> NameTable:
 def joined_matches(rows: DataFrame, keys: list[str], text_col: str, table: NameTable) -> DataFrame:
     """(keys..., matches): each text's leftmost-longest matches in order, as array<struct<j, name>>.
 
-    ``rows`` must hold one row per key.
+    ``rows`` must hold one row per key.  Only texts with at least one match are
+    returned; callers join the result back to their rows.
     """
     from mentionscope.operators.sizing import broadcast_if_small
     if table.max_pieces == 0:
-        return rows.select(*keys, F.array().cast("array<struct<j:int,name:string>>").alias("matches"))
+        return rows.select(*keys, F.array().cast("array<struct<j:int,name:string>>").alias("matches")).limit(0)
+    width = table.max_pieces
     split = rows.select(*keys, F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(PIECES), 0)
                         .alias("pieces"))
-    starts = split.select(*keys, "pieces", F.posexplode("pieces").alias("j", "first_piece"))
+    # Per piece: the piece before it and a window of the pieces from it on, one longer than
+    # the longest name so that the piece after a candidate is always known.  Windows are
+    # built per piece rather than by exploding the whole array into every row, so a text
+    # costs its length times the name width, not its length squared.
+    window = F.transform("pieces", lambda p, j: F.struct(
+        p.alias("first_piece"), F.when(j > 0, F.get("pieces", j - 1)).alias("before"),
+        F.slice("pieces", j + 1, width + 1).alias("ahead")))
+    starts = split.select(*keys, F.posexplode(window).alias("j", "w")).select(
+        *keys, "j", "w.first_piece", "w.before", "w.ahead")
     firsts = broadcast_if_small(table.names.select("first_piece").distinct())
-    starts = starts.join(firsts, "first_piece")
-    width = table.max_pieces
-    spans = starts.select(
-        *keys, "j",
-        F.slice("pieces", F.col("j") + 1, width).alias("ahead"),
-        F.when(F.col("j") > 0, F.element_at("pieces", F.col("j"))).alias("before"),
-        F.size("pieces").alias("n"))
-    cands = spans.select(*keys, "j", "before", "n", "ahead",
-                         F.explode(F.sequence(F.lit(1), F.size("ahead"))).alias("m"))
+    spans = starts.join(firsts, "first_piece")
+    cands = spans.select(*keys, "j", "before", "ahead",
+                         F.explode(F.sequence(F.lit(1), F.least(F.lit(width), F.size("ahead")))).alias("m"))
     cands = cands.select(*keys, "j", "m", "before",
                          F.array_join(F.slice("ahead", 1, F.col("m")), "").alias("name"),
                          F.when(F.col("m") < F.size("ahead"), F.element_at("ahead", F.col("m") + 1)).alias("after"))
     hits = cands.join(broadcast_if_small(table.names.select("name", "open_start", "open_end")), "name")
     word = lambda c: F.coalesce(c.rlike(IS_WORD_PIECE), F.lit(False))
     hits = hits.where(~(F.col("open_start") & word(F.col("before"))) & ~(F.col("open_end") & word(F.col("after"))))
-    longest = hits.groupBy(*keys, "j").agg(F.max_by("name", "m").alias("name"), F.max("m").alias("m"))
-    per_text = longest.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("j", "m", "name"))).alias("spans"))
+    # Spans sorted by start, longest first at a start: the greedy pass takes the first span at
+    # or after the end of the previous match, so one grouping per text does leftmost-longest.
+    per_text = hits.groupBy(*keys).agg(
+        F.array_sort(F.collect_list(F.struct("j", (-F.col("m")).alias("neg_m"), "name"))).alias("spans"))
     start = F.struct(F.lit(0).alias("free"), F.array().cast("array<struct<j:int,name:string>>").alias("out"))
     greedy = F.aggregate(
         "spans", start,
         lambda acc, s: F.when(s["j"] >= acc["free"], F.struct(
-            (s["j"] + s["m"]).alias("free"),
+            (s["j"] - s["neg_m"]).alias("free"),
             F.concat(acc["out"], F.array(F.struct(s["j"].cast("int").alias("j"), s["name"].alias("name"))))
             .alias("out"))).otherwise(acc),
         lambda acc: acc["out"])
-    found = per_text.select(*keys, greedy.alias("matches"))
-    return rows.select(*keys).join(found, keys, "left").select(
-        *keys, F.coalesce("matches", F.array().cast("array<struct<j:int,name:string>>")).alias("matches"))
+    return per_text.select(*keys, greedy.alias("matches"))
 
 
 def name_matcher(tracked: DataFrame, name_col: str = "name"):

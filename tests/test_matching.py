@@ -83,8 +83,8 @@ JOIN_ALPHABET = ALPHABET + [".dot", "end.", "a.b.c", "a.b", "x.dot", "end.x"]
 def _join_match(spark, texts, names):
     table = name_table(spark.createDataFrame([(n,) for n in names], "name string"))
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
-    rows = joined_matches(df, ["i"], "t", table).collect()
-    return {r.i: [m["name"] for m in r.matches] for r in rows}
+    found = {r.i: [m["name"] for m in r.matches] for r in joined_matches(df, ["i"], "t", table).collect()}
+    return {i: found.get(i, []) for i in range(len(texts))}
 
 
 def test_join_matcher_hand_cases(spark):
@@ -111,3 +111,9 @@ def test_join_matcher_agrees_with_pattern(spark, texts):
 
 def test_empty_name_table_matches_nothing(spark):
     assert _join_match(spark, ["geo taxa"], ["", "  "]) == {0: []}
+
+
+def test_join_matcher_checks_the_piece_after_the_longest_name(spark):
+    # The longest name ends with a non-word character, so the piece after it decides.
+    got = _join_match(spark, ["end.x", "end. x", "x.dot", "a .dot"], ["end.", ".dot"])
+    assert got == {0: [], 1: ["end."], 2: [], 3: [".dot"]}
