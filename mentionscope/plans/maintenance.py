@@ -46,11 +46,15 @@ def ledger_compaction(spark: SparkSession, ledger_root: str) -> DataFrame:
     return counted.select("packages", "posted_at", "post_url", "sheet_label", "approved", "n_copies")
 
 
+# Text made only of whitespace (tabs, line breaks and Unicode spaces included) counts as blank.
+BLANK = r"(?U)^\s*$"
+
+
 def invalid_reason(df: DataFrame) -> F.Column:
     """Why a raw post cannot be used, NULL when it can."""
     return (F.when(F.col("post_id").isNull(), "missing post_id")
             .when(F.col("created_at").isNull(), "missing created_at")
-            .when(F.col("text").isNull() | (F.trim(F.col("text")) == ""), "blank text")
+            .when(F.col("text").isNull() | F.col("text").rlike(BLANK), "blank text")
             .when(F.col("fetched_at") < F.col("created_at"), "fetched before created"))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mentionscope import schemas
 from mentionscope.operators.ledger_ops import new_rows
-from mentionscope.plans.maintenance import export_ledger_review, latest_snapshot, ledger_compaction
+from mentionscope.plans.maintenance import export_ledger_review, latest_snapshot, ledger_compaction, post_ingest
 from mentionscope.sources.ledger import ledger_append, ledger_create, ledger_scan
 from mentionscope.sources.runs import run_stamp
 from mentionscope.sources.tables import load_table
@@ -93,3 +93,29 @@ def test_review_file_round_trip(spark, scratch):
 def test_missing_path_error_is_not_swallowed(spark, scratch):
     with pytest.raises(AnalysisException):
         spark.read.parquet(os.path.join(scratch, "nothing")).collect()
+
+
+def test_post_ingest_quarantines_invalid_rows_and_keeps_one_copy(spark, scratch):
+    t0, t1 = dt.datetime(2024, 5, 1, 12), dt.datetime(2024, 5, 1, 13)
+    rows = [
+        (1, t0, t1, "a", "hello", "u1", [], False, "en"),
+        (1, t0, t1, "a", "hello", "u1", [], False, "en"),   # repeated fetch
+        (2, t0, t0, "b", "same time", "u2", None, True, None),
+        (None, t0, t1, "c", "no id", "u3", [], False, "en"),
+        (4, None, t1, "d", "no time", "u4", [], False, "en"),
+        (5, t0, t1, "e", " \t\n", "u5", [], False, "en"),
+        (6, t0, t1, "f", None, "u6", [], False, "en"),
+        (7, t1, t0, "g", "fetched early", "u7", [], False, "en"),
+        (8, t0, None, "h", "never fetched", "u8", [], False, "en"),
+    ]
+    export = os.path.join(scratch, "export")
+    spark.createDataFrame(rows, schemas.SOCIAL_POSTS).write.parquet(export)
+    out = os.path.join(scratch, "ingested")
+    kept = post_ingest(spark, export, out)
+    assert kept.columns == ["post_id", "created_at", "fetched_at", "screen_name", "text", "status_url",
+                            "is_retweet", "lang"]
+    assert sorted(r.post_id for r in kept.collect()) == [1, 2, 8]
+    quarantined = {(r.post_id, r.screen_name): r.reason for r in spark.read.parquet(f"{out}/quarantine").collect()}
+    assert quarantined == {(None, "c"): "missing post_id", (4, "d"): "missing created_at",
+                           (5, "e"): "blank text", (6, "f"): "blank text", (7, "g"): "fetched before created"}
+
