@@ -1,18 +1,13 @@
-"""Freezing small intermediate results that are both counted and reused."""
+"""Cutting the lineage of results that several later steps read."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
+from mentionscope.session import checkpoint_root
+
 
 def freeze(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` once: a reliable checkpoint in the cluster's checkpoint
-    folder when one is set (it survives lost executors), else a persisted copy
-    that Spark recomputes from lineage if an executor is lost."""
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    persisted = df.persist(StorageLevel.MEMORY_AND_DISK)
-    persisted.count()
-    return persisted
+    """Compute ``df`` once and keep it in the shared checkpoint folder, where it survives lost executors."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,13 +38,16 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and staged tables."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
+    """The shared folder for checkpoints and staged tables: the session's, else the one that
+    ``spark.checkpoint.dir`` names. Without either, a local session gets a folder of its own;
+    a cluster has no folder that all its machines see, so the job stops."""
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
         root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs stage tables in that shared folder")
-    return root.rstrip("/")
+        if not root and context.master.split("[")[0] != "local":
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs stage tables in that shared folder")
+        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="run-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def new_scratch_path(spark: SparkSession, purpose: str) -> str:
