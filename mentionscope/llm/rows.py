@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,3 +18,24 @@ def row_key() -> Column:
     Rows equal in both get one key; what is computed from id and text holds for each of them.
     Comparing structs treats nulls inside as equal."""
     return F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
+
+
+FILTER_SLOTS = 1 << 22
+
+
+def may_be_in(keys: DataFrame, key: Column) -> Column:
+    """A condition that holds for every row whose `key` is in the only column of `keys`, and for few others.
+
+    It rests on a filter of FILTER_SLOTS bits, whatever the number of keys, and saves moving texts
+    that a join would drop. The join still has to follow; more keys only make the filter let more through."""
+    slots = keys.select(F.pmod(F.xxhash64(keys.columns[0]), F.lit(FILTER_SLOTS)).cast("int").alias("slot"))
+    known = np.zeros(FILTER_SLOTS, dtype=bool)
+    known[slots.distinct().toPandas()["slot"].to_numpy(dtype=np.int64)] = True
+    bits = np.packbits(known)
+
+    @F.pandas_udf("boolean")
+    def is_set(slot: pd.Series) -> pd.Series:
+        at = slot.to_numpy()
+        return pd.Series((bits[at >> 3] >> (7 - (at & 7)) & 1).astype(bool))
+
+    return is_set(F.pmod(F.xxhash64(key), F.lit(FILTER_SLOTS)).cast("int"))
