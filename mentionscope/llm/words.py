@@ -51,14 +51,19 @@ def _powers_of(base: int, size: int) -> np.ndarray:
     return known[:size]
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of data[start:end] for every span."""
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _powers_of(_RADIX, len(data)), out=sums[1:])
-    hashes = (sums[ends] - sums[starts]) * _powers_of(_INVERSE, len(data) + 1)[starts]
+def sequence_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of values[start:end] for every span of a sequence of 64-bit values."""
+    sums = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * _powers_of(_RADIX, len(values)), out=sums[1:])
+    hashes = (sums[ends] - sums[starts]) * _powers_of(_INVERSE, len(values) + 1)[starts]
     return mix(hashes + (ends - starts).astype(np.uint64))
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of data[start:end] for every span of bytes."""
+    return sequence_hashes(_BYTE_VALUES[data], starts, ends)
+
+
 @dataclass
 class Block:
     """Consecutive documents: their bytes, and where documents and words begin and end."""
