@@ -1,6 +1,6 @@
 """Groups of documents that share most of their word shingles.
 
-Documents are sets of SHINGLE_WORDS-word shingles. Equal sets are joined first. The others get a
+Documents are sets of word shingles, of SHINGLE_WORDS words unless told otherwise. Equal sets are joined first. The others get a
 signature of minimum hashes, cut into CHUNKS chunks. If two signatures differ in fewer than
 2 * CHUNKS places, some chunk differs in one place at most (pigeonhole), so for every chunk each
 place in turn is left out and the rest is a key: all pairs under that distance share a key. At a
@@ -25,7 +25,7 @@ from mentionscope.llm.rows import may_be_in, read_table, row_key
 from mentionscope.llm.words import Block, mix, ngram_hashes, text_blocks
 from mentionscope.operators.persist import freeze
 
-SHINGLE_WORDS = 4
+SHINGLE_WORDS = 5
 #: Linked: 100 * intersection >= SIMILARITY * union.
 SIMILARITY = 80
 CHUNKS, CHUNK_PLACES = 8, 6
@@ -35,15 +35,15 @@ BLOCK_DOCS, BLOCK_SHINGLES = 1000, 2_000_000
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 63, CHUNKS * CHUNK_PLACES, dtype=np.uint64) | np.uint64(1)
 
 
-def _sets(block: Block) -> tuple[np.ndarray, np.ndarray]:
+def _sets(block: Block, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of a block's documents, by document, and where each document's begin."""
     words, doc, room = block.hashes(), block.doc_of_word(), block.room()
     shingles, owner = [], []
-    whole = np.flatnonzero(room >= SHINGLE_WORDS)
+    whole = np.flatnonzero(room >= length)
     if len(whole):
-        shingles.append(ngram_hashes(words, SHINGLE_WORDS)[whole])
+        shingles.append(ngram_hashes(words, length)[whole])
         owner.append(doc[whole])
-    for size in range(1, SHINGLE_WORDS):
+    for size in range(1, length):
         short = np.flatnonzero(block.n_words == size)
         if len(short):
             shingles.append(ngram_hashes(words, size)[block.firsts[short]] ^ np.uint64(size))
@@ -58,10 +58,10 @@ def _sets(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return values[new], np.searchsorted(docs[new], np.arange(block.n_docs + 1))
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sign(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in text_blocks(batch["text"], lower=True):
-            values, bounds = _sets(block)
+            values, bounds = _sets(block, length)
             sizes = np.diff(bounds)
             filled = np.flatnonzero(sizes)
             node = np.zeros(block.n_docs, dtype=np.uint64)
@@ -78,11 +78,11 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "hash", "n_shingles", "node", "signature"])
 
 
-def sign_documents(docs: DataFrame) -> DataFrame:
+def sign_documents(docs: DataFrame, length: int = SHINGLE_WORDS) -> DataFrame:
     """doc_id, hash (of `row_key`), n_shingles, node (names the shingle set) and signature of every document."""
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", row_key()["hash"].alias("hash"), F.col("text").cast("string")).mapInArrow(
-        _sign, f"doc_id {kind}, hash long, n_shingles long, node long, signature binary")
+        lambda batches: _sign(batches, length), f"doc_id {kind}, hash long, n_shingles long, node long, signature binary")
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,10 +108,10 @@ def neighbourhoods(signed: DataFrame) -> DataFrame:
     return connected_components(keys.join(first, "code").select(F.col("node").alias("a"), F.col("first").alias("b")))
 
 
-def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shingle_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in text_blocks(batch["text"], lower=True):
-            values, bounds = _sets(block)
+            values, bounds = _sets(block, length)
             sets = [values[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
             rows = batch.slice(block.first_row, block.n_docs)
             yield pa.RecordBatch.from_arrays([rows["doc_id"], rows["hash"], pa.array(sets, pa.binary())],
@@ -169,7 +169,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield links()
 
 
-def verified_links(docs: DataFrame, signed: DataFrame, near: DataFrame) -> DataFrame:
+def verified_links(docs: DataFrame, signed: DataFrame, near: DataFrame, length: int) -> DataFrame:
     """Links (a, b) between sets, enough to connect all sets that similarity connects."""
     one = signed.groupBy("node").agg(F.min(F.struct("doc_id", "hash")).alias("key"), F.first("n_shingles").alias("size"))
     members = near.join(one, "node")
@@ -179,7 +179,8 @@ def verified_links(docs: DataFrame, signed: DataFrame, near: DataFrame) -> DataF
     wanted = docs.select("doc_id", row_key()["hash"].alias("hash"), F.col("text").cast("string")).where(
         may_be_in(members.select("hash"), row_key()["hash"]))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    sets = wanted.mapInArrow(_shingle_rows, f"doc_id {kind}, hash long, shingles binary")
+    sets = wanted.mapInArrow(lambda batches: _shingle_rows(batches, length),
+                             f"doc_id {kind}, hash long, shingles binary")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     other = F.explode(F.expr("filter(sequence(0, blocks - 1), x -> blocks = 1 or x <> own)"))
     rows = (sets.withColumnRenamed("doc_id", "id").join(
@@ -190,13 +191,13 @@ def verified_links(docs: DataFrame, signed: DataFrame, near: DataFrame) -> DataF
             .mapInArrow(_compare, "a long, b long"))
 
 
-def group_near_duplicates(docs: DataFrame) -> DataFrame:
+def group_near_duplicates(docs: DataFrame, length: int = SHINGLE_WORDS) -> DataFrame:
     """Per document: doc_id, key (of `row_key`), n_shingles, component_id and kept.
 
     component_id is the smallest doc_id that links reach, itself included; that document is kept.
     Null and empty texts are linked with nothing. A null id is its own component and is kept."""
-    signed = freeze(sign_documents(docs))
-    roots = connected_components(verified_links(docs, signed, freeze(neighbourhoods(signed))))
+    signed = freeze(sign_documents(docs, length))
+    roots = connected_components(verified_links(docs, signed, freeze(neighbourhoods(signed)), length))
     sets = (signed.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("least"))
             .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
     least = sets.groupBy("root").agg(F.min("least").alias("component"))
@@ -214,5 +215,5 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The near-duplicate group of every document."""
-    return group_near_duplicates(read_table(spark, base_dir, "documents")).drop("key")
+    """The near-duplicate group of every document, by shingles of four words."""
+    return group_near_duplicates(read_table(spark, base_dir, "documents"), length=4).drop("key")
