@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionscope.llm.rows import read_table, row_key
+from mentionscope.llm.rows import drop_rows, read_table, row_key
 from mentionscope.llm.words import ALPHANUMERIC, Block, ngram_hashes, text_blocks
 from mentionscope.operators.persist import freeze
 
@@ -142,8 +142,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents, with all their columns, that hold no window of any benchmark item."""
-    leaks = find_contamination(docs, benchmark).where("n_hit > 0").select(F.col("key").alias("leak")).distinct()
-    return docs.join(leaks, row_key() == F.col("leak"), "left_anti")
+    return drop_rows(docs, find_contamination(docs, benchmark).where("n_hit > 0").select("key"))
 
 
 def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionscope.llm.rows import read_table, row_key
+from mentionscope.llm.rows import read_table, row_key, unused_name
 from mentionscope.llm.words import Block, mix, ngram_hashes, text_blocks
 from mentionscope.operators.persist import freeze
 
@@ -149,12 +149,13 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     """The documents, with all their columns, their texts without recurring lines; n_chars follows the text if it is there.
 
     Every document stays, null and empty texts as they are."""
-    found = recurring_lines(docs).withColumnsRenamed({"id": "found_id", "own": "found_hash", "lines": "found_lines"})
-    key = F.struct(F.col("found_id").alias("id"), F.col("found_hash").alias("hash"))
-    joined = docs.join(found, row_key() == key, "left").withColumn("text", F.pandas_udf(without_lines, "string")("text", "found_lines"))
+    key, lines = unused_name(docs, "key"), unused_name(docs, "lines")
+    found = recurring_lines(docs).select(F.struct("id", F.col("own").alias("hash")).alias(key), F.col("lines").alias(lines))
+    joined = docs.join(found, row_key() == F.col(key), "left").withColumn(
+        "text", F.pandas_udf(without_lines, "string")("text", lines))
     if "n_chars" in docs.columns:
         changed = F.char_length("text").cast(docs.schema["n_chars"].dataType)
-        joined = joined.withColumn("n_chars", F.when(F.col("found_lines").isNotNull(), changed).otherwise(F.col("n_chars")))
+        joined = joined.withColumn("n_chars", F.when(F.col(lines).isNotNull(), changed).otherwise(F.col("n_chars")))
     return joined.select(*docs.columns)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mentionscope.llm.components import connected_components
-from mentionscope.llm.rows import may_be_in, read_table, row_key
+from mentionscope.llm.rows import drop_rows, may_be_in, read_table, row_key
 from mentionscope.llm.words import Block, mix, ngram_hashes, text_blocks
 from mentionscope.operators.persist import freeze
 
@@ -209,9 +209,10 @@ def group_near_duplicates(docs: DataFrame, length: int = SHINGLE_WORDS) -> DataF
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents, with all their columns, without those that a smaller doc_id stands for."""
-    copies = group_near_duplicates(docs).where("not kept").select(F.col("key").alias("copy")).distinct()
-    return docs.join(copies, row_key() == F.col("copy"), "left_anti")
+    """The documents, with all their columns, without those that a smaller doc_id stands for.
+
+    Rows that repeat the kept one in id and text stay."""
+    return drop_rows(docs, group_near_duplicates(docs).where("not kept").select("key"))
 
 
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:

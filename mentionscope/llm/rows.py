@@ -20,6 +20,20 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
 
 
+def unused_name(docs: DataFrame, name: str) -> str:
+    """`name`, or with underscores if the documents have such a column."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def drop_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents, with all their columns, whose `row_key` is not in the only column of `keys`."""
+    name = unused_name(docs, "dropped")
+    return docs.join(keys.distinct().toDF(name), row_key() == F.col(name), "left_anti")
+
+
 FILTER_SLOTS = 1 << 22
 
 

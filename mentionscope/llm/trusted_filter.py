@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionscope.llm.rows import may_be_in, read_table, row_key
+from mentionscope.llm.rows import drop_rows, may_be_in, read_table, row_key
 from mentionscope.llm.words import Block, text_blocks
 from mentionscope.operators.persist import freeze
 
@@ -153,8 +153,7 @@ def judge_by_perplexity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def keep_trusted_like(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents, with all their columns, that the model keeps."""
-    rejected = judge_by_perplexity(docs, labels).where("not kept").select(F.col("key").alias("rejected")).distinct()
-    return docs.join(rejected, row_key() == F.col("rejected"), "left_anti")
+    return drop_rows(docs, judge_by_perplexity(docs, labels).where("not kept").select("key"))
 
 
 def perplexity_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
