@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionscope.llm.rows import drop_rows, read_table, row_key
+from mentionscope.llm.rows import drop_rows, map_batches, read_table, row_key
 from mentionscope.llm.words import ALPHANUMERIC, Block, ngram_hashes, text_blocks
 from mentionscope.operators.persist import freeze
 
@@ -56,7 +56,7 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     """Distinct windows (size, shingles) with the ids, as text, of the items that have them."""
     rows = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"),
                             F.col("text").cast("string"))
-    return (rows.mapInArrow(_windows, "item_id string, size int, shingles array<long>")
+    return (rows.transform(map_batches, _windows, "item_id string, size int, shingles array<long>")
             .groupBy("size", "shingles").agg(F.collect_set("item_id").alias("items")))
 
 
@@ -109,8 +109,8 @@ def scan_documents(docs: DataFrame, windows: DataFrame) -> DataFrame:
                      pa.ListArray.from_arrays(pa.array(ends), values)], ["doc_id", "hash", "n_words", "spots"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", row_key()["hash"].alias("hash"), F.col("text").cast("string")).mapInArrow(
-        scan, f"doc_id {kind}, hash long, n_words long, spots array<struct<at: int, shingle: long, around: array<long>>>"
+    return docs.select("doc_id", row_key()["hash"].alias("hash"), F.col("text").cast("string")).transform(
+        map_batches, scan, f"doc_id {kind}, hash long, n_words long, spots array<struct<at: int, shingle: long, around: array<long>>>"
     ).select("doc_id", F.struct(F.col("doc_id").alias("id"), "hash").alias("key"), "n_words", "spots")
 
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mentionscope.llm.rows import read_table
+from mentionscope.llm.rows import map_batches, read_table
 from mentionscope.llm.words import ALPHANUMERIC, LOWER, Block, text_blocks
 
 #: Labelled texts the model learns from, in all and per language, and how many of them are landmarks.
@@ -89,7 +89,7 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     ids = (rows.select("lang", "order").withColumn("n", F.row_number().over(part)).where(F.col("n") <= quota)
            .withColumn("n", F.row_number().over(whole)).where(F.col("n") <= quota).select("order").distinct())
     sample = (rows.join(F.broadcast(ids), "order").select("lang", "text")
-              .mapInArrow(_features, "lang string, bits binary").toPandas().sort_values(["lang", "bits"]))
+              .transform(map_batches, _features, "lang string, bits binary").toPandas().sort_values(["lang", "bits"]))
     texts = np.unpackbits(np.vstack([np.frombuffer(b, np.uint8) for b in sample["bits"]]), axis=1).astype(np.float32)
     texts /= np.sqrt(np.maximum(texts.sum(axis=1, keepdims=True), 1))
     wanted = (sample["lang"].to_numpy()[:, None] == np.array(languages)).astype(np.float32)
@@ -139,8 +139,8 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                                                  ["doc_id", "lang_pred", "score"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(
-        predict, f"doc_id {kind}, lang_pred string, score double")
+    return docs.select("doc_id", F.col("text").cast("string")).transform(
+        map_batches, predict, f"doc_id {kind}, lang_pred string, score double")
 
 
 def is_held_out(doc_id: Column | str = "doc_id") -> Column:

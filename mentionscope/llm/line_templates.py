@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionscope.llm.rows import read_table, row_key, unused_name
+from mentionscope.llm.rows import map_batches, read_table, row_key, unused_name
 from mentionscope.llm.words import Block, mix, ngram_hashes, text_blocks
 from mentionscope.operators.persist import freeze
 
@@ -104,14 +104,14 @@ LEAF_SLOTS = 1 << 22
 def recurring_lines(docs: DataFrame) -> DataFrame:
     """id, hash (of `row_key`) and `lines`, the numbers from 0 of the lines to drop, for documents with any."""
     texts = docs.select("doc_id", row_key()["hash"].alias("hash"), F.col("text").cast("string"))
-    leaves = (texts.select("text").mapInArrow(_leaves, "leaf long, sketch long").distinct()
+    leaves = (texts.select("text").transform(map_batches, _leaves, "leaf long, sketch long").distinct()
               .groupBy("leaf").count().where(F.col("count") >= FEWEST_TEXTS))
     slots = leaves.select(F.col("leaf").bitwiseAND(LEAF_SLOTS - 1).cast("int").alias("slot")).distinct().toPandas()
     bits = np.zeros(LEAF_SLOTS, dtype=bool)
     bits[slots["slot"].to_numpy(dtype=np.int64)] = True
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    lines = freeze(texts.mapInArrow(_lines_in(bits, LEAF_SLOTS), f"doc_id {kind}, hash long, line int, sketch long, "
+    lines = freeze(texts.transform(map_batches, _lines_in(bits, LEAF_SLOTS), f"doc_id {kind}, hash long, line int, sketch long, "
                                     "leaf long, words array<long>").withColumn("body", F.xxhash64("leaf", "words")))
     # Equal lines are joined before anything is compared, so a very common one is a single row.
     texts = lines.groupBy("leaf", "body", "sketch").agg(F.count("*").alias("n"), F.first("words").alias("words"))

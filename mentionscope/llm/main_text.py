@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionscope.llm.rows import read_table
+from mentionscope.llm.rows import map_batches, read_table
 
 #: Elements without readable text, and elements around the text of a page.
 SKIPPED = set("head title script style noscript template svg math canvas object iframe audio video nav header footer "
@@ -163,8 +163,8 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars (code points) of every page. Null and empty pages have an empty text."""
     kind = pages.schema["page_id"].dataType.simpleString()
-    texts = pages.select("page_id", F.col("url").cast("string"), F.col("html").cast("string")).mapInArrow(
-        _extract, f"page_id {kind}, url string, text string")
+    texts = pages.select("page_id", F.col("url").cast("string"), F.col("html").cast("string")).transform(
+        map_batches, _extract, f"page_id {kind}, url string, text string")
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mentionscope.llm.components import connected_components
-from mentionscope.llm.rows import drop_rows, may_be_in, read_table, row_key
+from mentionscope.llm.rows import drop_rows, map_batches, may_be_in, read_table, row_key
 from mentionscope.llm.words import Block, mix, ngram_hashes, text_blocks
 from mentionscope.operators.persist import freeze
 
@@ -81,8 +81,8 @@ def _sign(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordB
 def sign_documents(docs: DataFrame, length: int = SHINGLE_WORDS) -> DataFrame:
     """doc_id, hash (of `row_key`), n_shingles, node (names the shingle set) and signature of every document."""
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", row_key()["hash"].alias("hash"), F.col("text").cast("string")).mapInArrow(
-        lambda batches: _sign(batches, length), f"doc_id {kind}, hash long, n_shingles long, node long, signature binary")
+    return docs.select("doc_id", row_key()["hash"].alias("hash"), F.col("text").cast("string")).transform(
+        map_batches, lambda batches: _sign(batches, length), f"doc_id {kind}, hash long, n_shingles long, node long, signature binary")
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,7 +102,7 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def neighbourhoods(signed: DataFrame) -> DataFrame:
     """node and root of every set that shares a key with another one."""
     sets = signed.where("n_shingles > 0").groupBy("node").agg(F.first("signature").alias("signature"))
-    keys = freeze(sets).mapInArrow(_keys, "code long, node long")
+    keys = freeze(sets).transform(map_batches, _keys, "code long, node long")
     first = (keys.groupBy("code").agg(F.min("node").alias("first"), F.max("node").alias("last"))
              .where("first < last").select("code", "first"))
     return connected_components(keys.join(first, "code").select(F.col("node").alias("a"), F.col("first").alias("b")))
@@ -179,7 +179,7 @@ def verified_links(docs: DataFrame, signed: DataFrame, near: DataFrame, length:
     wanted = docs.select("doc_id", row_key()["hash"].alias("hash"), F.col("text").cast("string")).where(
         may_be_in(members.select("hash"), row_key()["hash"]))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    sets = wanted.mapInArrow(lambda batches: _shingle_rows(batches, length),
+    sets = wanted.transform(map_batches, lambda batches: _shingle_rows(batches, length),
                              f"doc_id {kind}, hash long, shingles binary")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     other = F.explode(F.expr("filter(sequence(0, blocks - 1), x -> blocks = 1 or x <> own)"))
@@ -188,7 +188,7 @@ def verified_links(docs: DataFrame, signed: DataFrame, near: DataFrame, length:
             .dropDuplicates(["node"]).withColumn("other", other)
             .select("root", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node", "shingles"))
     return (rows.repartition("root", "low", "high").sortWithinPartitions("root", "low", "high", "node")
-            .mapInArrow(_compare, "a long, b long"))
+            .transform(map_batches, _compare, "a long, b long"))
 
 
 def group_near_duplicates(docs: DataFrame, length: int = SHINGLE_WORDS) -> DataFrame:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mentionscope.llm.rows import read_table
+from mentionscope.llm.rows import map_batches, read_table
 from mentionscope.llm.token_ids import word_tokenizer
 from mentionscope.llm.words import text_blocks
 from mentionscope.operators.persist import freeze
@@ -54,8 +54,8 @@ def cut_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
                                                  ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(
-        cut, f"doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long")
+    return docs.select("doc_id", F.col("text").cast("string")).transform(
+        map_batches, cut, f"doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long")
 
 
 def best_pattern(prices: np.ndarray, sizes: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionscope.llm.rows import read_table
+from mentionscope.llm.rows import map_batches, read_table
 from mentionscope.llm.words import Block, covered, mix, ngram_hashes, span_hashes, text_blocks
 from mentionscope.operators.persist import freeze
 
@@ -93,8 +93,8 @@ def measure_documents(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, lang and COUNTS. Null and empty texts count 0 everywhere."""
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, lang string, " + ", ".join(f"{c} long" for c in COUNTS)
-    return docs.select("doc_id", F.col("lang").cast("string"), F.col("text").cast("string")).mapInArrow(
-        _measure_batches, schema)
+    return docs.select("doc_id", F.col("lang").cast("string"), F.col("text").cast("string")).transform(
+        map_batches, _measure_batches, schema)
 
 
 def at_most(found: int, trials: int, share: float) -> float:

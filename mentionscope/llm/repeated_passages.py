@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionscope.llm.rows import read_table, row_key
+from mentionscope.llm.rows import map_batches, read_table, row_key
 from mentionscope.llm.words import Block, ngram_hashes, sequence_hashes, text_blocks
 from mentionscope.operators.persist import freeze
 
@@ -204,22 +204,22 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_starts(docs: DataFrame) -> DataFrame:
     """id, hash (of `row_key`) and `found` (first, bits) for documents with repeated windows: window first + i is if bit i is set."""
     texts = docs.select("doc_id", row_key()["hash"].alias("hash"), F.col("text").cast("string"))
-    repeated = (texts.select("text").mapInArrow(_anchors, "anchor long, n int").groupBy("anchor")
+    repeated = (texts.select("text").transform(map_batches, _anchors, "anchor long, n int").groupBy("anchor")
                 .agg(F.sum("n").alias("n")).where("n > 1").select("anchor"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    rows = freeze(texts.mapInArrow(_segment_rows(_slots(repeated)), f"doc_id {kind}, hash long, first int, windows int, "
+    rows = freeze(texts.transform(map_batches, _segment_rows(_slots(repeated)), f"doc_id {kind}, hash long, first int, windows int, "
                                    "anchor long, body long"))
 
     bodies = freeze(rows.groupBy("anchor", "body").agg(F.count("*").alias("n"), F.first("windows").alias("windows")))
     several = (bodies.groupBy("anchor").agg(F.count("*").alias("bodies")).where("bodies > 1")
                .select("anchor", F.ceil(F.col("bodies") / SHARD_SEGMENTS).cast("int").alias("shards")))
     mixed = freeze(bodies.join(several, "anchor").select("anchor", "shards", "body"))
-    words = (texts.select("text").mapInArrow(_segment_words(_slots(mixed.select("body"))), "body long, words binary")
+    words = (texts.select("text").transform(map_batches, _segment_words(_slots(mixed.select("body"))), "body long, words binary")
              .groupBy("body").agg(F.first("words").alias("words")))
     shard = F.pmod(F.xxhash64("body"), F.col("shards")).cast("int")
     matched = freeze(mixed.join(words, "body").withColumn("shard", shard).repartition("anchor", "shard")
                      .sortWithinPartitions("anchor", "shard", "body")
-                     .mapInArrow(_match, "body long, bits long, all array<long>"))
+                     .transform(map_batches, _match, "body long, bits long, all array<long>"))
 
     left = matched.select("body", F.posexplode("all").alias("place", "window"))
     twice = left.groupBy("window").count().where("count > 1").select("window")
@@ -264,7 +264,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     return (docs.select("doc_id", F.col("text").cast("string")).join(found, row_key() == key, "left")
             .select("doc_id", F.col("text").cast("binary").alias("text"), "found")
-            .mapInArrow(_remove, f"doc_id {kind}, n_words long, n_removed long, kept_text string"))
+            .transform(map_batches, _remove, f"doc_id {kind}, n_words long, n_removed long, kept_text string"))
 
 
 def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:

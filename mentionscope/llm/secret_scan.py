@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mentionscope.llm.automaton import compile_patterns
-from mentionscope.llm.rows import read_table
+from mentionscope.llm.rows import map_batches, read_table
 
 
 @dataclass(frozen=True)
@@ -119,8 +119,8 @@ def find_secrets(docs: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], rows], ["doc_id", "secrets"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(
-        scan_batches, f"doc_id {kind}, secrets array<struct<kind: string, start: long, end: long>>")
+    return docs.select("doc_id", F.col("text").cast("string")).transform(
+        map_batches, scan_batches, f"doc_id {kind}, secrets array<struct<kind: string, start: long, end: long>>")
 
 
 def secret_report(spark: SparkSession, base_dir: str) -> DataFrame:

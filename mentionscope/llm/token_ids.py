@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from mentionscope.llm.words import Block
 
 #: Words and parts of words that a worker remembers before it starts anew.
-REMEMBERED = 800_000
+REMEMBERED = 250_000
 
 #: The tokenizer's own split, for texts in which lower case and letters are plain: ASCII and Latin-1 letters.
 _PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")

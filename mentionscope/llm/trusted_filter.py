@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionscope.llm.rows import drop_rows, may_be_in, read_table, row_key
+from mentionscope.llm.rows import drop_rows, map_batches, may_be_in, read_table, row_key
 from mentionscope.llm.words import Block, text_blocks
 from mentionscope.operators.persist import freeze
 
@@ -82,7 +82,7 @@ def count_ngrams(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     A filter of fixed size leaves out most other documents before texts are moved for the join."""
     texts = (docs.select("doc_id", F.col("text").cast("string")).where(may_be_in(trusted, F.col("doc_id")))
              .join(trusted, "doc_id", "left_semi").select("text"))
-    counts = (texts.mapInArrow(_count, "code int, n long").groupBy("code").agg(F.sum("n").alias("n"))).toPandas()
+    counts = (texts.transform(map_batches, _count, "code int, n long").groupBy("code").agg(F.sum("n").alias("n"))).toPandas()
     total = np.zeros(_SIZES[ORDER], dtype=np.int64)
     total[counts["code"].to_numpy()] = counts["n"].to_numpy()
     return total
@@ -127,8 +127,8 @@ def score_documents(docs: DataFrame, log_probability: np.ndarray) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.col("lang").cast("string"), row_key()["hash"].alias("hash"),
-                       F.col("text").cast("string")).mapInArrow(
-        score, f"doc_id {kind}, lang string, hash long, n_bytes long, surprise double")
+                       F.col("text").cast("string")).transform(
+        map_batches, score, f"doc_id {kind}, lang string, hash long, n_bytes long, surprise double")
 
 
 def judge_by_perplexity(docs: DataFrame, labels: DataFrame) -> DataFrame:
