@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionscope.llm.rows import drop_rows, map_batches, read_table, row_key
+from mentionscope.llm.rows import drop_rows, map_batches, numbers, read_table, row_key
 from mentionscope.llm.words import ALPHANUMERIC, Block, ngram_hashes, text_blocks
 from mentionscope.operators.persist import freeze
 
@@ -84,9 +84,9 @@ def scan_documents(docs: DataFrame, windows: DataFrame) -> DataFrame:
         F.least("size", F.lit(SHINGLE_WORDS)).alias("size"), F.size("shingles").alias("count"))
         .groupBy("size").agg(F.min("count").alias("shortest")).collect()}
     slots = windows.select(F.explode("shingles").alias("s")).select(
-        F.col("s").bitwiseAND(FILTER_SLOTS - 1).cast("int").alias("slot")).distinct().toPandas()["slot"]
+        F.col("s").bitwiseAND(FILTER_SLOTS - 1).cast("int").alias("slot")).distinct()
     known = np.zeros(FILTER_SLOTS, dtype=bool)
-    known[slots.to_numpy(dtype=np.int64)] = True
+    known[numbers(slots)] = True
     spot = pa.struct([("at", pa.int32()), ("shingle", pa.int64()), ("around", pa.list_(pa.int64()))])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

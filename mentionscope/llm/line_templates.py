@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionscope.llm.rows import map_batches, read_table, row_key, unused_name
+from mentionscope.llm.rows import map_batches, numbers, read_table, row_key, unused_name
 from mentionscope.llm.words import Block, mix, ngram_hashes, text_blocks
 from mentionscope.operators.persist import freeze
 
@@ -106,9 +106,9 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", row_key()["hash"].alias("hash"), F.col("text").cast("string"))
     leaves = (texts.select("text").transform(map_batches, _leaves, "leaf long, sketch long").distinct()
               .groupBy("leaf").count().where(F.col("count") >= FEWEST_TEXTS))
-    slots = leaves.select(F.col("leaf").bitwiseAND(LEAF_SLOTS - 1).cast("int").alias("slot")).distinct().toPandas()
+    slots = leaves.select(F.col("leaf").bitwiseAND(LEAF_SLOTS - 1).cast("int").alias("slot")).distinct()
     bits = np.zeros(LEAF_SLOTS, dtype=bool)
-    bits[slots["slot"].to_numpy(dtype=np.int64)] = True
+    bits[numbers(slots)] = True
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     lines = freeze(texts.transform(map_batches, _lines_in(bits, LEAF_SLOTS), f"doc_id {kind}, hash long, line int, sketch long, "

@@ -21,13 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionscope.llm.rows import map_batches, read_table, row_key
+from mentionscope.llm.rows import map_batches, numbers, read_table, row_key
 from mentionscope.llm.words import Block, ngram_hashes, sequence_hashes, text_blocks
 from mentionscope.operators.persist import freeze
 
 WINDOW, ANCHOR = 35, 8
 #: Segments of one anchor in a shard, and words in one automaton.
-SHARD_SEGMENTS, AUTOMATON_WORDS = 2000, 100_000
+SHARD_SEGMENTS, AUTOMATON_WORDS = 400, 20_000
 FILTER_SLOTS = 1 << 24
 
 _PLACE = np.uint64((1 << 28) - 1)
@@ -62,7 +62,7 @@ def _slots(codes: DataFrame) -> np.ndarray:
     """Bits of a filter for the numbers in the only column."""
     slots = codes.select(F.col(codes.columns[0]).bitwiseAND(FILTER_SLOTS - 1).cast("int").alias("slot")).distinct()
     known = np.zeros(FILTER_SLOTS, dtype=bool)
-    known[slots.toPandas()["slot"].to_numpy(dtype=np.int64)] = True
+    known[numbers(slots)] = True
     return np.packbits(known)
 
 

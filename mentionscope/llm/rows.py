@@ -33,6 +33,11 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
 
 
+def numbers(values: DataFrame) -> np.ndarray:
+    """The only column of a table of proven size, without a Python object for each row."""
+    return values.toArrow().column(0).to_numpy()
+
+
 def unused_name(docs: DataFrame, name: str) -> str:
     """`name`, or with underscores if the documents have such a column."""
     taken = {c.lower() for c in docs.columns}
@@ -57,7 +62,7 @@ def may_be_in(keys: DataFrame, key: Column) -> Column:
     that a join would drop. The join still has to follow; more keys only make the filter let more through."""
     slots = keys.select(F.pmod(F.xxhash64(keys.columns[0]), F.lit(FILTER_SLOTS)).cast("int").alias("slot"))
     known = np.zeros(FILTER_SLOTS, dtype=bool)
-    known[slots.distinct().toPandas()["slot"].to_numpy(dtype=np.int64)] = True
+    known[numbers(slots.distinct())] = True
     bits = np.packbits(known)
 
     @F.pandas_udf("boolean")

@@ -82,7 +82,7 @@ def count_ngrams(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     A filter of fixed size leaves out most other documents before texts are moved for the join."""
     texts = (docs.select("doc_id", F.col("text").cast("string")).where(may_be_in(trusted, F.col("doc_id")))
              .join(trusted, "doc_id", "left_semi").select("text"))
-    counts = (texts.transform(map_batches, _count, "code int, n long").groupBy("code").agg(F.sum("n").alias("n"))).toPandas()
+    counts = (texts.transform(map_batches, _count, "code int, n long").groupBy("code").agg(F.sum("n").alias("n"))).toArrow()
     total = np.zeros(_SIZES[ORDER], dtype=np.int64)
     total[counts["code"].to_numpy()] = counts["n"].to_numpy()
     return total
