@@ -86,6 +86,8 @@ class PageExtractor(HTMLParser):
         self.entry_depth: int | None = None
         self.header_entries: list[dict] = []
         self.list_entries: list[dict] = []
+        self.open_entries: list[dict] = []
+        self.open_link: _Frame | None = None
         # Set when the element with id "highlight" closes: its parent frame and
         # that parent's child count, so the next sibling element is recognised.
         self.after_highlight: tuple[_Frame, int] | None = None
@@ -99,6 +101,8 @@ class PageExtractor(HTMLParser):
     def _pop_through(self, index: int) -> None:
         while len(self.stack) > index:
             frame = self.stack.pop()
+            if frame is self.open_link:
+                self.open_link = None
             for text in frame.texts:
                 text.done = True
                 if text in self.active:
@@ -128,6 +132,22 @@ class PageExtractor(HTMLParser):
             if tag in ("ul", "ol"):
                 return
 
+    def _close_a(self) -> None:
+        """Links do not nest: a new one ends the open one, with the inline elements in it."""
+        if self.open_link is None:
+            return
+        for text in self.open_link.texts:
+            text.done = True
+            if text in self.active:
+                self.active.remove(text)
+        for i in range(len(self.stack) - 1, 0, -1):
+            if self.stack[i] is self.open_link:
+                self._pop_through(i)
+                break
+            if self.stack[i].tag in CLOSES_P or self.stack[i].tag in P_SCOPE:
+                break
+        self.open_link = None
+
     def _inside(self, tag: str | None = None, cls: str | None = None) -> _Frame | None:
         for frame in reversed(self.stack):
             if (tag is None or frame.tag == tag) and (cls is None or cls in frame.classes):
@@ -152,6 +172,8 @@ class PageExtractor(HTMLParser):
             self._close_p()
         if tag == "li":
             self._close_li()
+        if tag == "a":
+            self._close_a()
         classes = frozenset((attrs.get("class") or "").split())
         elem_id = attrs.get("id")
         parent = self.stack[-1]
@@ -202,7 +224,9 @@ class PageExtractor(HTMLParser):
         if tag == "p" and self._inside(tag="li") is not None:
             entry = {"_text": self._capture(frame), "href": None}
             self.list_entries.append(entry)
+            self.open_entries.append(entry)
         if tag == "a":
+            self.open_link = frame
             in_aside = self._inside(tag="aside") is not None
             in_highlight = self.highlight_depth is not None and depth > self.highlight_depth
             link = {"_text": self._capture(frame), "href": attrs.get("href"),
@@ -214,11 +238,10 @@ class PageExtractor(HTMLParser):
             header = self._inside(tag="header", cls="archive-article-header")
             if header is not None:
                 self.header_entries.append({"_text": link["_text"], "href": attrs.get("href")})
-            for entry in reversed(self.list_entries):
-                if not entry["_text"].done:
-                    if entry["href"] is None:
-                        entry["href"] = attrs.get("href")
-                    break
+            while self.open_entries and self.open_entries[-1]["_text"].done:
+                self.open_entries.pop()
+            if self.open_entries and self.open_entries[-1]["href"] is None:
+                self.open_entries[-1]["href"] = attrs.get("href")
 
     def _inside_below(self, post_frame, tag=None, cls=None):
         try:

@@ -111,7 +111,7 @@ def author_denylist(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows.select("post_id", "screen_name", "text")
 
 
-def since_cutoff(spark: SparkSession, base_dir: str, cutoff: dt.datetime = dt.datetime(2024, 6, 23, 18)) -> DataFrame:
+def since_cutoff(spark: SparkSession, base_dir: str, cutoff: dt.datetime = dt.datetime(2024, 6, 23, 18, tzinfo=dt.timezone.utc)) -> DataFrame:
     return filters.since_cutoff(_t(spark, base_dir, "social_posts"), "created_at", cutoff).select("post_id", "created_at")
 
 
@@ -166,19 +166,18 @@ def new_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return anti_join_ledger(candidates, _t(spark, base_dir, "post_ledger"), social.LEDGER_KEYS)
 
 
-def social_candidates(spark: SparkSession, base_dir: str, start: dt.datetime = dt.datetime(2024, 1, 1),
-                      end: dt.datetime = dt.datetime(2024, 7, 1)) -> DataFrame:
+def social_candidates(spark: SparkSession, base_dir: str, start: dt.datetime = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc),
+                      end: dt.datetime = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
     rows = social.social_candidates(_t(spark, base_dir, "social_posts"), _t(spark, base_dir, "package_registry"),
                                     S, start, end, end_inclusive=False, grain="post_id")
     return rows.select("post_id", "posted_at", "author", "packages")
 
 
 def post_drafts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Drafts for the posts a first social run would report (look-back window, no ledger)."""
-    start = S.as_of - dt.timedelta(days=S.social_lookback_days)
-    rows = social.social_candidates(_t(spark, base_dir, "social_posts"), _t(spark, base_dir, "package_registry"),
-                                    S, start, S.as_of)
-    return rows.select("post_url", "packages", "author", "draft")
+    """A draft for every post the social job would report now: ledger and run log decide what is new."""
+    rows = social.social_mentions(*(_t(spark, base_dir, t) for t in (
+        "social_posts", "package_registry", "post_ledger", "run_log")), S)
+    return rows.select("post_url", "draft")
 
 
 def late_post_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -439,15 +438,16 @@ def digest_drafts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def issue_body(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per issue: the text blocks of its eligible packages (all for header sources, highlights for list sources)."""
+    """Per issue and eligible package (all for header sources, highlights for list sources): the issue's whole text."""
     index = registry_index(reg.first_maintainers(_tracked(spark, base_dir)))
     rows = _issue_lists(spark, base_dir, "list_only")
     eligible = F.when(F.col("layout") == "header", F.col("mentions")).otherwise(
         F.coalesce(F.col("highlights"), F.array().cast("array<string>")))
     rows = aligned_maintainers(rows.withColumn("packages", eligible), index, ["source_type", "issue_url"],
                                "packages", "_by")
-    return rows.select("source_type", "issue_url", "packages",
-                       digest.issue_body(F.col("packages"), F.col("_by"), S).alias("body"))
+    body = digest.issue_body(F.col("packages"), F.col("_by"), S).alias("body")
+    return rows.select("source_type", "issue_url", "packages", body).select(
+        "source_type", "issue_url", F.explode("packages").alias("package"), "body")
 
 
 def digest_issues(spark: SparkSession, base_dir: str) -> DataFrame:

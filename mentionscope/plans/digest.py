@@ -57,14 +57,15 @@ def link_names(parsed: DataFrame, matcher) -> DataFrame:
             first_name(l["text"], matcher).alias("name"), l["in_aside"].alias("in_aside"),
             l["in_highlight"].alias("in_highlight")))
         return parsed.select("url", names.alias("names"))
-    links = parsed.select("url", F.posexplode("page.links").alias("i", "l")).select(
+    links = parsed.select("url", F.posexplode_outer("page.links").alias("i", "l")).select(
         "url", "i", F.col("l.text").alias("text"), F.col("l.in_aside").alias("in_aside"),
         F.col("l.in_highlight").alias("in_highlight"))
     firsts = joined_matches(links.select("url", "i", "text"), ["url", "i"], "text", matcher).select(
         "url", "i", F.col("matches")[0]["name"].alias("name"))
     rows = links.join(firsts, ["url", "i"], "left")
+    # A page without links keeps its row, with an empty list.
     gathered = rows.groupBy("url").agg(F.array_sort(F.collect_list(
-        F.struct("i", "name", "in_aside", "in_highlight"))).alias("s"))
+        F.when(F.col("i").isNotNull(), F.struct("i", "name", "in_aside", "in_highlight")))).alias("s"))
     return gathered.select("url", F.transform("s", lambda x: F.struct(
         x["name"].alias("name"), x["in_aside"].alias("in_aside"), x["in_highlight"].alias("in_highlight")))
         .alias("names"))
@@ -102,16 +103,16 @@ def _count_phrase(n: Column, noun: str) -> Column:
 
 
 def issue_body(packages: Column, maintainers: Column, settings: MonitorSettings) -> Column:
-    """One block per package, blank line between: tag, placeholder, maintainer, docs link.
+    """One line per package: its docs link, its hashtag and, if known, whom to thank.
 
     ``maintainers`` is aligned with ``packages`` (see
-    :func:`~mentionscope.operators.mentions.aligned_maintainers`); a package
-    without one gets a placeholder for the reviewer.
+    :func:`~mentionscope.operators.mentions.aligned_maintainers`).
     """
-    by = lambda i: F.coalesce(F.get(maintainers, i), F.lit("@MAINTAINER"))
-    block = lambda p, i: F.concat_ws("\n", F.concat(F.lit("#"), p, F.lit(" does THIS COOL THING")),
-                                     F.concat(F.lit("by "), by(i)), docs_url(p, settings))
-    return F.array_join(F.transform(packages, block), "\n\n")
+    def line(package, i):
+        thanks = F.concat(F.lit(", thanks to "), F.get(maintainers, i))
+        return F.concat(F.lit("* "), docs_url(package, settings), F.lit(" #"), package, F.coalesce(thanks, F.lit("")))
+
+    return F.array_join(F.transform(packages, line), "\n")
 
 
 def issue_drafts(issues: DataFrame, index, settings: MonitorSettings) -> DataFrame:

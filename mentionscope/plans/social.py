@@ -33,17 +33,13 @@ OUTPUT_COLUMNS = ["post_url", "packages", "posted_at", "author", "text", "credit
 
 
 def post_draft(packages, author, settings: MonitorSettings):
-    """Draft announcement: packages and author, placeholders for the reviewer, one hashtag per package."""
-    listed = F.array_join(packages, ", ")
+    """Announcement to finish: who uses which packages, the hashtags, and what a reviewer still has to add."""
+    names = F.array_join(packages, " + ")
     tags = F.array_join(F.transform(packages, lambda p: F.concat(F.lit("#"), p)), " ")
-    return F.concat_ws(
-        "\n\n",
-        F.concat(F.lit("Use case: "), listed, F.lit(" by @"), F.coalesce(author, F.lit("unknown"))),
-        F.lit("FORUM_URL"),
-        F.lit("with CODE and GIF EXAMPLES"),
-        F.concat(listed, F.lit(" by @MAINTAINER")),
-        F.concat(F.lit(settings.hashtag + " "), tags),
-        F.lit("[CHECK MEDIA, USER AND HASHTAGS]"))
+    story = F.coalesce(F.concat(F.lit("@"), author, F.lit(" puts "), names, F.lit(" to work.")),
+                       F.concat(F.lit("Seen at work: "), names, F.lit(".")))
+    return F.concat_ws("\n", story, F.concat(tags, F.lit(" " + settings.hashtag)),
+                       F.lit("(To do: link the post, pick an image, thank the maintainers.)"))
 
 
 def matched_posts(posts: DataFrame, pattern, settings: MonitorSettings,

@@ -8,7 +8,7 @@ the organisation whose archives ship with the sample tables.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 
 @dataclass(frozen=True)
@@ -21,8 +21,9 @@ class MonitorSettings:
     deny_authors: tuple[str, ...] = ("PkgWatchFeed", "releases_mirror", "Org_Announce")
     # Registry names never reported (exact, case-sensitive).
     deny_packages: tuple[str, ...] = ()
-    # "Now" of a run, always passed explicitly so that reruns are reproducible.
-    as_of: dt.datetime = dt.datetime(2024, 6, 30, 18, 0, 0)
+    # "Now" of a run, always passed explicitly so that reruns are reproducible. It carries its time zone:
+    # Spark would read a time without one in the zone of the machine that plans the job.
+    as_of: dt.datetime = dt.datetime(2024, 6, 30, 18, tzinfo=dt.timezone.utc)
     # First social run looks back this many days.
     social_lookback_days: int = 7
     # Blog scans look back this many days on every run.
@@ -43,7 +44,6 @@ class MonitorSettings:
     # Months scanned by a full blog backfill (first day of each month).
     backfill_start: dt.date = dt.date(2023, 11, 1)
     backfill_end: dt.date = dt.date(2024, 6, 1)
-    extra: dict = field(default_factory=dict)
 
 
 DEFAULT_SETTINGS = MonitorSettings()

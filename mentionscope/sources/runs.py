@@ -12,7 +12,9 @@ from mentionscope.sources.ledger import ledger_append, ledger_scan
 
 
 def hour_of(as_of: dt.datetime) -> dt.datetime:
-    return as_of.replace(minute=0, second=0, microsecond=0)
+    """The UTC hour of a time; one without a zone counts as UTC."""
+    aware = as_of if as_of.tzinfo else as_of.replace(tzinfo=dt.timezone.utc)
+    return aware.astimezone(dt.timezone.utc).replace(minute=0, second=0, microsecond=0)
 
 
 def stamp_needed(runs: DataFrame, pipeline: str, added: int) -> bool:

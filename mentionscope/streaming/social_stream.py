@@ -88,7 +88,12 @@ def batch_writer(spark: SparkSession, index: RegistryIndex, settings: MonitorSet
         if earliest is None:
             return
         ledger = reachable_keys(ledger_scan(spark, ledger_root, schemas.POST_LEDGER), earliest)
-        fresh = new_rows(drafted, ledger, LEDGER_KEYS).select(*STREAM_COLUMNS, "draft")
+        # Against rows of other runs the ledger's key decides. Against its own rows the stream compares
+        # posts, so that two posts with equal packages and second both arrive, and a replay adds nothing.
+        written = read_parquet_if_exists(spark, output_root, None)
+        own = (ledger.limit(0) if written is None else written).select("post_url").distinct()
+        fresh = new_rows(drafted, ledger.join(own, "post_url", "left_anti"), LEDGER_KEYS)
+        fresh = new_rows(fresh, ledger.join(own, "post_url", "left_semi"), ["post_url"]).select(*STREAM_COLUMNS, "draft")
         staged = stage(spark, fresh, f"{scratch_root}/batch-{batch_id}-{uuid.uuid4().hex}")
         n = staged.count()
         if n == 0:

@@ -66,7 +66,7 @@ def test_social_matches_brute_force(spark, scratch, small_dir, odd_dir):
         seed(spark, base, "run_log", os.path.join(ws, "runs"))
         rows = lambda t: [r.asDict() for r in load_table(spark, base, t).collect()]
         expected = social_first_run(rows("social_posts"), rows("package_registry"), rows("post_ledger"),
-                                    rows("run_log"), DEFAULT_SETTINGS.as_of)
+                                    rows("run_log"), DEFAULT_SETTINGS.as_of.replace(tzinfo=None))
         got = {r.post_url: (r.packages, r.posted_at, r.author, r.text, r.credit)
                for r in social_run(spark, base, ws).collect()}
         assert got == expected

@@ -159,3 +159,25 @@ def test_malformed_crawl_pages_parse(spark, medium_dir):
     from mentionscope.sources.tables import load_table
     parsed = pg.parse_readable(load_table(spark, medium_dir, "crawled_pages"))
     assert pg.anchor_texts(parsed).count() > 0
+
+
+def test_a_new_link_ends_the_open_one():
+    # Deliberately broken markup, made for this test.
+    page = extract_page("<p><a href=1>one <b>bold<a href=2>two</a> after</p>" + "<a href=x>word " * 8000)
+    assert [link["text"] for link in page["links"][:3]] == ["one bold", "two", "word"]
+    assert sum(len(link["text"]) for link in page["links"]) < 50_000
+
+
+def test_times_do_not_depend_on_the_zone_of_the_planning_machine(spark, small_dir, monkeypatch):
+    import time
+
+    from mentionscope.plans import catalog
+
+    found = []
+    for zone in ("UTC", "America/New_York"):
+        monkeypatch.setenv("TZ", zone)
+        time.tzset()
+        found.append(catalog.since_cutoff(spark, small_dir).count())
+    monkeypatch.undo()
+    time.tzset()
+    assert found[0] == found[1] > 0
