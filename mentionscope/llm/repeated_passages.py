@@ -178,15 +178,20 @@ def repeated_windows(sequences: list[list[int]], size: int = WINDOW) -> list[int
 
 
 def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated windows (bits) of every segment; of anchors with several shards also the hashes of all."""
+    """Repeated windows (bits) of every segment. Of anchors with several shards also the different windows
+    of the shard, by hash, each at the first segment and place that has it."""
     group, held, total = None, [], 0
 
     def matched() -> pa.RecordBatch:
         found = repeated_windows([words.tolist() for _, words, _ in held])
-        left = [[] if whole else ngram_hashes(words.astype(np.uint64), WINDOW).view(np.int64).tolist()
-                for _, words, whole in held]
+        known, different = set(), []
+        for _, words, whole in held:
+            windows = [] if whole else ngram_hashes(words.astype(np.uint64), WINDOW).view(np.int64).tolist()
+            new = {window: place for place, window in enumerate(windows) if window not in known}
+            known |= new.keys()
+            different.append(list(new.items()))
         return pa.RecordBatch.from_arrays([pa.array([b for b, *_ in held], pa.int64()), pa.array(found, pa.int64()),
-                                           pa.array(left, pa.list_(pa.int64()))], ["body", "bits", "all"])
+                                           pa.array(different, pa.map_(pa.int64(), pa.int32()))], ["body", "bits", "different"])
 
     for batch in batches:
         columns = (batch[c].to_pylist() for c in ("anchor", "shard", "shards", "body", "words"))
@@ -219,9 +224,10 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
     shard = F.pmod(F.xxhash64("body"), F.col("shards")).cast("int")
     matched = freeze(mixed.join(words, "body").withColumn("shard", shard).repartition("anchor", "shard")
                      .sortWithinPartitions("anchor", "shard", "body")
-                     .transform(map_batches, _match, "body long, bits long, all array<long>"))
+                     .transform(map_batches, _match, "body long, bits long, different map<long, int>"))
 
-    left = matched.select("body", F.posexplode("all").alias("place", "window"))
+    # A window that its own shard has twice is settled there; here, one row per shard tells the other shards.
+    left = matched.select("body", F.explode("different").alias("window", "place"))
     twice = left.groupBy("window").count().where("count > 1").select("window")
     crossed = left.join(twice, "window", "left_semi").select("body", F.expr("shiftleft(1L, place)").alias("bits"))
     bits = matched.select("body", "bits").union(crossed).groupBy("body").agg(F.bit_or("bits").alias("bits"))
