@@ -131,8 +131,9 @@ def secret_report(spark: SparkSession, base_dir: str) -> DataFrame:
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("secrets", lambda s, kind=r.kind: s["kind"] == kind)).cast("long").alias(f"n_{r.kind}")
-              for r in BASE_RULES]
+    def count(kind):
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     base = F.filter("secrets", lambda s: F.array_contains(basic, s["kind"]))
-    return found.select("doc_id", *counts, F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"),
+    return found.select("doc_id", *[count(r.kind) for r in BASE_RULES], F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"),
                         listed(F.col("secrets")).alias("spans"))
