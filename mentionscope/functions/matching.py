@@ -1,15 +1,16 @@
-"""Matching registry names and search terms in text, as JVM-side regular expressions.
+"""Finding registry names and search terms in text.
 
 A name occurs where it appears with exact case and does not touch a Unicode
 letter, decimal digit or underscore on either side; every other character of a
 name, a dot included, is literal.  Matches are leftmost-longest and do not
 overlap.
 
-All names go into one alternation shaped as a trie: at every branch the
-longer continuation is tried first (a greedy optional group), so at a given
-start the longest name that also satisfies the right-hand boundary wins, and
-scanning continues after it.  The trie keeps the work per text position
-proportional to the length of a name rather than to the size of the registry.
+Names are found by joins, so nothing that grows with the registry is put into
+the plan.  A text is split into pieces: maximal runs of word characters and
+single other characters.  Because word runs are maximal, a name that does not
+touch a word character starts and ends on piece boundaries, so it occurs exactly
+where the concatenation of some consecutive pieces equals the name (with one
+extra check when the name itself starts or ends with a non-word character).
 """
 
 from __future__ import annotations
@@ -19,20 +20,15 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mentionscope.operators.sizing import broadcast_if_small
+
 # Characters a match must not touch: Unicode letters, decimal digits, underscore.
 WORD_CLASS = r"[\p{L}\p{Nd}_]"
 NOT_AFTER_WORD = rf"(?<!{WORD_CLASS})"
 NOT_BEFORE_WORD = rf"(?!{WORD_CLASS})"
-# A pattern that never matches, for an empty registry.
+# A pattern that never matches, for an empty list of terms.
 MATCH_NOTHING = r"(?!)"
 
-# Registries larger than this are refused by the literal-pattern matcher.
-MAX_PATTERN_NAMES = 200_000
-# Registries up to this many names are matched with one literal pattern; larger
-# ones with the join matcher below, so nothing that grows with the registry is
-# put into the plan.
-LITERAL_NAME_LIMIT = 50_000
-
 
 def _escape_char(ch: str) -> str:
     if ch.isalnum() or ch == "_":
@@ -40,37 +36,6 @@ def _escape_char(ch: str) -> str:
     return "\\x{%X}" % ord(ch)
 
 
-def _trie_regex(names: Iterable[str]) -> str:
-    trie: dict = {}
-    for name in names:
-        node = trie
-        for ch in name:
-            node = node.setdefault(ch, {})
-        node[""] = {}
-
-    def build(node: dict) -> str:
-        branches = [_escape_char(ch) + build(child) for ch, child in sorted(node.items()) if ch]
-        if not branches:
-            return ""
-        body = branches[0] if len(branches) == 1 else "(?:" + "|".join(branches) + ")"
-        if "" in node:
-            # Greedy optional: the longer name is tried before the one ending here.
-            return body + "?" if len(branches) == 1 and len(body) == 1 else f"(?:{body})?"
-        return body
-
-    return build(trie)
-
-
-def name_pattern(names: Iterable[str]) -> str:
-    """Regex finding whole registry names; blank names are ignored, names are trimmed."""
-    cleaned = sorted({n.strip() for n in names if n is not None and n.strip()})
-    if not cleaned:
-        return MATCH_NOTHING
-    if len(cleaned) > MAX_PATTERN_NAMES:
-        raise ValueError(f"{len(cleaned)} registry names exceed the literal pattern limit")
-    return f"{NOT_AFTER_WORD}(?:{_trie_regex(cleaned)}){NOT_BEFORE_WORD}"
-
-
 def term_pattern(terms: Iterable[str]) -> str:
     """Regex finding any search term as a whole term, in any case."""
     cleaned = sorted({t for t in terms if t}, key=lambda t: (-len(t), t))
@@ -80,52 +45,17 @@ def term_pattern(terms: Iterable[str]) -> str:
     return f"(?iu){NOT_AFTER_WORD}(?:{alternatives}){NOT_BEFORE_WORD}"
 
 
-def registry_name_list(registry: DataFrame, name_col: str = "name") -> list[str]:
-    """Distinct tracked names, collected once to build the pattern literal.
-
-    The registry is a dimension table; the collect is bounded by
-    ``MAX_PATTERN_NAMES`` and checked before anything is pulled to the driver.
-    """
-    names = (registry.select(F.trim(F.col(name_col)).alias("n"))
-             .where(F.col("n").isNotNull() & (F.col("n") != "")).distinct())
-    rows = names.limit(MAX_PATTERN_NAMES + 1).collect()
-    if len(rows) > MAX_PATTERN_NAMES:
-        raise ValueError("registry too large for a literal name pattern")
-    return [r.n for r in rows]
-
-
-def all_names(text: Column, pattern: str) -> Column:
-    """Distinct names in ``text`` in order of first occurrence; empty when none."""
-    return F.array_distinct(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 0))
-
-
-def first_name(text: Column, pattern: str) -> Column:
-    """The leftmost (longest) name in ``text``, NULL when none."""
-    return F.regexp_substr(text, F.lit(pattern))
-
-
 def has_term(text: Column, pattern: str) -> Column:
     """Whether ``text`` contains a search term; NULL text gives false."""
     return F.coalesce(F.regexp_like(text, F.lit(pattern)), F.lit(False))
 
 
-# -- matching against a registry too large for one pattern -------------------
-#
-# A text is split into pieces: maximal runs of word characters and single other
-# characters.  Because word runs are maximal, a name that does not touch a word
-# character starts and ends on piece boundaries, so it occurs exactly where the
-# concatenation of some consecutive pieces equals the name (with one extra check
-# when the name itself starts or ends with a non-word character).  Candidate
-# spans are joined with the names, and a greedy pass over each text's spans in
-# order keeps leftmost-longest, non-overlapping matches: the same result as the
-# literal pattern, with work that scales by joins instead of by pattern size.
-
 PIECES = r"[\p{L}\p{Nd}_]+|[^\p{L}\p{Nd}_]"
 IS_WORD_PIECE = r"^[\p{L}\p{Nd}_]"
 
 
 class NameTable:
-    """Registry names prepared for the join matcher: (name, n_pieces, first_piece, edge flags)."""
+    """Registry names prepared for matching: (name, n_pieces, first_piece, edge flags)."""
 
     def __init__(self, names: DataFrame, max_pieces: int):
         self.names = names
@@ -149,7 +79,6 @@ def joined_matches(rows: DataFrame, keys: list[str], text_col: str, table: NameT
     ``rows`` must hold one row per key.  Only texts with at least one match are
     returned; callers join the result back to their rows.
     """
-    from mentionscope.operators.sizing import broadcast_if_small
     if table.max_pieces == 0:
         return rows.select(*keys, F.array().cast("array<struct<j:int,name:string>>").alias("matches")).limit(0)
     width = table.max_pieces
@@ -164,10 +93,10 @@ def joined_matches(rows: DataFrame, keys: list[str], text_col: str, table: NameT
         F.slice("pieces", j + 1, width + 1).alias("ahead")))
     starts = split.select(*keys, F.posexplode(window).alias("j", "w")).select(
         *keys, "j", "w.first_piece", "w.before", "w.ahead")
-    firsts = broadcast_if_small(table.names.select("first_piece").distinct())
+    # Only the lengths that names with this first piece have are tried.
+    firsts = broadcast_if_small(table.names.groupBy("first_piece").agg(F.collect_set("n_pieces").alias("lengths")))
     spans = starts.join(firsts, "first_piece")
-    cands = spans.select(*keys, "j", "before", "ahead",
-                         F.explode(F.sequence(F.lit(1), F.least(F.lit(width), F.size("ahead")))).alias("m"))
+    cands = spans.select(*keys, "j", "before", "ahead", F.explode("lengths").alias("m")).where(F.col("m") <= F.size("ahead"))
     cands = cands.select(*keys, "j", "m", "before",
                          F.array_join(F.slice("ahead", 1, F.col("m")), "").alias("name"),
                          F.when(F.col("m") < F.size("ahead"), F.element_at("ahead", F.col("m") + 1)).alias("after"))
@@ -187,15 +116,3 @@ def joined_matches(rows: DataFrame, keys: list[str], text_col: str, table: NameT
             .alias("out"))).otherwise(acc),
         lambda acc: acc["out"])
     return per_text.select(*keys, greedy.alias("matches"))
-
-
-def name_matcher(tracked: DataFrame, name_col: str = "name"):
-    """The literal pattern for a registry of at most ``LITERAL_NAME_LIMIT`` distinct names,
-    else a :class:`NameTable` for the join matcher.  One bounded collect decides and, for a
-    small registry, brings the names."""
-    names = (tracked.select(F.trim(F.col(name_col)).alias("n")).where(F.col("n").isNotNull() & (F.col("n") != ""))
-             .distinct())
-    rows = names.limit(LITERAL_NAME_LIMIT + 1).collect()
-    if len(rows) <= LITERAL_NAME_LIMIT:
-        return name_pattern([r.n for r in rows])
-    return name_table(tracked, name_col)

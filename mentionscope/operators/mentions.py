@@ -8,43 +8,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mentionscope.functions.dates import nearest_second
-from mentionscope.functions import matching
-from mentionscope.functions.matching import all_names, joined_matches, name_pattern, name_table
+from mentionscope.functions.matching import NameTable, joined_matches, name_table
 from mentionscope.operators.filters import author_denylist, original_posts
 from mentionscope.operators.sizing import broadcast_if_small
 
 
-def with_packages(posts: DataFrame, matcher, text_col: str = "text", out: str = "packages",
+def with_packages(posts: DataFrame, names: NameTable, text_col: str = "text", out: str = "packages",
                   key: str = "post_id") -> DataFrame:
     """Add every distinct registry name in the text, by first occurrence (empty when none).
 
-    ``matcher`` is a literal pattern, or a :class:`NameTable` for registries too
-    large for one; the join matcher works on one row per ``key`` (copies of a
-    row share their text) and joins the names back.
+    Names are matched on one row per ``key`` (copies of a row share their text) and joined back.
     """
-    if isinstance(matcher, str):
-        return posts.withColumn(out, all_names(F.col(text_col), matcher))
     texts = posts.select(key, text_col).dropDuplicates([key])
-    found = joined_matches(texts, [key], text_col, matcher).select(
+    found = joined_matches(texts, [key], text_col, names).select(
         key, F.array_distinct(F.transform("matches", lambda m: m["name"])).alias(out))
     return posts.drop(out).join(found, key, "left").withColumn(
         out, F.coalesce(F.col(out), F.array().cast("array<string>")))
 
 
-def mentions_all(posts: DataFrame, matcher, text_col: str = "text", out: str = "packages",
+def mentions_all(posts: DataFrame, names: NameTable, text_col: str = "text", out: str = "packages",
                  key: str = "post_id") -> DataFrame:
     """Add every distinct registry name in the text, by first occurrence; keep rows with one."""
-    return with_packages(posts, matcher, text_col, out, key).where(F.size(out) > 0)
+    return with_packages(posts, names, text_col, out, key).where(F.size(out) > 0)
 
 
-def mention_posts(posts: DataFrame, pattern, deny_authors: Iterable[str],
+def mention_posts(posts: DataFrame, names: NameTable, deny_authors: Iterable[str],
                   columns: tuple[str, ...] = ("post_id", "created_at", "screen_name")) -> DataFrame:
     """Original posts naming a tracked package, one row per post_id.
 
     Reposts and denied authors are dropped and names matched before the
     de-duplication, and only the needed columns are shuffled by it.
     """
-    matched = mentions_all(author_denylist(original_posts(posts), deny_authors), pattern)
+    matched = mentions_all(author_denylist(original_posts(posts), deny_authors), names)
     return matched.select(*columns, "packages").dropDuplicates(["post_id"])
 
 
@@ -91,35 +86,24 @@ def credit_line(maintainers_in_order) -> F.Column:
 
 
 class RegistryIndex:
-    """How a job matches names and finds maintainers: literals for a small registry,
-    joins against the registry's first rows for a large one."""
+    """What a job needs of the registry: the names to match, and (name, maintainer) of each name's first row."""
 
-    def __init__(self, matcher, lookup, first: DataFrame):
-        self.matcher = matcher
-        self.lookup = lookup
+    def __init__(self, names: NameTable, first: DataFrame):
+        self.names = names
         self.first = first
 
 
 def registry_index(first_maint: DataFrame) -> RegistryIndex:
-    """Literal pattern and maintainer map when the registry has at most ``LITERAL_NAME_LIMIT``
-    names, else a name table and joins.  One bounded collect both decides and, for a small
-    registry, brings the names."""
-    limit = matching.LITERAL_NAME_LIMIT
-    rows = first_maint.limit(limit + 1).collect()
-    if len(rows) <= limit:
-        pattern, lookup = literals_from_rows(rows)
-        return RegistryIndex(pattern, lookup, first_maint)
-    return RegistryIndex(name_table(first_maint), None, first_maint)
+    return RegistryIndex(name_table(first_maint), first_maint)
 
 
 def credit(posts: DataFrame, index: RegistryIndex, key: str, packages_col: str = "packages") -> DataFrame:
-    """Add ``credit`` and ``n_maintainers`` (see :func:`maintainer_credit`) with either registry form.
+    """Add ``credit`` and ``n_maintainers``: each package's first registry maintainer,
+    NULLs and repeats dropped in first-seen order, joined by ' and '.
 
-    With a large registry the packages are exploded, joined to the first
-    maintainers and gathered again per ``key`` (one row per key), in package order.
+    The packages are exploded, joined to the first maintainers and gathered again
+    per ``key`` (one row per key), in package order.
     """
-    if index.lookup is not None:
-        return maintainer_credit(posts, index.lookup, packages_col)
     firsts = broadcast_if_small(index.first.select(F.col("name").alias("_p"), F.col("maintainer").alias("_m")))
     rows = posts.select(key, F.posexplode(packages_col).alias("_i", "_p")).join(firsts, "_p")
     names = rows.where(F.col("_m").isNotNull()).groupBy(key).agg(
@@ -134,8 +118,6 @@ def credit(posts: DataFrame, index: RegistryIndex, key: str, packages_col: str =
 def with_maintainer(df: DataFrame, index: RegistryIndex, package_col: str = "package",
                     out: str = "maintainer") -> DataFrame:
     """Add the first registry maintainer of each row's package."""
-    if index.lookup is not None:
-        return df.withColumn(out, F.try_element_at(index.lookup, F.col(package_col)))
     firsts = broadcast_if_small(index.first.select(F.col("name").alias(package_col), F.col("maintainer").alias(out)))
     return df.join(firsts, package_col, "left")
 
@@ -144,12 +126,9 @@ def aligned_maintainers(df: DataFrame, index: RegistryIndex, keys: list[str], na
                         out: str) -> DataFrame:
     """Add ``out``: the first registry maintainer of each name in ``names_col``, position by position.
 
-    With literals this is a map lookup per element; with a large registry the
-    names are exploded, joined to the first maintainers and gathered again per
+    The names are exploded, joined to the first maintainers and gathered again per
     ``keys`` (one row per key) in their original order.  NULL lists stay NULL.
     """
-    if index.lookup is not None:
-        return df.withColumn(out, F.transform(F.col(names_col), lambda p: F.try_element_at(index.lookup, p)))
     firsts = broadcast_if_small(index.first.select(F.col("name").alias("_p"), F.col("maintainer").alias("_m")))
     rows = df.select(*keys, F.posexplode(names_col).alias("_i", "_p")).join(firsts, "_p", "left")
     gathered = rows.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("_i", "_m"))).alias("_s"))
@@ -157,26 +136,3 @@ def aligned_maintainers(df: DataFrame, index: RegistryIndex, keys: list[str], na
     joined = df.drop(out).join(aligned, keys, "left")
     empty = F.array().cast("array<string>")
     return joined.withColumn(out, F.when(F.col(names_col).isNotNull(), F.coalesce(F.col(out), empty)))
-
-
-def literals_from_rows(rows) -> tuple[str, F.Column]:
-    """(name pattern, name -> maintainer map) from collected (name, maintainer) rows."""
-    pattern = name_pattern([r["name"] for r in rows])
-    if not rows:
-        return pattern, F.create_map().cast("map<string,string>")
-    lookup = F.map_from_arrays(F.lit([r["name"] for r in rows]).cast("array<string>"),
-                               F.lit([r["maintainer"] for r in rows]).cast("array<string>"))
-    return pattern, lookup
-
-
-def maintainer_credit(posts: DataFrame, lookup: F.Column, packages_col: str = "packages") -> DataFrame:
-    """Add ``credit`` and ``n_maintainers``: each package's first registry maintainer,
-    NULLs and repeats dropped in first-seen order, joined by ' and '.
-
-    ``lookup`` is the name -> maintainer map of :func:`literals_from_rows`, applied per row with a
-    higher-order function, so posts are neither joined nor shuffled.
-    """
-    maint = F.transform(F.col(packages_col), lambda p: F.try_element_at(lookup, p))
-    names = F.array_distinct(F.filter(maint, lambda m: m.isNotNull()))
-    return posts.withColumn("credit", F.when(F.size(names) > 0, F.array_join(names, " and "))) \
-                .withColumn("n_maintainers", F.size(names).cast("int"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from mentionscope import schemas
 from mentionscope.functions.dates import SCRAPED_DATE_FORMATS, hour_floor, nearest_second, parse_date, utc_date
-from mentionscope.functions.matching import term_pattern
+from mentionscope.functions.matching import NameTable, term_pattern
 from mentionscope.functions.text import hyperlink, wrap_text as wrap_column
 from mentionscope.operators import filters, pages as pg
 from mentionscope.operators.generators import lookback_frontier, page_frontier as expand_pages
@@ -53,8 +53,8 @@ def _tracked(spark, base_dir, settings: MonitorSettings = S) -> DataFrame:
     return reg.registry_scan(_t(spark, base_dir, "package_registry"), settings.deny_packages)
 
 
-def _pattern(spark, base_dir, settings: MonitorSettings = S) -> str:
-    return reports.tracked_pattern(_t(spark, base_dir, "package_registry"), settings)
+def _names(spark, base_dir, settings: MonitorSettings = S) -> NameTable:
+    return reports.tracked_names(_t(spark, base_dir, "package_registry"), settings)
 
 
 def _mention_posts(spark, base_dir, settings: MonitorSettings = S) -> DataFrame:
@@ -65,7 +65,7 @@ def _mention_posts(spark, base_dir, settings: MonitorSettings = S) -> DataFrame:
 def _named_posts(spark, base_dir, columns=("post_id", "created_at", "screen_name", "text", "status_url")) -> DataFrame:
     """Every post naming a package (reposts and all authors included), one per post_id."""
     posts = _t(spark, base_dir, "social_posts")
-    return match_all(posts, _pattern(spark, base_dir)).select(*columns, "packages").dropDuplicates(["post_id"])
+    return match_all(posts, _names(spark, base_dir)).select(*columns, "packages").dropDuplicates(["post_id"])
 
 
 # -- registry ------------------------------------------------------------
@@ -389,12 +389,12 @@ def highlight_anchors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _issue_lists(spark, base_dir, aside_rule: str = "always") -> DataFrame:
     issues = digest.listed_issues(_crawl(spark, base_dir), _sources(spark, base_dir))
-    return digest.issue_packages(_crawl(spark, base_dir), issues, _pattern(spark, base_dir), aside_rule)
+    return digest.issue_packages(_crawl(spark, base_dir), issues, _names(spark, base_dir), aside_rule)
 
 
 def _page_lists(spark, base_dir) -> DataFrame:
     """(url, mentions, highlights) per issue page: first names of content links and of highlight links."""
-    parsed = digest.link_names(_issue_pages(spark, base_dir), _pattern(spark, base_dir))
+    parsed = digest.link_names(_issue_pages(spark, base_dir), _names(spark, base_dir))
     pick = lambda keep: F.array_distinct(F.transform(
         F.filter("names", lambda n: n["name"].isNotNull() & keep(n)), lambda n: n["name"]))
     return parsed.select("url", pick(lambda n: ~n["in_aside"]).alias("mentions"),
@@ -487,7 +487,7 @@ def cross_source_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- further reports -----------------------------------------------------
 
 def search_yield(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.search_yield(_t(spark, base_dir, "social_posts"), _pattern(spark, base_dir),
+    return reports.search_yield(_t(spark, base_dir, "social_posts"), _names(spark, base_dir),
                                 term_pattern(S.search_terms))
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from mentionscope import schemas
 from mentionscope.functions.dates import ISSUE_DATE_FORMATS, parse_date
-from mentionscope.functions.matching import first_name, joined_matches
+from mentionscope.functions.matching import NameTable, joined_matches
 from mentionscope.operators.filters import issue_url_filter, since_cutoff
 from mentionscope.operators.ledger_ops import new_rows, source_high_water
 from mentionscope.operators.mentions import (aligned_maintainers, highlight_flag, mention_counts, registry_index,
@@ -50,17 +50,13 @@ def listed_issues(pages: DataFrame, sources: DataFrame) -> DataFrame:
     return matched.withColumn("issue_date", parse_date(F.col("date_text"), ISSUE_DATE_FORMATS))
 
 
-def link_names(parsed: DataFrame, matcher) -> DataFrame:
+def link_names(parsed: DataFrame, registry_names: NameTable) -> DataFrame:
     """(url, names): each link's first registry name with its aside and highlight flags, in link order."""
-    if isinstance(matcher, str):
-        names = F.transform("page.links", lambda l: F.struct(
-            first_name(l["text"], matcher).alias("name"), l["in_aside"].alias("in_aside"),
-            l["in_highlight"].alias("in_highlight")))
-        return parsed.select("url", names.alias("names"))
-    links = parsed.select("url", F.posexplode_outer("page.links").alias("i", "l")).select(
+    # Frozen, since the links are matched and joined back: pages are parsed once.
+    links = freeze(parsed.select("url", F.posexplode_outer("page.links").alias("i", "l")).select(
         "url", "i", F.col("l.text").alias("text"), F.col("l.in_aside").alias("in_aside"),
-        F.col("l.in_highlight").alias("in_highlight"))
-    firsts = joined_matches(links.select("url", "i", "text"), ["url", "i"], "text", matcher).select(
+        F.col("l.in_highlight").alias("in_highlight")))
+    firsts = joined_matches(links.select("url", "i", "text"), ["url", "i"], "text", registry_names).select(
         "url", "i", F.col("matches")[0]["name"].alias("name"))
     rows = links.join(firsts, ["url", "i"], "left")
     # A page without links keeps its row, with an empty list.
@@ -76,7 +72,7 @@ def _distinct_names(arr: Column, keep) -> Column:
                                         lambda n: n["name"]))
 
 
-def issue_packages(pages: DataFrame, issues: DataFrame, pattern,
+def issue_packages(pages: DataFrame, issues: DataFrame, names: NameTable,
                    aside_rule: str = "list_only") -> DataFrame:
     """Issues with their ``mentions`` and ``highlights`` lists (one row per issue).
 
@@ -85,7 +81,7 @@ def issue_packages(pages: DataFrame, issues: DataFrame, pattern,
     highlight list (NULL).
     """
     wanted = freeze(issues)
-    parsed = link_names(page_pass(readable(restrict_to(pages, wanted, "issue_url"))), pattern)
+    parsed = link_names(page_pass(readable(restrict_to(pages, wanted, "issue_url"))), names)
     rows = wanted.join(parsed.withColumnRenamed("url", "issue_url"), "issue_url")
     drop_aside = F.lit(True) if aside_rule == "always" else (F.col("layout") == "list")
     mentions = _distinct_names(F.col("names"), lambda n: ~(drop_aside & n["in_aside"]))
@@ -149,11 +145,10 @@ def digest_candidates(pages: DataFrame, sources: DataFrame, registry: DataFrame,
                       settings: MonitorSettings) -> DataFrame:
     tracked = registry_scan(registry, settings.deny_packages)
     index = registry_index(first_maintainers(tracked))
-    pattern = index.matcher
     cutoffs = source_high_water(sources, ledger)
     issues = listed_issues(pages, sources).join(broadcast_if_small(cutoffs), "source_type")
     issues = since_cutoff(issues, "issue_date", F.col("cutoff"))
-    counted = mention_counts(issue_packages(pages, issues, pattern))
+    counted = mention_counts(issue_packages(pages, issues, index.names))
     drafted = issue_drafts(counted, index, settings)
     rows = highlight_flag(explode_issue(drafted))
     draft = (F.when(F.col("layout") == "header", F.col("draft_all"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from mentionscope.functions.dates import nearest_second
-from mentionscope.functions.matching import has_term, name_matcher
+from mentionscope.functions.matching import NameTable, has_term, name_table
 from mentionscope.operators.filters import original_posts
 from mentionscope.operators.mentions import explode_mentions, mention_posts, mentions_all, with_packages
 from mentionscope.operators.sizing import broadcast_if_small
@@ -25,15 +25,15 @@ from mentionscope.sources.registry import registry_scan
 HLL_LG_K = 12
 
 
-def tracked_pattern(registry: DataFrame, settings: MonitorSettings = DEFAULT_SETTINGS):
-    """The matcher for the registry: a literal pattern, or a name table when it is large."""
-    return name_matcher(registry_scan(registry, settings.deny_packages))
+def tracked_names(registry: DataFrame, settings: MonitorSettings = DEFAULT_SETTINGS) -> NameTable:
+    """The registry's names, ready for matching."""
+    return name_table(registry_scan(registry, settings.deny_packages))
 
 
 def archive_mention_posts(posts: DataFrame, registry: DataFrame,
                           settings: MonitorSettings = DEFAULT_SETTINGS) -> DataFrame:
     """(post_id, created_at, screen_name, packages) of every mention post in the archive."""
-    return mention_posts(posts, tracked_pattern(registry, settings), settings.deny_authors)
+    return mention_posts(posts, tracked_names(registry, settings), settings.deny_authors)
 
 
 def package_rows(mentions: DataFrame) -> DataFrame:
@@ -163,20 +163,20 @@ def ledger_review_stats(ledger: DataFrame) -> DataFrame:
 
 def post_candidates(posts: DataFrame, registry: DataFrame, settings: MonitorSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Every post naming a package, one per post_id: packages newline-joined, time to the second."""
-    one = mentions_all(posts, tracked_pattern(registry, settings)).select(
+    one = mentions_all(posts, tracked_names(registry, settings)).select(
         "post_id", "packages", "created_at").dropDuplicates(["post_id"])
     return one.select("post_id", F.array_join("packages", "\n").alias("packages"),
                       nearest_second(F.col("created_at")).alias("posted_at"))
 
 
-def search_yield(posts: DataFrame, pattern, term_regex: str) -> DataFrame:
+def search_yield(posts: DataFrame, names: NameTable, term_regex: str) -> DataFrame:
     """Per UTC day: original posts the search terms find, and how many of them name a tracked package.
 
     A falling share means the terms pull in noise or the registry misses names people use.
     """
     searched = original_posts(posts).where(has_term(F.col("text"), term_regex)).select(
         "post_id", F.to_date("created_at").alias("day"), "text").dropDuplicates(["post_id"])
-    found = with_packages(searched, pattern).select("post_id", "day", (F.size("packages") > 0).alias("named"))
+    found = with_packages(searched, names).select("post_id", "day", (F.size("packages") > 0).alias("named"))
     return found.groupBy("day").agg(F.count(F.lit(1)).alias("n_search_posts"),
                                     F.count(F.when(F.col("named"), 1)).alias("n_with_package"))
 

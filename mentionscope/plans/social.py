@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from mentionscope import schemas
 from mentionscope.functions.dates import nearest_second
-from mentionscope.functions.matching import has_term, term_pattern
+from mentionscope.functions.matching import NameTable, has_term, term_pattern
 from mentionscope.functions.text import hyperlink, wrap_text
 from mentionscope.operators.filters import author_denylist, original_posts
 from mentionscope.operators.ledger_ops import new_rows, resume_point
@@ -42,7 +42,7 @@ def post_draft(packages, author, settings: MonitorSettings):
                        F.lit("(To do: link the post, pick an image, thank the maintainers.)"))
 
 
-def matched_posts(posts: DataFrame, pattern, settings: MonitorSettings,
+def matched_posts(posts: DataFrame, names: NameTable, settings: MonitorSettings,
                   start=None, end=None, end_inclusive: bool = True) -> DataFrame:
     """Original, searched, non-denied posts in the time range that name a package.
 
@@ -55,7 +55,7 @@ def matched_posts(posts: DataFrame, pattern, settings: MonitorSettings,
         rows = rows.where(F.col("created_at") <= F.lit(end) if end_inclusive else F.col("created_at") < F.lit(end))
     rows = author_denylist(rows, settings.deny_authors)
     rows = rows.where(has_term(F.col("text"), term_pattern(settings.search_terms)))
-    return mentions_all(rows, pattern)
+    return mentions_all(rows, names)
 
 
 def social_candidates(posts: DataFrame, registry: DataFrame, settings: MonitorSettings,
@@ -63,7 +63,7 @@ def social_candidates(posts: DataFrame, registry: DataFrame, settings: MonitorSe
     """All matched posts in the range, one row per ``grain`` (post_url or post_id), before the ledger."""
     tracked = registry_scan(registry, settings.deny_packages)
     index = registry_index(first_maintainers(tracked))
-    matched = matched_posts(posts, index.matcher, settings, start, end, end_inclusive)
+    matched = matched_posts(posts, index.names, settings, start, end, end_inclusive)
     one = matched.select(
         "post_id", F.col("status_url").alias("post_url"), "packages",
         nearest_second(F.col("created_at")).alias("posted_at"),

@@ -1,20 +1,12 @@
 """Streaming hourly mention counts per package, tolerant of late posts.
 
-Mention posts are counted once per post_id per package and UTC hour of
-``created_at``.  The watermark trails the newest post time by the allowed
-lateness; a post arriving further behind is dropped rather than counted
-twice, so counts are never too high.  Each micro-batch emits the updated
-counts of its windows (update mode) and ``foreachBatch`` appends them, tagged
-with the batch id, to a table; the current count of a window is the one from
-its latest batch, so a replayed batch changes nothing.
-
-A registry too large for one literal pattern is matched by joins, which a
-streaming aggregation cannot follow; the stream then only drops repeated and
-too-late posts (the same watermark rule), and each micro-batch matches its
-posts, counts them per package and hour and writes the counts as its own
-rows of the table, tagged with the batch id.  The current count of a window is
-then the sum over batches (a replayed batch's repeated rows counted once):
-every post is counted in the one batch that let it through.
+The stream lets every post through once per post_id.  Its watermark trails the
+newest post time by the allowed lateness; a post arriving further behind is
+dropped rather than counted twice, so counts are never too high.  Each
+micro-batch matches its posts, counts them per package and UTC hour of
+``created_at`` and appends these counts, tagged with the batch id.  Every post is
+counted in the one batch that let it through, so a window's count is the sum
+over batches, a replayed batch's repeated rows counted once.
 """
 
 from __future__ import annotations
@@ -22,10 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.window import Window
 
 from mentionscope import schemas
-from mentionscope.functions.matching import name_matcher
+from mentionscope.functions.matching import NameTable, name_table
 from mentionscope.operators.filters import author_denylist, original_posts
 from mentionscope.operators.mentions import mentions_all
 from mentionscope.settings import DEFAULT_SETTINGS, MonitorSettings
@@ -33,28 +24,15 @@ from mentionscope.sources.ledger import read_parquet_if_exists
 from mentionscope.sources.registry import registry_scan
 
 
-# Folder of per-batch counts written when the registry is matched by joins.
-ADDED_DIR = "added"
-
-
-def hourly_counts(posts: DataFrame, pattern: str, settings: MonitorSettings, lateness: str) -> DataFrame:
-    """Streaming (window, package, n_posts) over a stream of posts."""
-    mentions = mentions_all(author_denylist(original_posts(posts), settings.deny_authors), pattern)
-    once = mentions.select("post_id", "created_at", "packages") \
-                   .withWatermark("created_at", lateness).dropDuplicatesWithinWatermark(["post_id"])
-    per_package = once.select("created_at", F.explode("packages").alias("package"))
-    return per_package.groupBy(F.window("created_at", "1 hour"), "package").agg(F.count(F.lit(1)).alias("n_posts"))
-
-
 def _unique_posts(posts: DataFrame, settings: MonitorSettings, lateness: str) -> DataFrame:
     """Streaming original posts of allowed authors, each post_id once; posts later than the watermark dropped."""
     kept = author_denylist(original_posts(posts), settings.deny_authors).select("post_id", "created_at", "text")
     return kept.withWatermark("created_at", lateness).dropDuplicatesWithinWatermark(["post_id"])
 
 
-def batch_counts(posts: DataFrame, matcher) -> DataFrame:
+def batch_counts(posts: DataFrame, names: NameTable) -> DataFrame:
     """(package, window_start, n_added) of a static batch of unique posts."""
-    found = mentions_all(posts, matcher).select(F.date_trunc("hour", "created_at").alias("window_start"),
+    found = mentions_all(posts, names).select(F.date_trunc("hour", "created_at").alias("window_start"),
                                                 F.explode("packages").alias("package"))
     return found.groupBy("package", "window_start").agg(F.count(F.lit(1)).alias("n_added"))
 
@@ -62,43 +40,28 @@ def batch_counts(posts: DataFrame, matcher) -> DataFrame:
 def start_hourly_stream(spark: SparkSession, landing: str, registry: DataFrame, table_root: str,
                         checkpoint: str, settings: MonitorSettings = DEFAULT_SETTINGS, lateness: str | None = None,
                         available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    matcher = name_matcher(registry_scan(registry, settings.deny_packages))
+    names = name_table(registry_scan(registry, settings.deny_packages))
     reader = spark.readStream.schema(schemas.SOCIAL_POSTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     posts = reader.parquet(landing)
-    lateness = lateness or settings.stream_delay
-    if isinstance(matcher, str):
-        def write_batch(batch: DataFrame, batch_id: int) -> None:
-            batch.select("package", F.col("window.start").alias("window_start"), "n_posts",
-                         F.lit(batch_id).cast("bigint").alias("batch_id")) \
-                 .write.mode("append").parquet(table_root)
 
-        stream = hourly_counts(posts, matcher, settings, lateness).writeStream.outputMode("update")
-    else:
-        def write_batch(batch: DataFrame, batch_id: int) -> None:
-            batch.persist()
-            batch_counts(batch, matcher).withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
-                .write.mode("append").parquet(f"{table_root}/{ADDED_DIR}")
-            batch.unpersist()
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        batch_counts(batch, names).withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
+            .write.mode("append").parquet(table_root)
+        batch.unpersist()
 
-        stream = _unique_posts(posts, settings, lateness).writeStream.outputMode("append")
+    stream = _unique_posts(posts, settings, lateness or settings.stream_delay).writeStream.outputMode("append")
     writer = stream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def hourly_table(spark: SparkSession, table_root: str) -> DataFrame:
-    """Current count of every (package, hour window): the row from its latest batch, or for a
-    stream matched by joins the sum of the batches' counts."""
-    empty = spark.createDataFrame([], "package STRING, window_start TIMESTAMP, n_posts BIGINT")
-    added = read_parquet_if_exists(spark, f"{table_root}/{ADDED_DIR}", None)
-    if added is not None:
-        once = added.dropDuplicates(["batch_id", "package", "window_start"])
-        return once.groupBy("package", "window_start").agg(F.sum("n_added").cast("bigint").alias("n_posts"))
-    rows = read_parquet_if_exists(spark, table_root, None)
-    if rows is None:
-        return empty
-    latest = Window.partitionBy("package", "window_start").orderBy(F.desc("batch_id"))
-    return rows.withColumn("_rn", F.row_number().over(latest)).where("_rn = 1") \
-               .select("package", "window_start", F.col("n_posts").cast("bigint").alias("n_posts"))
+    """Current count of every (package, hour window): the sum of the batches' counts."""
+    added = read_parquet_if_exists(spark, table_root, None)
+    if added is None:
+        return spark.createDataFrame([], "package STRING, window_start TIMESTAMP, n_posts BIGINT")
+    once = added.dropDuplicates(["batch_id", "package", "window_start"])
+    return once.groupBy("package", "window_start").agg(F.sum("n_added").cast("bigint").alias("n_posts"))

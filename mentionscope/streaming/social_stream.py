@@ -58,14 +58,9 @@ def searched_stream(posts: DataFrame, settings: MonitorSettings, cutoff) -> Data
     return rows.where(has_term(F.col("text"), term_pattern(settings.search_terms)))
 
 
-def matched_stream(posts: DataFrame, pattern: str, settings: MonitorSettings, cutoff) -> DataFrame:
-    return mentions_all(searched_stream(posts, settings, cutoff), pattern)
-
-
 def batch_writer(spark: SparkSession, index: RegistryIndex, settings: MonitorSettings, ledger_root: str,
                  output_root: str, scratch_root: str):
-    """The ``foreachBatch`` function.  Batches arrive matched when the registry is a literal
-    pattern; with a name table they are matched here, since the join matcher aggregates."""
+    """The ``foreachBatch`` function.  Names are matched here, since matching aggregates."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
@@ -74,9 +69,7 @@ def batch_writer(spark: SparkSession, index: RegistryIndex, settings: MonitorSet
             batch.unpersist()
 
     def _write(batch: DataFrame, batch_id: int) -> None:
-        if "packages" not in batch.columns:
-            batch = mentions_all(batch, index.matcher)
-        one = batch.select(
+        one = mentions_all(batch, index.names).select(
             "post_id", F.col("status_url").alias("post_url"), "packages",
             nearest_second(F.col("created_at")).alias("posted_at"), F.col("screen_name").alias("author"), "text")
         one = one.groupBy("post_url").agg(
@@ -121,13 +114,9 @@ def start_social_stream(spark: SparkSession, landing: str, registry: DataFrame,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     posts = reader.parquet(landing)
-    if isinstance(index.matcher, str):
-        matched = matched_stream(posts, index.matcher, settings, cutoff).select(
-            "post_id", "status_url", "packages", "created_at", "screen_name", "text")
-    else:
-        matched = searched_stream(posts, settings, cutoff).select(
-            "post_id", "status_url", "created_at", "screen_name", "text")
-    deduped = matched.withWatermark("created_at", settings.stream_delay) \
+    found = searched_stream(posts, settings, cutoff).select(
+        "post_id", "status_url", "created_at", "screen_name", "text")
+    deduped = found.withWatermark("created_at", settings.stream_delay) \
                      .dropDuplicatesWithinWatermark(["status_url"])
     writer = deduped.writeStream.foreachBatch(
         batch_writer(spark, index, settings, ledger_root, output_root, f"{state_root}/batches")) \

@@ -1,55 +1,28 @@
-"""Registries too large for one literal pattern are matched by joins: every job that
-matches names must give the same rows either way."""
+"""Names beside the tracked ones, however many, change no result."""
 
-import os
+import datetime as dt
 
-import pytest
+from pyspark.sql import functions as F
 
-from mentionscope.functions import matching
-from mentionscope.plans import catalog
-from mentionscope.plans.digest import run_digest_job
-from mentionscope.plans.social import run_social_job
-from mentionscope.sources.ledger import ledger_create
+from mentionscope.plans.reports import archive_mention_posts, package_reach
+from mentionscope.plans.social import social_candidates
+from mentionscope.settings import DEFAULT_SETTINGS
 from mentionscope.sources.tables import load_table
 from tests.compare import spark_rows
 
-MATCHING_QUERIES = [
-    "mentions_all", "explode_mentions", "maintainer_join", "maintainer_credit", "collapse_per_post",
-    "social_candidates", "post_drafts", "package_mention_trend", "package_reach", "maintainer_mention_summary",
-    "co_mentioned_packages", "author_activity", "approx_top_packages", "mentions_first_per_anchor",
-    "mention_counts", "highlight_flag", "issue_context", "digest_drafts", "issue_body",
-    "newsletter_package_history", "cross_source_mentions", "search_yield", "uncredited_mentions",
-]
 
+def test_sixty_thousand_more_names(spark, small_dir):
+    posts, registry = (load_table(spark, small_dir, t) for t in ("social_posts", "package_registry"))
+    # Made-up names that no post has.
+    more = spark.range(60_000).select(
+        F.format_string("zz%d.unused", "id").alias("package_name"), F.lit("Nobody").alias("maintainer"),
+        F.lit(None).cast("string").alias("description"), F.lit(dt.date(2024, 1, 1)).alias("added_on"))
+    large = registry.unionByName(more)
 
-def _both_ways(monkeypatch, run):
-    literal = run()
-    monkeypatch.setattr(matching, "LITERAL_NAME_LIMIT", 0)
-    joined = run()
-    monkeypatch.undo()
-    return literal, joined
+    def results(names):
+        return (spark_rows(package_reach(archive_mention_posts(posts, names))),
+                spark_rows(social_candidates(posts, names, DEFAULT_SETTINGS, None, None)))
 
-
-@pytest.mark.parametrize("name", MATCHING_QUERIES)
-def test_catalog_query_same_with_join_matcher(spark, monkeypatch, odd_dir, name):
-    query = getattr(catalog, name)
-    literal, joined = _both_ways(monkeypatch, lambda: spark_rows(query(spark, odd_dir)))
-    assert sum(literal.values()) > 0, name
-    assert joined == literal, name
-
-
-def test_jobs_same_with_join_matcher(spark, monkeypatch, scratch, small_dir):
-    def run():
-        ws = os.path.join(scratch, os.urandom(4).hex())
-        ledger_create(spark, load_table(spark, small_dir, "post_ledger"), f"{ws}/ledger")
-        ledger_create(spark, load_table(spark, small_dir, "digest_ledger"), f"{ws}/digest")
-        social = run_social_job(spark, load_table(spark, small_dir, "social_posts"),
-                                load_table(spark, small_dir, "package_registry"), f"{ws}/ledger", f"{ws}/runs",
-                                f"{ws}/review-social")
-        digest = run_digest_job(spark, load_table(spark, small_dir, "crawled_pages"),
-                                load_table(spark, small_dir, "newsletter_sources"),
-                                load_table(spark, small_dir, "package_registry"), f"{ws}/digest", f"{ws}/review-digest")
-        return spark_rows(social), spark_rows(digest)
-    literal, joined = _both_ways(monkeypatch, run)
-    assert sum(literal[0].values()) > 0 and sum(literal[1].values()) > 0
-    assert joined == literal
+    few, many = results(registry), results(large)
+    assert sum(few[0].values()) > 0 and sum(few[1].values()) > 0
+    assert many == few

@@ -1,22 +1,21 @@
 """Registry-name and search-term matching against plain-Python versions of the rules."""
 
+import random
 import string
 
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
-from mentionscope.functions.matching import (all_names, first_name, has_term, joined_matches, name_pattern, name_table,
-                                            term_pattern)
+from mentionscope.functions.matching import has_term, joined_matches, name_table, term_pattern
 from tests.brute import find_names, has_term as brute_has_term
 
 NAMES = ["geo", "geo.kit", "taxa", "birds", "Taxa2", " padded ", ""]
 
 
 def _match(spark, texts, names):
-    pattern = name_pattern(names)
-    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
-    rows = df.select("i", all_names(F.col("t"), pattern).alias("m"), first_name(F.col("t"), pattern).alias("f")).collect()
-    return {r.i: (list(r.m), r.f) for r in rows}
+    """Each text's distinct names in order, and the first."""
+    found = _join_match(spark, texts, names)
+    return {i: (list(dict.fromkeys(m)), m[0] if m else None) for i, m in found.items()}
 
 
 def test_hand_cases(spark):
@@ -48,14 +47,17 @@ def test_empty_registry_matches_nothing(spark):
 ALPHABET = list("geotaxkibrds.#_ !é2") + ["geo", "taxa", "geo.kit", " "]
 
 
-@settings(max_examples=40, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(ALPHABET), max_size=12).map("".join), min_size=1, max_size=8))
-def test_agrees_with_brute_force(spark, texts):
+def _random_texts(parts, count=3000):
+    rng = random.Random(7)
+    return ["".join(rng.choices(parts, k=rng.randrange(13))) for _ in range(count)]
+
+
+def test_agrees_with_brute_force(spark):
+    texts = _random_texts(ALPHABET)
     got = _match(spark, texts, NAMES)
     for i, text in enumerate(texts):
         expected = find_names(text, NAMES)
-        assert got[i][0] == expected, text
-        assert got[i][1] == (expected[0] if expected else None), text
+        assert got[i] == (expected, expected[0] if expected else None), text
 
 
 @settings(max_examples=30, deadline=None)
@@ -87,7 +89,7 @@ def _join_match(spark, texts, names):
     return {i: found.get(i, []) for i in range(len(texts))}
 
 
-def test_join_matcher_hand_cases(spark):
+def test_names_with_open_edges(spark):
     texts = ["taxa then geo then taxa", "geo.kit with taxa", "Taxa taxable étaxa geoXkit", None, "",
              "x.dot .dot end. end.x a.b.c a.b", "é2 xé2 é2!"]
     got = _join_match(spark, texts, JOIN_NAMES)
@@ -98,22 +100,18 @@ def test_join_matcher_hand_cases(spark):
     assert got[6] == ["é2", "é2"]
 
 
-@settings(max_examples=40, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(JOIN_ALPHABET), max_size=12).map("".join), min_size=1, max_size=8))
-def test_join_matcher_agrees_with_pattern(spark, texts):
-    joined = _join_match(spark, texts, JOIN_NAMES)
-    literal = _match(spark, texts, JOIN_NAMES)
+def test_edge_names_agree_with_brute_force(spark):
+    texts = _random_texts(JOIN_ALPHABET)
+    got = _match(spark, texts, JOIN_NAMES)
     for i, text in enumerate(texts):
-        distinct = list(dict.fromkeys(joined[i]))
-        assert distinct == find_names(text, JOIN_NAMES) == literal[i][0], text
-        assert (joined[i][0] if joined[i] else None) == literal[i][1], text
+        assert got[i][0] == find_names(text, JOIN_NAMES), text
 
 
 def test_empty_name_table_matches_nothing(spark):
     assert _join_match(spark, ["geo taxa"], ["", "  "]) == {0: []}
 
 
-def test_join_matcher_checks_the_piece_after_the_longest_name(spark):
+def test_checks_the_piece_after_the_longest_name(spark):
     # The longest name ends with a non-word character, so the piece after it decides.
     got = _join_match(spark, ["end.x", "end. x", "x.dot", "a .dot"], ["end.", ".dot"])
     assert got == {0: [], 1: ["end."], 2: [], 3: [".dot"]}

@@ -5,6 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from mentionscope.functions.matching import name_table
 from mentionscope.functions.html_extract import extract_page
 from mentionscope.operators import pages as pg
 from mentionscope.plans import digest
@@ -123,9 +124,8 @@ def test_issue_reading_by_layout(spark):
         [("weekly", "list", "https://n/2024-W01.html"), ("monthly", "header", "https://n/2024-W01.html")],
         "source_type string, layout string, issue_url string")
     pages = spark.createDataFrame([("https://n/2024-W01.html", 200, ISSUE)], "url string, http_status int, html string")
-    from mentionscope.functions.matching import name_pattern
-    pattern = name_pattern(["geo", "taxa", "geo.kit", "birds"])
-    got = {r.source_type: (list(r.mentions), r.highlights) for r in digest.issue_packages(pages, issues, pattern).collect()}
+    names = name_table(spark.createDataFrame([(n,) for n in ("geo", "taxa", "geo.kit", "birds")], "name string"))
+    got = {r.source_type: (list(r.mentions), r.highlights) for r in digest.issue_packages(pages, issues, names).collect()}
     assert got["weekly"] == (["taxa", "geo.kit"], ["taxa"])
     assert got["monthly"] == (["taxa", "geo.kit", "birds"], None)
 

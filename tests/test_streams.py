@@ -82,17 +82,15 @@ def test_restart_resumes_without_repeats(spark, scratch, small_dir):
 
 
 def test_replayed_batch_adds_nothing(spark, scratch, small_dir):
-    from mentionscope.functions.matching import name_pattern, registry_name_list
     from mentionscope.operators.mentions import registry_index
     from mentionscope.sources.registry import first_maintainers, registry_scan
-    from mentionscope.streaming.social_stream import batch_writer, matched_stream
+    from mentionscope.streaming.social_stream import batch_writer, searched_stream
     ledger = os.path.join(scratch, "ledger")
     ledger_create(spark, load_table(spark, small_dir, "post_ledger"), ledger)
     tracked = registry_scan(load_table(spark, small_dir, "package_registry"))
     write = batch_writer(spark, registry_index(first_maintainers(tracked)), DEFAULT_SETTINGS, ledger,
                          os.path.join(scratch, "added"), os.path.join(scratch, "batches"))
-    batch = matched_stream(load_table(spark, small_dir, "social_posts"), name_pattern(registry_name_list(tracked)),
-                           DEFAULT_SETTINGS, None)
+    batch = searched_stream(load_table(spark, small_dir, "social_posts"), DEFAULT_SETTINGS, None)
     write(batch, 0)
     once = ledger_scan(spark, ledger, schemas.POST_LEDGER).count()
     write(batch, 0)
@@ -115,19 +113,3 @@ def test_hourly_counts(spark, scratch, small_dir):
         assert all(exact.get(k, 0) >= v for k, v in got.items())
         if files is None:
             assert got == exact
-
-
-def test_hourly_counts_with_join_matcher(spark, scratch, small_dir, monkeypatch):
-    from mentionscope.functions import matching
-    registry = load_table(spark, small_dir, "package_registry")
-    got = {}
-    for limit, name in ((matching.LITERAL_NAME_LIMIT, "literal"), (0, "joined")):
-        monkeypatch.setattr(matching, "LITERAL_NAME_LIMIT", limit)
-        ws = os.path.join(scratch, name)
-        land(spark, small_dir, os.path.join(ws, "landing"), 4)
-        query = start_hourly_stream(spark, os.path.join(ws, "landing", "*"), registry, os.path.join(ws, "counts"),
-                                    os.path.join(ws, "checkpoint"), max_files_per_trigger=1)
-        query.awaitTermination()
-        got[name] = {(r.package, r.window_start): r.n_posts
-                     for r in hourly_table(spark, os.path.join(ws, "counts")).collect()}
-    assert got["literal"] and got["joined"] == got["literal"]
