@@ -33,6 +33,8 @@ SKETCH_WORDS = 4
 
 _FIELD_BYTES = np.array([chr(b) in "0123456789@" for b in range(256)])
 VARIABLE = 0
+#: Constant words of a leaf that travel together.
+SET_SIZE = 256
 
 
 def _lines(block: Block) -> tuple[np.ndarray, ...]:
@@ -79,7 +81,7 @@ def _leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _lines_in(bits: np.ndarray, slots: int):
-    """Lines whose leaf the filter lets through, with their words."""
+    """Lines whose leaf the filter lets through, with their words, each hashed with its place."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,7 +90,9 @@ def _lines_in(bits: np.ndarray, slots: int):
                 some = np.flatnonzero(bits[leaf & (slots - 1)])
                 doc, number, first, size, leaf = doc[some], number[some], first[some], size[some], leaf[some]
                 ends = np.concatenate(([0], np.cumsum(size)))
-                flat = words[np.repeat(first - ends[:-1], size) + np.arange(ends[-1])].view(np.int64)
+                flat = words[np.repeat(first - ends[:-1], size) + np.arange(ends[-1])]
+                place = np.arange(ends[-1]) - np.repeat(ends[:-1], size)
+                flat = np.where(flat == VARIABLE, VARIABLE, mix(flat + mix(place.astype(np.uint64)))).view(np.int64)
                 rows = batch.slice(block.first_row, block.n_docs).take(pa.array(doc)) if len(doc) else batch.slice(0, 0)
                 yield pa.RecordBatch.from_arrays(
                     [rows["doc_id"], rows["hash"], pa.array(number.astype(np.int32)), pa.array(_sketches(block)[doc]),
@@ -98,6 +102,40 @@ def _lines_in(bits: np.ndarray, slots: int):
     return read
 
 
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts have a word at its place, added up within each batch of lines."""
+    for batch in batches:
+        lists = batch["words"]
+        word = lists.flatten().to_numpy()
+        line = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+        some = np.flatnonzero(word != VARIABLE)
+        word, line = word[some], line[some]
+        leaf = batch["leaf"].to_numpy()[line]
+        _, first, group = np.unique(mix(word.view(np.uint64) + mix(leaf.view(np.uint64))), return_index=True, return_inverse=True)
+        seen = np.bincount(group, batch["texts"].to_numpy()[line], len(first)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(leaf[first]), pa.array(word[first]), pa.array(seen)], ["leaf", "word", "seen"])
+
+
+def constant_words(bodies: DataFrame, constants: DataFrame, set_size: int = SET_SIZE) -> DataFrame:
+    """leaf, body, size, fields, constants (how many) and template, for lines with constant words.
+
+    A leaf's constants travel as sets of about `set_size`. Most leaves have one set, so a line stays one
+    row; in a leaf with more, a line's words go to the sets that could hold them, and their finds are joined."""
+    sets = constants.groupBy("leaf").agg(F.ceil(F.count("*") / set_size).alias("sets"))
+    of = lambda word: F.pmod(word, F.col("sets")).alias("set")
+    known = constants.join(sets, "leaf").groupBy("leaf", of(F.col("word"))).agg(F.collect_list("word").alias("known"))
+    fixed = F.filter("words", lambda word: word != VARIABLE)
+    parts = (bodies.join(sets, "leaf")
+             .select("leaf", "body", "sets", F.size("words").alias("size"), fixed.alias("fixed"))
+             .withColumn("set", F.explode(F.array_distinct(F.transform("fixed", of)))))
+    own = F.filter("fixed", lambda word: of(word) == F.col("set"))
+    return (parts.withColumn("own", own).join(known, ["leaf", "set"])
+            .select("leaf", "body", "size", (F.col("size") - F.size("fixed")).alias("fields"),
+                    F.array_intersect("own", "known").alias("found"))
+            .where(F.size("found") > 0).groupBy("leaf", "body", "size", "fields")
+            .agg(F.sum(F.size("found")).alias("constants"), F.bit_xor(F.xxhash64("found")).alias("template")))
+
+
 LEAF_SLOTS = 1 << 22
 
 
@@ -116,15 +154,10 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     # Equal lines are joined before anything is compared, so a very common one is a single row.
     texts = lines.groupBy("leaf", "body", "sketch").agg(F.count("*").alias("n"), F.first("words").alias("words"))
     bodies = freeze(texts.groupBy("leaf", "body").agg(F.count("*").alias("texts"), F.first("words").alias("words")))
-    placed = bodies.select("leaf", "body", "texts", F.posexplode("words").alias("place", "word"))
-    constant = (placed.where(F.col("word") != VARIABLE).groupBy("leaf", "place", "word").agg(F.sum("texts").alias("seen"))
-                .where(F.col("seen") >= FEWEST_TEXTS).select("leaf", "place", "word", F.lit(True).alias("constant")))
-    kept = F.when(F.col("constant"), F.col("word")).otherwise(VARIABLE)
-    known = F.avg(F.when(F.col("constant") | (F.col("word") == VARIABLE), 1).otherwise(0))
-    templates = (placed.join(constant, ["leaf", "place", "word"], "left").groupBy("leaf", "body")
-                 .agg(known.alias("known"), F.count("constant").alias("constants"),
-                      F.xxhash64(F.array_sort(F.collect_list(F.struct("place", kept)))).alias("template"))
-                 .where((F.col("known") >= KNOWN_SHARE) & (F.col("constants") >= 2)))
+    constants = freeze(bodies.transform(map_batches, _word_counts, "leaf long, word long, seen long").groupBy("leaf", "word")
+                       .agg(F.sum("seen").alias("seen")).where(F.col("seen") >= FEWEST_TEXTS).select("leaf", "word"))
+    templates = (constant_words(bodies, constants)
+                 .where((F.col("constants") >= 2) & (F.col("constants") + F.col("fields") >= KNOWN_SHARE * F.col("size"))))
     common = (texts.drop("words").join(templates.select("leaf", "body", "template"), ["leaf", "body"])
               .groupBy("leaf", "template", "sketch").agg(F.sum("n").alias("n"))
               .groupBy("leaf", "template").agg(F.sum("n").alias("all"), F.count("*").alias("different"))

@@ -193,6 +193,21 @@ def test_pattern_plans_hold_the_histogram_and_waste_little():
     assert sum(times for _, times in plan) * 256 <= 1.02 * sum(s * n for s, n in histogram.items())
 
 
+def test_constant_words_do_not_depend_on_how_they_travel(spark):
+    rng = random.Random(3)
+    lines = [(leaf, body, 1, [rng.choice([0, 10 * place + 1, 10 * place + 2, -10 * place - 3]) for place in range(12)])
+             for leaf in (1, 2) for body in range(40)]
+    constants = {(1, w) for *_, words in lines for w in words if w > 0} | {(2, 1), (2, 11), (2, 12)}
+    bodies = spark.createDataFrame(lines, "leaf long, body long, texts long, words array<long>")
+    known = spark.createDataFrame(sorted(constants), "leaf long, word long")
+    expected = {(leaf, body): [w for w in words if (leaf, w) in constants] for leaf, body, _, words in lines}
+    for set_size in (2, 5, 256):
+        found = line_templates.constant_words(bodies, known, set_size).collect()
+        assert {(r.leaf, r.body): r.constants for r in found} == {k: len(v) for k, v in expected.items() if v}
+        same = {(r.leaf, r.template, tuple(expected[r.leaf, r.body])) for r in found}
+        assert len(same) == len({x[:2] for x in same}) == len({(x[0], x[2]) for x in same})
+
+
 def test_pipeline_on_the_smallest_tables(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     columns = docs.columns
