@@ -6,8 +6,8 @@ documents reach, a word is constant at its place if enough lines have it there,
 otherwise. The constants make the template, and lines whose template recurs are dropped.
 
 Copies of one document repeat all its lines, which makes none of them a template; removing copies is
-another job. So what counts is not documents but how many different texts have a line, told apart
-by their smallest shingle hash.
+another job. So what counts is how many groups of near copies have a line, each group once, however
+many copies it has and however often the line stands in them.
 """
 
 from __future__ import annotations
@@ -20,16 +20,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mentionscope.llm.near_duplicates import near_copy_groups
 from mentionscope.llm.rows import map_batches, numbers, read_table, row_key, unused_name
-from mentionscope.llm.words import Block, mix, ngram_hashes, text_blocks
+from mentionscope.llm.words import Block, mix, text_blocks
 from mentionscope.operators.persist import freeze
 
-#: Different texts that must have a template, and their least share of the documents that have it.
-FEWEST_TEXTS, TEXT_SHARE = 10, 0.3
+#: Different texts, near copies counted once, that must have a template.
+FEWEST_TEXTS = 10
 LEADING = 3
 #: Shorter lines say too little to be a template. Of a template's words this share is constant or a plain field.
 FEWEST_WORDS, KNOWN_SHARE = 3, 0.7
-SKETCH_WORDS = 4
 
 _FIELD_BYTES = np.array([chr(b) in "0123456789@" for b in range(256)])
 VARIABLE = 0
@@ -57,27 +57,13 @@ def _lines(block: Block) -> tuple[np.ndarray, ...]:
     return doc, number, first, size, leaf.view(np.int64), words
 
 
-def _sketches(block: Block) -> np.ndarray:
-    """The smallest shingle hash of each document, or of its words if it is short."""
-    words, found = block.hashes(), np.zeros(block.n_docs, dtype=np.uint64)
-    values = np.full(len(words), np.iinfo(np.uint64).max, dtype=np.uint64)
-    whole = np.flatnonzero(block.room() >= SKETCH_WORDS)
-    if len(whole):
-        values[whole] = ngram_hashes(words, SKETCH_WORDS)[whole]
-    short = np.repeat(block.n_words < SKETCH_WORDS, block.n_words)
-    values[short] = words[short]
-    filled = np.flatnonzero(block.n_words)
-    if len(filled):
-        found[filled] = np.minimum.reduceat(values, block.firsts[filled])
-    return found.view(np.int64)
-
-
 def _leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in text_blocks(batch["text"]):
             doc, *_, leaf, _ = _lines(block)
-            pairs = np.unique(np.column_stack((leaf, _sketches(block)[doc])), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0].copy()), pa.array(pairs[:, 1].copy())], ["leaf", "sketch"])
+            texts = batch["hash"].slice(block.first_row, block.n_docs).to_numpy()
+            pairs = np.unique(np.column_stack((leaf, texts[doc])), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0].copy()), pa.array(pairs[:, 1].copy())], ["leaf", "hash"])
 
 
 def _lines_in(bits: np.ndarray, slots: int):
@@ -95,9 +81,9 @@ def _lines_in(bits: np.ndarray, slots: int):
                 flat = np.where(flat == VARIABLE, VARIABLE, mix(flat + mix(place.astype(np.uint64)))).view(np.int64)
                 rows = batch.slice(block.first_row, block.n_docs).take(pa.array(doc)) if len(doc) else batch.slice(0, 0)
                 yield pa.RecordBatch.from_arrays(
-                    [rows["doc_id"], rows["hash"], pa.array(number.astype(np.int32)), pa.array(_sketches(block)[doc]),
-                     pa.array(leaf), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(flat))],
-                    ["doc_id", "hash", "line", "sketch", "leaf", "words"])
+                    [rows["doc_id"], rows["hash"], pa.array(number.astype(np.int32)), pa.array(leaf),
+                     pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(flat))],
+                    ["doc_id", "hash", "line", "leaf", "words"])
 
     return read
 
@@ -142,26 +128,27 @@ LEAF_SLOTS = 1 << 22
 def recurring_lines(docs: DataFrame) -> DataFrame:
     """id, hash (of `row_key`) and `lines`, the numbers from 0 of the lines to drop, for documents with any."""
     texts = docs.select("doc_id", row_key()["hash"].alias("hash"), F.col("text").cast("string"))
-    leaves = (texts.select("text").transform(map_batches, _leaves, "leaf long, sketch long").distinct()
+    leaves = (texts.select("hash", "text").transform(map_batches, _leaves, "leaf long, hash long").distinct()
               .groupBy("leaf").count().where(F.col("count") >= FEWEST_TEXTS))
     slots = leaves.select(F.col("leaf").bitwiseAND(LEAF_SLOTS - 1).cast("int").alias("slot")).distinct()
     bits = np.zeros(LEAF_SLOTS, dtype=bool)
     bits[numbers(slots)] = True
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    lines = freeze(texts.transform(map_batches, _lines_in(bits, LEAF_SLOTS), f"doc_id {kind}, hash long, line int, sketch long, "
-                                    "leaf long, words array<long>").withColumn("body", F.xxhash64("leaf", "words")))
+    lines = freeze(texts.transform(map_batches, _lines_in(bits, LEAF_SLOTS), f"doc_id {kind}, hash long, line int, leaf long, "
+                                    "words array<long>").withColumn("body", F.xxhash64("leaf", "words")))
     # Equal lines are joined before anything is compared, so a very common one is a single row.
-    texts = lines.groupBy("leaf", "body", "sketch").agg(F.count("*").alias("n"), F.first("words").alias("words"))
-    bodies = freeze(texts.groupBy("leaf", "body").agg(F.count("*").alias("texts"), F.first("words").alias("words")))
+    texts = freeze(lines.select("leaf", "body", "hash").distinct().join(near_copy_groups(docs), "hash")
+                   .select("leaf", "body", "root").distinct())
+    bodies = freeze(lines.groupBy("leaf", "body").agg(F.first("words").alias("words"))
+                    .join(texts.groupBy("leaf", "body").agg(F.count("*").alias("texts")), ["leaf", "body"]))
     constants = freeze(bodies.transform(map_batches, _word_counts, "leaf long, word long, seen long").groupBy("leaf", "word")
                        .agg(F.sum("seen").alias("seen")).where(F.col("seen") >= FEWEST_TEXTS).select("leaf", "word"))
     templates = (constant_words(bodies, constants)
                  .where((F.col("constants") >= 2) & (F.col("constants") + F.col("fields") >= KNOWN_SHARE * F.col("size"))))
-    common = (texts.drop("words").join(templates.select("leaf", "body", "template"), ["leaf", "body"])
-              .groupBy("leaf", "template", "sketch").agg(F.sum("n").alias("n"))
-              .groupBy("leaf", "template").agg(F.sum("n").alias("all"), F.count("*").alias("different"))
-              .where((F.col("different") >= FEWEST_TEXTS) & (F.col("different") >= TEXT_SHARE * F.col("all"))))
+    common = (texts.join(templates.select("leaf", "body", "template"), ["leaf", "body"])
+              .select("leaf", "template", "root").distinct()
+              .groupBy("leaf", "template").count().where(F.col("count") >= FEWEST_TEXTS))
     dropped = templates.join(common, ["leaf", "template"], "left_semi").select("leaf", "body")
     return (lines.join(dropped, ["leaf", "body"], "left_semi").groupBy(F.col("doc_id").alias("id"), F.col("hash").alias("own"))
             .agg(F.collect_set("line").alias("lines")))

@@ -191,6 +191,14 @@ def verified_links(docs: DataFrame, signed: DataFrame, near: DataFrame, length:
             .transform(map_batches, _compare, "a long, b long"))
 
 
+def near_copy_groups(docs: DataFrame, length: int = SHINGLE_WORDS) -> DataFrame:
+    """hash (of `row_key`) and root, equal for near copies, of every different text with words, whatever its ids."""
+    signed = freeze(sign_documents(docs, length))
+    roots = connected_components(verified_links(docs, signed, freeze(neighbourhoods(signed)), length))
+    return (signed.where("n_shingles > 0").select("hash", "node").distinct().join(roots, "node", "left")
+            .select("hash", F.coalesce("root", "node").alias("root")))
+
+
 def group_near_duplicates(docs: DataFrame, length: int = SHINGLE_WORDS) -> DataFrame:
     """Per document: doc_id, key (of `row_key`), n_shingles, component_id and kept.
 

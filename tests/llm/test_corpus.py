@@ -127,6 +127,17 @@ def test_recurring_lines_go_and_copies_stay(documents, prose):
     assert line_templates.drop_recurring_lines(documents([])).columns == docs.columns
 
 
+def test_recurring_lines_go_however_often_they_are_copied(documents, prose):
+    footer, reply, story = "All rights reserved by the travel guide", "Reply to this comment now", [prose(40) for _ in range(5)]
+    rows = [(i, f"{prose(30)}\n{footer}") for i in range(15)]
+    rows += [(100 + i, "\n".join([*story, footer])) for i in range(80)]
+    rows += [(200 + i, "\n".join(f"{prose(8)}\n{reply}" for _ in range(6))) for i in range(15)]
+    # Near copies with a word of their own are still one text, and keep the lines they share.
+    rows += [(300 + i, "\n".join([*story[:4], edited(random.Random(i), story[4], 1), footer])) for i in range(40)]
+    found = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(documents(rows)).collect()}
+    assert found == {i: "\n".join(line for line in text.split("\n") if line not in (footer, reply)) for i, text in rows}
+
+
 def test_perplexity_rejects_what_trusted_text_is_not(spark, documents):
     rng = random.Random(8)
     words = ["".join(rng.choices(["ba", "lo", "mi", "ne", "ta"], k=3)) for _ in range(300)]
