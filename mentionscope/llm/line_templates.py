@@ -8,6 +8,9 @@ otherwise. The constants make the template, and lines whose template recurs are
 Copies of one document repeat all its lines, which makes none of them a template; removing copies is
 another job. So what counts is how many groups of near copies have a line, each group once, however
 many copies it has and however often the line stands in them.
+
+The longer a line is, the less likely it recurs by chance. So long lines that stand word for word in a
+few groups are dropped as well, but for one group, which keeps what may be the text's only source.
 """
 
 from __future__ import annotations
@@ -22,11 +25,13 @@ from pyspark.sql import functions as F
 
 from mentionscope.llm.near_duplicates import near_copy_groups
 from mentionscope.llm.rows import map_batches, numbers, read_table, row_key, unused_name
-from mentionscope.llm.words import Block, mix, text_blocks
+from mentionscope.llm.words import Block, mix, sequence_hashes, text_blocks
 from mentionscope.operators.persist import freeze
 
 #: Different texts, near copies counted once, that must have a template.
 FEWEST_TEXTS = 10
+#: Equal lines need one text less for every WORDS_PER_TEXT words over PLAIN_WORDS, and two at least.
+PLAIN_WORDS, WORDS_PER_TEXT = 11, 5
 LEADING = 3
 #: Shorter lines say too little to be a template. Of a template's words this share is constant or a plain field.
 FEWEST_WORDS, KNOWN_SHARE = 3, 0.7
@@ -38,7 +43,7 @@ SET_SIZE = 256
 
 
 def _lines(block: Block) -> tuple[np.ndarray, ...]:
-    """Lines of FEWEST_WORDS or more: document, number in it, first word, words, and leaf. And all words, fields as VARIABLE."""
+    """Lines of FEWEST_WORDS or more: document, number in it, first word, words, leaf, and a hash of the whole line. And all words, fields as VARIABLE."""
     breaks = np.flatnonzero(block.data == 0x0A)
     starts = np.sort(np.concatenate((block.bounds[:-1], breaks + 1)))
     doc = np.repeat(np.arange(block.n_docs), np.diff(np.searchsorted(breaks, block.bounds)) + 1)
@@ -47,23 +52,29 @@ def _lines(block: Block) -> tuple[np.ndarray, ...]:
     size = np.diff(np.append(first, len(block.starts)))
 
     words = block.hashes()
+    equal = sequence_hashes(words, first, first + size).view(np.int64)
     fields = np.concatenate(([0], np.cumsum(_FIELD_BYTES[block.data])))
     words[fields[block.ends] > fields[block.starts]] = VARIABLE
     long = size >= FEWEST_WORDS
-    doc, number, first, size = doc[long], number[long], first[long], size[long]
+    doc, number, first, size, equal = doc[long], number[long], first[long], size[long], equal[long]
     leaf = mix(size.astype(np.uint64))
     for place in range(LEADING):
         leaf = mix(leaf + words[first + place])
-    return doc, number, first, size, leaf.view(np.int64), words
+    return doc, number, first, size, leaf.view(np.int64), equal, words
+
+
+def texts_needed(size: np.ndarray) -> np.ndarray:
+    """In how many different texts equal lines of `size` words must stand."""
+    return np.clip(FEWEST_TEXTS - (size - PLAIN_WORDS) // WORDS_PER_TEXT, 2, FEWEST_TEXTS)
 
 
 def _leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in text_blocks(batch["text"]):
-            doc, *_, leaf, _ = _lines(block)
+            doc, _, _, size, leaf, *_ = _lines(block)
             texts = batch["hash"].slice(block.first_row, block.n_docs).to_numpy()
-            pairs = np.unique(np.column_stack((leaf, texts[doc])), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0].copy()), pa.array(pairs[:, 1].copy())], ["leaf", "hash"])
+            rows = np.unique(np.column_stack((leaf, texts[doc], texts_needed(size))), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(column.copy()) for column in rows.T], ["leaf", "hash", "needed"])
 
 
 def _lines_in(bits: np.ndarray, slots: int):
@@ -72,18 +83,19 @@ def _lines_in(bits: np.ndarray, slots: int):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch["text"]):
-                doc, number, first, size, leaf, words = _lines(block)
+                doc, number, first, size, leaf, equal, words = _lines(block)
                 some = np.flatnonzero(bits[leaf & (slots - 1)])
                 doc, number, first, size, leaf = doc[some], number[some], first[some], size[some], leaf[some]
+                equal, needed = equal[some], texts_needed(size).astype(np.int32)
                 ends = np.concatenate(([0], np.cumsum(size)))
                 flat = words[np.repeat(first - ends[:-1], size) + np.arange(ends[-1])]
                 place = np.arange(ends[-1]) - np.repeat(ends[:-1], size)
                 flat = np.where(flat == VARIABLE, VARIABLE, mix(flat + mix(place.astype(np.uint64)))).view(np.int64)
                 rows = batch.slice(block.first_row, block.n_docs).take(pa.array(doc)) if len(doc) else batch.slice(0, 0)
                 yield pa.RecordBatch.from_arrays(
-                    [rows["doc_id"], rows["hash"], pa.array(number.astype(np.int32)), pa.array(leaf),
+                    [rows["doc_id"], rows["hash"], pa.array(number.astype(np.int32)), pa.array(equal), pa.array(needed), pa.array(leaf),
                      pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(flat))],
-                    ["doc_id", "hash", "line", "leaf", "words"])
+                    ["doc_id", "hash", "line", "equal", "needed", "leaf", "words"])
 
     return read
 
@@ -125,20 +137,29 @@ def constant_words(bodies: DataFrame, constants: DataFrame, set_size: int = SET_
 LEAF_SLOTS = 1 << 22
 
 
+def repeated_long_lines(lines: DataFrame, groups: DataFrame) -> DataFrame:
+    """equal and hash of lines that stand word for word in enough groups of near copies, but for one of the groups."""
+    texts = freeze(lines.where(F.col("needed") < FEWEST_TEXTS).select("equal", "needed", "hash").distinct().join(groups, "hash"))
+    repeated = (texts.select("equal", "needed", "root").distinct().groupBy("equal", "needed")
+                .agg(F.count("*").alias("texts"), F.min("root").alias("keeper")).where("texts >= needed").select("equal", "keeper"))
+    return texts.join(repeated, "equal").where("root <> keeper").select("equal", "hash")
+
+
 def recurring_lines(docs: DataFrame) -> DataFrame:
     """id, hash (of `row_key`) and `lines`, the numbers from 0 of the lines to drop, for documents with any."""
     texts = docs.select("doc_id", row_key()["hash"].alias("hash"), F.col("text").cast("string"))
-    leaves = (texts.select("hash", "text").transform(map_batches, _leaves, "leaf long, hash long").distinct()
-              .groupBy("leaf").count().where(F.col("count") >= FEWEST_TEXTS))
+    leaves = (texts.select("hash", "text").transform(map_batches, _leaves, "leaf long, hash long, needed long").distinct()
+              .groupBy("leaf", "needed").count().where("count >= needed"))
     slots = leaves.select(F.col("leaf").bitwiseAND(LEAF_SLOTS - 1).cast("int").alias("slot")).distinct()
     bits = np.zeros(LEAF_SLOTS, dtype=bool)
     bits[numbers(slots)] = True
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    lines = freeze(texts.transform(map_batches, _lines_in(bits, LEAF_SLOTS), f"doc_id {kind}, hash long, line int, leaf long, "
-                                    "words array<long>").withColumn("body", F.xxhash64("leaf", "words")))
+    lines = freeze(texts.transform(map_batches, _lines_in(bits, LEAF_SLOTS), f"doc_id {kind}, hash long, line int, equal long, "
+                                    "needed int, leaf long, words array<long>").withColumn("body", F.xxhash64("leaf", "words")))
     # Equal lines are joined before anything is compared, so a very common one is a single row.
-    texts = freeze(lines.select("leaf", "body", "hash").distinct().join(near_copy_groups(docs), "hash")
+    groups = freeze(near_copy_groups(docs))
+    texts = freeze(lines.select("leaf", "body", "hash").distinct().join(groups, "hash")
                    .select("leaf", "body", "root").distinct())
     bodies = freeze(lines.groupBy("leaf", "body").agg(F.first("words").alias("words"))
                     .join(texts.groupBy("leaf", "body").agg(F.count("*").alias("texts")), ["leaf", "body"]))
@@ -150,7 +171,10 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
               .select("leaf", "template", "root").distinct()
               .groupBy("leaf", "template").count().where(F.col("count") >= FEWEST_TEXTS))
     dropped = templates.join(common, ["leaf", "template"], "left_semi").select("leaf", "body")
-    return (lines.join(dropped, ["leaf", "body"], "left_semi").groupBy(F.col("doc_id").alias("id"), F.col("hash").alias("own"))
+    found = [lines.join(dropped, ["leaf", "body"], "left_semi"),
+             lines.join(repeated_long_lines(lines, groups), ["equal", "hash"], "left_semi")]
+    found = [part.select("doc_id", "hash", "line") for part in found]
+    return (found[0].union(found[1]).groupBy(F.col("doc_id").alias("id"), F.col("hash").alias("own"))
             .agg(F.collect_set("line").alias("lines")))
 
 

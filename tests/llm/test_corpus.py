@@ -138,6 +138,14 @@ def test_recurring_lines_go_however_often_they_are_copied(documents, prose):
     assert found == {i: "\n".join(line for line in text.split("\n") if line not in (footer, reply)) for i, text in rows}
 
 
+def test_long_lines_need_fewer_texts_and_stay_once(documents, prose):
+    lines = {prose(60): 2, prose(25): 8, prose(9): 8}
+    rows = [(100 * k + i, f"{prose(90)}\n{line}") for k, (line, texts) in enumerate(lines.items()) for i in range(texts)]
+    found = [r.text for r in line_templates.drop_recurring_lines(documents(rows)).collect()]
+    assert [sum(line in text for text in found) for line in lines] == [1, 1, 8]
+    assert sorted(text.split("\n")[0] for text in found) == sorted(text.split("\n")[0] for _, text in rows)
+
+
 def test_perplexity_rejects_what_trusted_text_is_not(spark, documents):
     rng = random.Random(8)
     words = ["".join(rng.choices(["ba", "lo", "mi", "ne", "ta"], k=3)) for _ in range(300)]
