@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mentionscope.llm.components import connected_components
-from mentionscope.llm.rows import drop_rows, map_batches, may_be_in, read_table, row_key
+from mentionscope.llm.rows import drop_rows, map_batches, may_be_in, read_table, row_key, unused_name
 from mentionscope.llm.words import Block, mix, ngram_hashes, text_blocks
 from mentionscope.operators.persist import freeze
 
@@ -217,10 +217,23 @@ def group_near_duplicates(docs: DataFrame, length: int = SHINGLE_WORDS) -> DataF
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents, with all their columns, without those that a smaller doc_id stands for.
-
-    Rows that repeat the kept one in id and text stay."""
-    return drop_rows(docs, group_near_duplicates(docs).where("not kept").select("key"))
+    """One document of each group of near copies, with all its columns, and all texts without words.
+
+    The smallest doc_id stays, a null id only if the group has no other. Of rows equal in id and text one stays."""
+    signed = freeze(sign_documents(docs))
+    roots = connected_components(verified_links(docs, signed, freeze(neighbourhoods(signed)), SHINGLE_WORDS))
+    keys = freeze(signed.where("n_shingles > 0").groupBy("node", "doc_id", "hash").agg(F.count("*").alias("times")))
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "hash", "times")).alias("least")
+    kept = freeze(keys.groupBy("node").agg(least).join(roots, "node", "left").groupBy(F.coalesce("root", "node"))
+                  .agg(F.min("least").alias("least")).select("least.*"))
+    key = F.struct(F.col("doc_id").alias("id"), "hash").alias("key")
+    repeated = kept.where("times > 1").select(key)
+    gone = keys.select(key).join(kept.where("times = 1").select(key), "key", "left_anti")
+    # Repeats are put together before the join, so that many of them do not meet in one task.
+    name, wanted = unused_name(docs, "own_key"), unused_name(docs, "wanted_key")
+    once = (docs.where(may_be_in(repeated, row_key())).withColumn(name, row_key()).dropDuplicates([name])
+            .join(repeated.toDF(wanted), F.col(name) == F.col(wanted), "left_semi").select(*docs.columns))
+    return drop_rows(docs, gone).union(once)
 
 
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:

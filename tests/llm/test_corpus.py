@@ -78,6 +78,16 @@ def test_near_duplicates_equal_all_pairs(documents, corpus, monkeypatch, block_d
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_one_document_of_each_group_stays(documents, prose):
+    a, b, c = prose(90), prose(90), prose(90)
+    rows = [(1, a), (1, a), (1, edited(random.Random(1), a, 1)), (None, a), (2, a), (None, b), (None, b), (3, c), (4, None), (4, None), (5, "")]
+    docs = documents(rows)
+    kept = near_duplicates.drop_near_duplicates(docs)
+    found = [(r.doc_id, r.text) for r in kept.collect()]
+    assert kept.columns == docs.columns and len(found) == 6
+    assert sorted((i for i, t in found if t), key=str) == [1, 3, None] and [t for _, t in found].count(b) == 1
+
+
 def test_components_of_long_chains(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, 101), (7, 7)]
     found = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
