@@ -50,6 +50,8 @@ def has_term(text: Column, pattern: str) -> Column:
     return F.coalesce(F.regexp_like(text, F.lit(pattern)), F.lit(False))
 
 
+# A filter of this many bits says which pieces can start a name; it has this size for every registry.
+FILTER_WORDS = 256
 PIECES = r"[\p{L}\p{Nd}_]+|[^\p{L}\p{Nd}_]"
 IS_WORD_PIECE = r"^[\p{L}\p{Nd}_]"
 
@@ -57,9 +59,23 @@ IS_WORD_PIECE = r"^[\p{L}\p{Nd}_]"
 class NameTable:
     """Registry names prepared for matching: (name, n_pieces, first_piece, edge flags)."""
 
-    def __init__(self, names: DataFrame, max_pieces: int):
+    def __init__(self, names: DataFrame, max_pieces: int, slots: Iterable[int]):
         self.names = names
         self.max_pieces = max_pieces
+        self.bits = [0] * FILTER_WORDS
+        for slot in slots:
+            # Bit 63 is the sign of a BIGINT.
+            self.bits[slot // 64] |= 1 << slot % 64 if slot % 64 < 63 else -(1 << 63)
+
+    def may_start(self, piece: Column) -> Column:
+        """True for every piece that starts a name, and for few others unless names are very many."""
+        slot = _filter_slot(piece)
+        word = F.element_at(F.lit(self.bits), (F.floor(slot / 64) + 1).cast("int"))
+        return F.getbit(word, F.pmod(slot, F.lit(64)).cast("int")) == 1
+
+
+def _filter_slot(piece: Column) -> Column:
+    return F.pmod(F.xxhash64(piece), F.lit(64 * FILTER_WORDS))
 
 
 def name_table(tracked: DataFrame, name_col: str = "name") -> NameTable:
@@ -68,9 +84,9 @@ def name_table(tracked: DataFrame, name_col: str = "name") -> NameTable:
              .select("name", F.size(pieces).alias("n_pieces"), pieces[0].alias("first_piece"),
                      (~F.col("name").rlike(r"^[\p{L}\p{Nd}_]")).alias("open_start"),
                      (~F.col("name").rlike(r"[\p{L}\p{Nd}_]$")).alias("open_end")))
-    names = names.persist()
-    top = names.agg(F.max("n_pieces")).collect()[0][0]
-    return NameTable(names, int(top or 0))
+    slot = _filter_slot(F.col("first_piece"))
+    top, slots = names.agg(F.max("n_pieces"), F.collect_set(slot)).collect()[0]
+    return NameTable(names, int(top or 0), slots)
 
 
 def joined_matches(rows: DataFrame, keys: list[str], text_col: str, table: NameTable) -> DataFrame:
@@ -84,15 +100,17 @@ def joined_matches(rows: DataFrame, keys: list[str], text_col: str, table: NameT
     width = table.max_pieces
     split = rows.select(*keys, F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(PIECES), 0)
                         .alias("pieces"))
-    # Per piece: the piece before it and a window of the pieces from it on, one longer than
+    # Most pieces start no name; a few bits tell so before anything is built for them.
+    starts = F.array_compact(F.transform("pieces", lambda p, j: F.when(table.may_start(p), j)))
+    split = split.select(*keys, "pieces", starts.alias("starts")).where(F.size("starts") > 0)
+    # Per start: the piece before it and a window of the pieces from it on, one longer than
     # the longest name so that the piece after a candidate is always known.  Windows are
-    # built per piece rather than by exploding the whole array into every row, so a text
+    # built per start rather than by exploding the whole array into every row, so a text
     # costs its length times the name width, not its length squared.
-    window = F.transform("pieces", lambda p, j: F.struct(
-        p.alias("first_piece"), F.when(j > 0, F.get("pieces", j - 1)).alias("before"),
+    window = F.transform("starts", lambda j: F.struct(
+        j.alias("j"), F.get("pieces", j).alias("first_piece"), F.when(j > 0, F.get("pieces", j - 1)).alias("before"),
         F.slice("pieces", j + 1, width + 1).alias("ahead")))
-    starts = split.select(*keys, F.posexplode(window).alias("j", "w")).select(
-        *keys, "j", "w.first_piece", "w.before", "w.ahead")
+    starts = split.select(*keys, F.inline(window))
     # Only the lengths that names with this first piece have are tried.
     firsts = broadcast_if_small(table.names.groupBy("first_piece").agg(F.collect_set("n_pieces").alias("lengths")))
     spans = starts.join(firsts, "first_piece")

@@ -24,7 +24,7 @@ from mentionscope.operators.ordering import sort_keys, with_positions
 from mentionscope.session import new_scratch_path
 from mentionscope.settings import DEFAULT_SETTINGS, MonitorSettings
 from mentionscope.sources.export import review_export
-from mentionscope.sources.ledger import ledger_append, ledger_scan, stage
+from mentionscope.sources.ledger import ledger_append, ledger_newest, ledger_scan, stage
 from mentionscope.sources.registry import first_maintainers, registry_scan
 from mentionscope.sources.runs import run_stamp
 
@@ -67,7 +67,7 @@ def social_candidates(posts: DataFrame, registry: DataFrame, settings: MonitorSe
     one = matched.select(
         "post_id", F.col("status_url").alias("post_url"), "packages",
         nearest_second(F.col("created_at")).alias("posted_at"),
-        F.col("screen_name").alias("author"), "text")
+        F.col("screen_name").alias("author"), wrap_text(F.col("text"), settings.post_wrap_width).alias("text"))
     if grain == "post_url":
         # Fetch copies are identical rows; keep the lowest post_id per URL.
         one = one.groupBy("post_url").agg(
@@ -84,10 +84,18 @@ def resume_cutoff(ledger: DataFrame, runs: DataFrame, settings: MonitorSettings)
     return resume_point(ledger, runs, settings.as_of, settings.social_lookback_days).collect()[0].cutoff
 
 
+def newest_row(spark: SparkSession, ledger_root: str, ledger: DataFrame) -> DataFrame:
+    """What the resume point needs of the post ledger: its newest time, from the log if it has one."""
+    known, newest = ledger_newest(spark, ledger_root)
+    return spark.createDataFrame([(newest,)], "posted_at timestamp") if known else ledger
+
+
 def social_mentions(posts: DataFrame, registry: DataFrame, ledger: DataFrame, runs: DataFrame,
-                    settings: MonitorSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """New rows of the social job (lazy): candidates since the resume point minus the ledger."""
-    cutoff = resume_cutoff(ledger, runs, settings)
+                    settings: MonitorSettings = DEFAULT_SETTINGS, newest: DataFrame | None = None) -> DataFrame:
+    """New rows of the social job (lazy): candidates since the resume point minus the ledger.
+
+    ``newest`` may hold the ledger's newest ``posted_at``, which saves reading the ledger for it."""
+    cutoff = resume_cutoff(ledger if newest is None else newest, runs, settings)
     candidates = social_candidates(posts, registry, settings, cutoff, settings.as_of)
     return new_rows(candidates, reachable_keys(ledger, cutoff), LEDGER_KEYS).select(*OUTPUT_COLUMNS)
 
@@ -105,11 +113,10 @@ def reachable_keys(ledger: DataFrame, cutoff: dt.datetime | None) -> DataFrame:
 
 
 def ledger_form(rows: DataFrame, settings: MonitorSettings) -> DataFrame:
-    """New rows as stored in the post ledger: text wrapped for review, sheet label of the run."""
+    """New rows as stored in the post ledger, with the sheet label of the run."""
     label = settings.as_of.replace(minute=0, second=0, microsecond=0).strftime("%Y-%m-%d %H:%M:%S")
     return rows.select(
-        "packages", "posted_at", "author", wrap_text(F.col("text"), settings.post_wrap_width).alias("text"),
-        "post_url", "credit", "draft", F.lit(None).cast("string").alias("approved"),
+        "packages", "posted_at", "author", "text", "post_url", "credit", "draft", F.lit(None).cast("string").alias("approved"),
         F.lit(label).alias("sheet_label")).select(*schemas.POST_LEDGER.fieldNames())
 
 
@@ -128,7 +135,7 @@ def run_social_job(spark: SparkSession, posts: DataFrame, registry: DataFrame, l
     """Run the social job against a ledger folder and a run-log folder; returns the rows added."""
     ledger = ledger_scan(spark, ledger_root, schemas.POST_LEDGER)
     runs = ledger_scan(spark, runs_root, schemas.RUN_LOG)
-    fresh = social_mentions(posts, registry, ledger, runs, settings)
+    fresh = social_mentions(posts, registry, ledger, runs, settings, newest_row(spark, ledger_root, ledger))
     added = stage(spark, fresh, new_scratch_path(spark, "social-new"))
     n = ledger_append(spark, ledger_form(added, settings), ledger_root, rows=added.count())
     run_stamp(spark, runs_root, "social", settings.as_of, n)

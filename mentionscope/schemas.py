@@ -49,10 +49,19 @@ DIGEST_LEDGER = _schema(
 RUN_LOG = _schema(
     ("pipeline", StringType()), ("check_time", TimestampType()), ("rows_added", LongType()))
 
+REGISTRY_DOCUMENTS = _schema(("file_name", StringType()), ("document", StringType()))
+
+HOURLY_COUNTS = _schema(("package", StringType()), ("window_start", TimestampType()), ("n_posts", LongType()))
+
+ADDED_COUNTS = _schema(
+    ("package", StringType()), ("window_start", TimestampType()), ("n_added", LongType()),
+    ("posted_at", TimestampType()))
+
 TABLES = {
     "social_posts": SOCIAL_POSTS,
     "crawled_pages": CRAWLED_PAGES,
     "package_registry": PACKAGE_REGISTRY,
+    "registry_documents": REGISTRY_DOCUMENTS,
     "blog_sites": BLOG_SITES,
     "newsletter_sources": NEWSLETTER_SOURCES,
     "post_ledger": POST_LEDGER,

@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from mentionscope import schemas
 from mentionscope.functions.dates import nearest_second
 from mentionscope.functions.matching import has_term, term_pattern
+from mentionscope.functions.text import wrap_text
 from mentionscope.operators.filters import author_denylist, original_posts
 from mentionscope.operators.ledger_ops import new_rows
 from mentionscope.operators.mentions import RegistryIndex, credit, mentions_all, registry_index
@@ -71,7 +72,8 @@ def batch_writer(spark: SparkSession, index: RegistryIndex, settings: MonitorSet
     def _write(batch: DataFrame, batch_id: int) -> None:
         one = mentions_all(batch, index.names).select(
             "post_id", F.col("status_url").alias("post_url"), "packages",
-            nearest_second(F.col("created_at")).alias("posted_at"), F.col("screen_name").alias("author"), "text")
+            nearest_second(F.col("created_at")).alias("posted_at"), F.col("screen_name").alias("author"),
+            wrap_text(F.col("text"), settings.post_wrap_width).alias("text"))
         one = one.groupBy("post_url").agg(
             F.min_by(F.struct("packages", "posted_at", "author", "text"), "post_id").alias("r")).select("post_url", "r.*")
         drafted = credit(one, index, key="post_url").withColumn(
@@ -84,7 +86,7 @@ def batch_writer(spark: SparkSession, index: RegistryIndex, settings: MonitorSet
         # Against rows of other runs the ledger's key decides. Against its own rows the stream compares
         # posts, so that two posts with equal packages and second both arrive, and a replay adds nothing.
         written = read_parquet_if_exists(spark, output_root, None)
-        own = (ledger.limit(0) if written is None else written).select("post_url").distinct()
+        own = (ledger.limit(0) if written is None else reachable_keys(written, earliest)).select("post_url").distinct()
         fresh = new_rows(drafted, ledger.join(own, "post_url", "left_anti"), LEDGER_KEYS)
         fresh = new_rows(fresh, ledger.join(own, "post_url", "left_semi"), ["post_url"]).select(*STREAM_COLUMNS, "draft")
         staged = stage(spark, fresh, f"{scratch_root}/batch-{batch_id}-{uuid.uuid4().hex}")

@@ -118,6 +118,6 @@ def social_first_run(posts, registry, ledger, runs, as_of: dt.datetime, lookback
             if m is not None and m not in credit:
                 credit.append(m)
         best[p["status_url"]] = (p["post_id"], "\n".join(found), nearest_second(p["created_at"]),
-                                 p["screen_name"], p["text"], " and ".join(credit) if credit else None)
+                                 p["screen_name"], greedy_wrap(p["text"], 40), " and ".join(credit) if credit else None)
     seen = {(r["packages"], r["posted_at"]) for r in ledger}
     return {url: v[1:] for url, v in best.items() if (v[1], v[2]) not in seen}

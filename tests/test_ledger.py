@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from mentionscope import schemas
 from mentionscope.operators.ledger_ops import new_rows
 from mentionscope.plans.maintenance import export_ledger_review, latest_snapshot, ledger_compaction, post_ingest
-from mentionscope.sources.ledger import ledger_append, ledger_create, ledger_scan
+from mentionscope.sources import ledger as ledgers
+from mentionscope.sources.ledger import (ledger_append, ledger_create, ledger_newest, ledger_recovery, ledger_rewrite,
+                                         ledger_scan)
 from mentionscope.sources.runs import run_stamp
 from mentionscope.sources.tables import load_table
 
@@ -39,6 +41,57 @@ def test_append_create_and_empty_batch(spark, scratch, small_dir):
     assert ledger_scan(spark, root, schemas.POST_LEDGER).count() == 2 * n
 
 
+def cut_off(monkeypatch, write):
+    """Run a write that is stopped when its rows are stored but not yet recorded as complete."""
+    record = ledgers._record
+
+    def stop(*args, complete, **kwargs):
+        if complete:
+            raise KeyboardInterrupt
+        record(*args, complete=complete, **kwargs)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(ledgers, "_record", stop)
+        with pytest.raises(KeyboardInterrupt):
+            write()
+
+
+@pytest.mark.parametrize("recover", [True, False])
+def test_writes_that_were_cut_off(spark, scratch, small_dir, monkeypatch, recover):
+    root = os.path.join(scratch, "ledger")
+    rows = load_table(spark, small_dir, "post_ledger")
+    n = rows.count()
+    held = lambda: ledger_scan(spark, root, schemas.POST_LEDGER).count()
+    folders = lambda: sum(f.startswith("rows-") for f in os.listdir(root))
+    writes = [lambda: ledger_create(spark, rows, root), lambda: ledger_append(spark, rows, root),
+              lambda: ledger_rewrite(spark, rows.limit(3), root)]
+    for before, write, after in zip((0, n, 2 * n), writes, (n, 2 * n, 3), strict=True):
+        cut_off(monkeypatch, write)
+        assert held() == before
+        if recover:
+            whole = folders() - 1
+            assert ledger_recovery(spark, root) == [] == ledger_recovery(spark, root)
+            assert held() == before and folders() == whole
+        write()
+        assert held() == after
+    if not recover:  # another process finds the leftovers, and leaves them where they are
+        monkeypatch.setattr(ledgers, "_own_folders", set())
+        left = ledger_recovery(spark, root)
+        assert len(left) == 3 and all(os.path.isdir(path) for path in left)
+        assert held() == 3
+
+
+def test_log_knows_the_newest_time_and_named_batches(spark, scratch, small_dir):
+    root = os.path.join(scratch, "ledger")
+    rows = load_table(spark, small_dir, "post_ledger")
+    assert ledger_newest(spark, root) == (False, None)
+    n = rows.count()
+    assert [ledger_append(spark, rows, root, name=name) for name in ("a", "a", "b")] == [n, 0, n]
+    assert ledger_newest(spark, root) == (True, rows.agg(F.max("posted_at")).first()[0])
+    with pytest.raises(ValueError):
+        ledger_create(spark, rows, root)
+
+
 def test_anti_join_is_null_safe_and_keeps_repeats(spark):
     cands = spark.createDataFrame([(1,), (None,), (2,), (2,)], "k int")
     ledger = spark.createDataFrame([(1,), (None,)], "k int")

@@ -1,5 +1,6 @@
 """Streaming jobs: equal to the batch job when read at once, never more, and safe to restart or replay."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from mentionscope.plans.social import LEDGER_KEYS, social_candidates
 from mentionscope.settings import DEFAULT_SETTINGS
 from mentionscope.sources.ledger import ledger_create, ledger_scan
 from mentionscope.sources.tables import load_table
-from mentionscope.streaming.hourly import hourly_table, start_hourly_stream
+from mentionscope.streaming.hourly import finished_hours, hourly_table, start_hourly_stream
 from mentionscope.streaming.social_stream import STREAM_COLUMNS, start_social_stream, stream_output
 
 
@@ -64,7 +65,10 @@ def test_stream_in_many_batches_never_adds_more(spark, scratch, small_dir):
     got = run_stream(spark, small_dir, scratch, 1)
     urls = [r[0] for r in got]
     assert len(urls) == len(set(urls))
-    assert set(got) <= batch_expectation(spark, small_dir)
+    wanted = batch_expectation(spark, small_dir)
+    assert set(got) <= wanted
+    # About 3 % of the posts arrive days late and may be missing.
+    assert len(got) >= 0.9 * len(wanted) > 0
 
 
 def test_restart_resumes_without_repeats(spark, scratch, small_dir):
@@ -113,3 +117,21 @@ def test_hourly_counts(spark, scratch, small_dir):
         assert all(exact.get(k, 0) >= v for k, v in got.items())
         if files is None:
             assert got == exact
+        assert sum(got.values()) >= 0.9 * sum(exact.values())
+
+
+def test_each_finished_hour_stands_once_with_its_final_count(spark, scratch, small_dir):
+    registry = load_table(spark, small_dir, "package_registry")
+    landing, counts = os.path.join(scratch, "landing"), os.path.join(scratch, "counts")
+    newest = None
+    for parts in ({0, 1}, {2, 3}):  # stopped and started again
+        land(spark, small_dir, landing, 4, only=parts)
+        start_hourly_stream(spark, os.path.join(landing, "*"), registry, counts, os.path.join(scratch, "checkpoint"),
+                            max_files_per_trigger=1).awaitTermination()
+        newest = spark.read.schema(schemas.SOCIAL_POSTS).parquet(os.path.join(landing, "*")).agg(F.max("created_at")).first()[0]
+        now = {(r.package, r.window_start): r.n_posts for r in hourly_table(spark, counts).collect()}
+        done = [tuple(r) for r in finished_hours(spark, counts).collect()]
+        assert len(done) == len({r[:2] for r in done})
+        over = newest - dt.timedelta(days=1, hours=1)
+        assert {r[:2]: r[2] for r in done} == {k: n for k, n in now.items() if k[1] <= over}
+        assert 0 < len(done) < len(now)
