@@ -34,6 +34,9 @@ from mentionscope.settings import DEFAULT_SETTINGS, MonitorSettings
 from mentionscope.sources.export import review_export
 from mentionscope.sources.ledger import ledger_append, ledger_scan, stage
 
+# A listing page: the blog's base URL and the month it lists.
+SITE_LISTING = r"^(.*)/(\d{4}/\d{2})/page/\d+$"
+
 OUTPUT_COLUMNS = ["link", "post_date", "title", "author", "in_title", "in_body", "original_link", "draft"]
 
 
@@ -65,15 +68,29 @@ def blog_draft(title, author, link, settings: MonitorSettings):
                        F.coalesce(link, F.lit("")), F.lit(settings.hashtag))
 
 
-def blog_candidates(pages: DataFrame, months: DataFrame, settings: MonitorSettings,
-                    window: tuple[dt.date, dt.date] | None) -> DataFrame:
-    posts = listed_posts(pages, months).withColumn(
-        "post_date", parse_date(F.col("date_text"), BLOG_DATE_FORMATS))
+def crawled_listings(pages: DataFrame, sites: DataFrame) -> DataFrame:
+    """(site, month, url, pos, link, date_text, title, author) of every crawled listing page of any site, active or not."""
+    found = pages.where(F.col("url").rlike(SITE_LISTING)).withColumn("base_url", F.regexp_extract("url", SITE_LISTING, 1))
+    about = broadcast_if_small(sites.select("site", "base_url"))
+    # Site and month are read from the URL again after parsing, so the crawl is read once.
+    posts = archive_posts(page_pass(readable(found.join(about, "base_url", "left_semi"))))
+    month = F.to_date(F.regexp_extract("url", SITE_LISTING, 2), "yyyy/MM")
+    return posts.withColumn("base_url", F.regexp_extract("url", SITE_LISTING, 1)).withColumn("month", month).join(about, "base_url").drop("base_url")
+
+
+def keyword_posts(pages: DataFrame, posts: DataFrame, settings: MonitorSettings,
+                  window: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+    """Listed third-party posts whose title or body names the organisation, one per link."""
+    posts = posts.withColumn("post_date", parse_date(F.col("date_text"), BLOG_DATE_FORMATS))
     if window is not None:
         posts = posts.where(F.col("post_date").between(F.lit(window[0]), F.lit(window[1])))
     posts = exclude_self_authored(posts, settings.keyword)
-    flagged = keyword_flags(with_bodies(pages, posts), settings.keyword)
-    return one_per_link(flagged)
+    return one_per_link(keyword_flags(with_bodies(pages, posts), settings.keyword))
+
+
+def blog_candidates(pages: DataFrame, months: DataFrame, settings: MonitorSettings,
+                    window: tuple[dt.date, dt.date] | None) -> DataFrame:
+    return keyword_posts(pages, listed_posts(pages, months), settings, window)
 
 
 def blog_mentions(pages: DataFrame, sites: DataFrame, ledger: DataFrame,
@@ -114,12 +131,7 @@ def crawl_coverage(pages: DataFrame, sites: DataFrame, settings: MonitorSettings
 
 def blog_site_activity(pages: DataFrame, sites: DataFrame) -> DataFrame:
     """Posts listed per site and month of the crawled listing pages."""
-    listing = readable(pages.where(F.col("url").rlike(r"/\d{4}/\d{2}/page/\d+$"))).withColumn(
-        "base_url", F.regexp_extract("url", r"^(.*)/\d{4}/\d{2}/page/\d+$", 1))
-    site_pages = listing.join(broadcast_if_small(sites.select("site", "base_url")), "base_url")
-    month = F.to_date(F.regexp_extract("url", r"/(\d{4}/\d{2})/page/\d+$", 1), "yyyy/MM")
-    posts = archive_posts(page_pass(site_pages.select("url", "html"))).join(
-        site_pages.select("url", "site", month.alias("month")), "url")
+    posts = crawled_listings(pages, sites)
     per_link = posts.where(F.col("link").isNotNull()).groupBy("site", "month", "link").agg(
         F.min_by(F.struct("date_text", "author"), F.struct("url", "pos")).alias("r"))
     return per_link.groupBy("site", "month").agg(

@@ -34,7 +34,7 @@ from mentionscope.operators.mentions import aligned_maintainers, registry_index
 from mentionscope.operators.mentions import mentions_all as match_all
 from mentionscope.operators.ordering import sort_keys, with_positions
 from mentionscope.operators.persist import freeze
-from mentionscope.plans import blog, digest, reports, social
+from mentionscope.plans import blog, coverage, digest, reconciliation, reports, social
 from mentionscope.plans.maintenance import latest_snapshot as newest_snapshot
 from mentionscope.settings import DEFAULT_SETTINGS, MonitorSettings
 from mentionscope.sources import registry as reg
@@ -486,6 +486,46 @@ def cross_source_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -- further reports -----------------------------------------------------
 
+def coverage_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return coverage.coverage_report(_mention_posts(spark, base_dir), _crawl(spark, base_dir), _sources(spark, base_dir),
+                                    _t(spark, base_dir, "blog_sites"), _names(spark, base_dir), S)
+
+
+def digest_source_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    return coverage.digest_source_health(_crawl(spark, base_dir), _sources(spark, base_dir), _names(spark, base_dir))
+
+
+def blog_mentions_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return coverage.blog_mentions_history(_crawl(spark, base_dir), _t(spark, base_dir, "blog_sites"),
+                                          _t(spark, base_dir, "blog_ledger"), S)
+
+
+def blog_package_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
+    listings = coverage.listed_blog_posts(_crawl(spark, base_dir), pg.LISTING_URL)
+    return coverage.blog_package_mentions(_crawl(spark, base_dir), listings, _names(spark, base_dir), S)
+
+
+def docs_link_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reconciliation.docs_link_mentions(_t(spark, base_dir, "social_posts"), _t(spark, base_dir, "package_registry"), S)
+
+
+def social_ledger_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reconciliation.social_ledger_reconciliation(*(_t(spark, base_dir, t) for t in (
+        "social_posts", "package_registry", "post_ledger")), S)
+
+
+def approved_announcements(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reconciliation.approved_announcements(reconciliation.all_review_items(*(_t(spark, base_dir, t) for t in (
+        "post_ledger", "digest_ledger", "blog_ledger"))))
+
+
+def denylist_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much every package and account brings in, to decide what later runs should ignore."""
+    found = social.social_candidates(_t(spark, base_dir, "social_posts"), _t(spark, base_dir, "package_registry"),
+                                     S, None, None, grain="post_id")
+    return reconciliation.denylist_candidates(found, _t(spark, base_dir, "post_ledger"))
+
+
 def search_yield(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.search_yield(_t(spark, base_dir, "social_posts"), _names(spark, base_dir),
                                 term_pattern(S.search_terms))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -57,6 +57,42 @@ def registry_quality(registry: DataFrame) -> DataFrame:
                          | (F.col("n_maintainers") == 0))
 
 
+def published_registry(documents: DataFrame) -> DataFrame:
+    """(name, maintainer) of every entry in the published JSON documents, repeats and blank names included.
+
+    A document that is no valid JSON, names a key twice or has no ``packages`` array gives no entries.  The parser
+    stops at the end of the first value, so a document has to be valid in an array and in an object: nothing that
+    follows the value fits both.  Elements that are no objects have no name and are left out.
+    """
+    text = F.trim("document")
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"d":'), text, F.lit("}")))
+    entries = F.try_variant_get(in_object, "$.d.packages", "array<variant>")
+    rows = documents.where(in_array.isNotNull()).select(F.explode(entries).alias("entry"))
+    fields = [F.try_variant_get("entry", f"$.{name}", "string").alias(name) for name in ("name", "maintainer")]
+    return rows.where(F.schema_of_variant("entry").startswith("OBJECT")).select(*fields)
+
+
+def compare_registries(published: DataFrame, registry: DataFrame) -> DataFrame:
+    """Name by name: entries on either side, and whether both have the same maintainers.
+
+    Rows are counted per name and maintainer first, then per name, so no list of maintainers is gathered."""
+    sides = published.select("name", "maintainer", F.lit(1).alias("d"), F.lit(0).alias("t")).union(
+        registry.select("package_name", "maintainer", F.lit(0), F.lit(1)))
+    named = sides.withColumn("name", F.trim("name")).where("name <> ''")
+    people = named.groupBy("name", "maintainer").agg(F.sum("d").alias("d"), F.sum("t").alias("t"))
+    differs = F.col("maintainer").isNotNull() & ((F.col("d") > 0) != (F.col("t") > 0))
+    names = people.groupBy("name").agg(F.sum("d").alias("n_document"), F.sum("t").alias("n_table"), F.max(differs).alias("differs"))
+    same = (F.col("n_document") > 0) & (F.col("n_table") > 0) & ~F.col("differs")
+    return names.select("name", "n_document", "n_table", same.alias("same_maintainers"))
+
+
+def registry_json_scan(spark: SparkSession, documents: DataFrame, registry: DataFrame, out_path: str) -> DataFrame:
+    """Write the published registry as a table of name and maintainer to ``out_path``, and compare it with ``registry``."""
+    published_registry(documents).write.mode("errorifexists").parquet(out_path)
+    return compare_registries(spark.read.parquet(out_path), registry)
+
+
 def maintainer_profiles(registry: DataFrame, people_base_url: str) -> DataFrame:
     """(maintainer, slug, profile_url) for each distinct non-NULL maintainer."""
     people = registry.select("maintainer").where(F.col("maintainer").isNotNull()).distinct()
