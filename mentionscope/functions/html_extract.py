@@ -13,6 +13,7 @@ whitespace collapsed to one space and are trimmed.
 from __future__ import annotations
 
 import sys
+from collections import defaultdict
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -48,119 +49,106 @@ def squash(text: str | None) -> str | None:
     return None if text is None else " ".join(text.split())
 
 
-class _Text:
-    """A text buffer that receives every character while its element is open."""
+class TolerantParser(HTMLParser):
+    """Python's parser stops at declarations it does not know, such as ``<![foo[``.  Browsers take them for comments."""
 
-    __slots__ = ("parts", "done")
+    def parse_html_declaration(self, i):
+        if self.rawdata.startswith("<![", i) and not self.rawdata.startswith("<![CDATA[", i):
+            return self.parse_bogus_comment(i)
+        return super().parse_html_declaration(i)
 
-    def __init__(self):
-        self.parts: list[str] = []
-        self.done = False
 
-    def value(self) -> str:
-        return squash("".join(self.parts))
+class _Text:
+    """The text of an element: a range of the page's pieces, open until the element is closed."""
+
+    __slots__ = ("start", "end")
+
+    def __init__(self, start: int):
+        self.start = start
+        self.end: int | None = None
 
 
 class _Frame:
-    __slots__ = ("tag", "classes", "id", "texts", "on_close", "children")
+    __slots__ = ("tag", "marks", "texts", "children", "is_highlight")
 
-    def __init__(self, tag: str, classes: frozenset, elem_id: str | None):
+    def __init__(self, tag: str, marks: list[str], is_highlight: bool):
         self.tag = tag
-        self.classes = classes
-        self.id = elem_id
+        self.marks = marks
         self.texts: list[_Text] = []
-        self.on_close: list = []
         self.children = 0
+        self.is_highlight = is_highlight
+
 
+class PageExtractor(TolerantParser):
+    """One pass over a page.  ``open`` holds, for every tag and mark, where on the stack its open elements
+    are, so that no question about ancestors walks down the stack."""
 
-class PageExtractor(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.stack: list[_Frame] = [_Frame("#root", frozenset(), None)]
-        self.active: list[_Text] = []
+        self.stack: list[_Frame] = [_Frame("#root", [], False)]
+        self.open: defaultdict[str, list[int]] = defaultdict(list)
+        self.pieces: list[str] = []
         self.links: list[dict] = []
         self.last: _Text | None = None
         self.posts: list[dict] = []
+        self.open_posts: list[dict] = []
+        self.has_entry = False
         self.entry: _Text | None = None
-        self.entry_link: str | None = None
         self.entry_depth: int | None = None
+        self.entry_link: str | None = None
         self.header_entries: list[dict] = []
         self.list_entries: list[dict] = []
         self.open_entries: list[dict] = []
-        self.open_link: _Frame | None = None
         # Set when the element with id "highlight" closes: its parent frame and
         # that parent's child count, so the next sibling element is recognised.
         self.after_highlight: tuple[_Frame, int] | None = None
         self.highlight_depth: int | None = None
-        self.open_posts: list[tuple[dict, dict]] = []
 
     # -- stack helpers -------------------------------------------------
-    def _has(self, tag: str) -> bool:
-        return any(f.tag == tag for f in self.stack)
+    def _innermost(self, mark: str) -> int:
+        """Stack position of the innermost open element with this tag or mark; 0 if there is none."""
+        places = self.open[mark]
+        return places[-1] if places else 0
 
     def _pop_through(self, index: int) -> None:
         while len(self.stack) > index:
             frame = self.stack.pop()
-            if frame is self.open_link:
-                self.open_link = None
+            for mark in frame.marks:
+                self.open[mark].pop()
             for text in frame.texts:
-                text.done = True
-                if text in self.active:
-                    self.active.remove(text)
-            for callback in frame.on_close:
-                callback()
-            if self.highlight_depth is not None and len(self.stack) < self.highlight_depth:
+                text.end = text.end if text.end is not None else len(self.pieces)
+            depth = len(self.stack)
+            if "post" in frame.marks:
+                self.open_posts.pop()
+            if frame.is_highlight:
+                self.after_highlight = (self.stack[-1], self.stack[-1].children)
+            if self.highlight_depth is not None and depth <= self.highlight_depth:
                 self.highlight_depth = None
-            if self.entry_depth is not None and len(self.stack) < self.entry_depth:
+            if self.entry_depth is not None and depth <= self.entry_depth:
                 self.entry_depth = None
 
-    def _close_p(self) -> None:
-        for i in range(len(self.stack) - 1, 0, -1):
-            tag = self.stack[i].tag
-            if tag == "p":
-                self._pop_through(i)
-                return
-            if tag in P_SCOPE:
-                return
-
-    def _close_li(self) -> None:
-        for i in range(len(self.stack) - 1, 0, -1):
-            tag = self.stack[i].tag
-            if tag == "li":
-                self._pop_through(i)
-                return
-            if tag in ("ul", "ol"):
-                return
-
-    def _close_a(self) -> None:
-        """Links do not nest: a new one ends the open one, with the inline elements in it."""
-        if self.open_link is None:
-            return
-        for text in self.open_link.texts:
-            text.done = True
-            if text in self.active:
-                self.active.remove(text)
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i] is self.open_link:
-                self._pop_through(i)
-                break
-            if self.stack[i].tag in CLOSES_P or self.stack[i].tag in P_SCOPE:
-                break
-        self.open_link = None
-
-    def _inside(self, tag: str | None = None, cls: str | None = None) -> _Frame | None:
-        for frame in reversed(self.stack):
-            if (tag is None or frame.tag == tag) and (cls is None or cls in frame.classes):
-                return frame
-        return None
+    def _close_before(self, tag: str) -> None:
+        """Close what the start of ``tag`` implicitly ends."""
+        paragraph = self._innermost("p")
+        if tag in CLOSES_P and paragraph > self._innermost("#scope"):
+            self._pop_through(paragraph)
+        item = self._innermost("li")
+        if tag == "li" and item > max(self._innermost("ul"), self._innermost("ol")):
+            self._pop_through(item)
+        link = self._innermost("a")
+        if tag == "a" and link:
+            # Links do not nest: a new one ends the open one, with the inline elements in it.
+            for text in self.stack[link].texts:
+                text.end = text.end if text.end is not None else len(self.pieces)
+            if link > self._innermost("#block"):
+                self._pop_through(link)
 
     def _in_raw_text(self) -> bool:
         return self.stack[-1].tag in RAW_TEXT
 
     def _capture(self, frame: _Frame) -> _Text:
-        text = _Text()
+        text = _Text(len(self.pieces))
         frame.texts.append(text)
-        self.active.append(text)
         return text
 
     # -- parser callbacks ----------------------------------------------
@@ -168,108 +156,78 @@ class PageExtractor(HTMLParser):
         if self._in_raw_text():
             return
         attrs = dict(attrs)
-        if tag in CLOSES_P:
-            self._close_p()
-        if tag == "li":
-            self._close_li()
-        if tag == "a":
-            self._close_a()
-        classes = frozenset((attrs.get("class") or "").split())
-        elem_id = attrs.get("id")
+        self._close_before(tag)
         parent = self.stack[-1]
         parent.children += 1
         is_highlight_list = False
         if self.after_highlight is not None:
-            hl_parent, count = self.after_highlight
-            if hl_parent is parent and parent.children == count + 1:
-                is_highlight_list = tag == "ul"
-                self.after_highlight = None
-            elif hl_parent is parent or hl_parent not in self.stack:
+            highlight_parent, count = self.after_highlight
+            if highlight_parent is parent:
+                is_highlight_list = tag == "ul" and parent.children == count + 1
                 self.after_highlight = None
-        frame = _Frame(tag, classes, elem_id)
         if tag in VOID:
             return
-        self.stack.append(frame)
+        classes = frozenset((attrs.get("class") or "").split())
+        marks = [tag] + [c for c in ("post", "meta") if c in classes and c != tag]
+        if tag in P_SCOPE:
+            marks.append("#scope")
+        if tag in P_SCOPE or tag in CLOSES_P:
+            marks.append("#block")
+        if tag == "header" and "archive-article-header" in classes:
+            marks.append("#issue")
+        frame = _Frame(tag, marks, attrs.get("id") == "highlight")
         depth = len(self.stack)
+        self._start_fields(frame, tag, classes, attrs, depth)
+        self.stack.append(frame)
+        for mark in marks:
+            self.open[mark].append(depth)
         if is_highlight_list and self.highlight_depth is None:
             self.highlight_depth = depth
-        if elem_id == "highlight":
-            def mark(parent=parent):
-                self.after_highlight = (parent, parent.children)
-            frame.on_close.append(mark)
-        self._start_fields(frame, tag, classes, attrs, depth)
 
     def _start_fields(self, frame, tag, classes, attrs, depth):
+        """Fields that begin with this element; ``open`` still holds its ancestors only."""
         if "last" in classes and self.last is None:
             self.last = self._capture(frame)
-        if "entry" in classes and self.entry is None:
-            self.entry = self._capture(frame)
-            self.entry_depth = depth
-        if "post" in classes:
-            frame.on_close.append(self._post_closer(frame))
-        post = self._current_post()
-        if post is not None:
-            record, texts = post
-            if "more-link" in classes and record["link"] is None and "more" not in texts:
-                record["link"] = attrs.get("href")
-                texts["more"] = True
-            if tag == "a" and "title" not in texts and self._inside_below(post_frame=record["_frame"], tag="h2"):
-                texts["title"] = self._capture(frame)
-            meta = self._inside_below(post_frame=record["_frame"], cls="meta")
-            if meta is not None or "meta" in classes:
-                if "date" in classes and "date" not in texts and meta is not None:
-                    texts["date"] = self._capture(frame)
-                if tag == "a" and "author" not in texts and meta is not None:
-                    texts["author"] = self._capture(frame)
-        if tag == "p" and self._inside(tag="li") is not None:
-            entry = {"_text": self._capture(frame), "href": None}
+        if "entry" in classes:
+            self.has_entry |= tag == "div"
+            if self.entry is None:
+                self.entry = self._capture(frame)
+                self.entry_depth = depth
+        if "post" in frame.marks:
+            post = {"_depth": depth, "link": None}
+            self.open_posts.append(post)
+            self.posts.append(post)
+        if self.open_posts:
+            post = self.open_posts[-1]
+            if "more-link" in classes and "_more" not in post:
+                post["_more"] = True
+                post["link"] = attrs.get("href")
+            if tag == "a" and "title" not in post and self._innermost("h2") > post["_depth"]:
+                post["title"] = self._capture(frame)
+            if self._innermost("meta") > post["_depth"]:
+                if "date" in classes and "date_text" not in post:
+                    post["date_text"] = self._capture(frame)
+                if tag == "a" and "author" not in post:
+                    post["author"] = self._capture(frame)
+        if tag == "p" and self.open["li"]:
+            entry = {"text": self._capture(frame), "href": None}
             self.list_entries.append(entry)
             self.open_entries.append(entry)
         if tag == "a":
-            self.open_link = frame
-            in_aside = self._inside(tag="aside") is not None
-            in_highlight = self.highlight_depth is not None and depth > self.highlight_depth
-            link = {"_text": self._capture(frame), "href": attrs.get("href"),
-                    "in_aside": in_aside, "in_highlight": in_highlight}
-            self.links.append(link)
-            if self.entry_depth is not None and self.entry_link is None and depth > self.entry_depth:
-                if any(f.tag == "strong" for f in self.stack[self.entry_depth:-1]):
-                    self.entry_link = attrs.get("href") or ""
-            header = self._inside(tag="header", cls="archive-article-header")
-            if header is not None:
-                self.header_entries.append({"_text": link["_text"], "href": attrs.get("href")})
-            while self.open_entries and self.open_entries[-1]["_text"].done:
-                self.open_entries.pop()
-            if self.open_entries and self.open_entries[-1]["href"] is None:
-                self.open_entries[-1]["href"] = attrs.get("href")
-
-    def _inside_below(self, post_frame, tag=None, cls=None):
-        try:
-            start = self.stack.index(post_frame)
-        except ValueError:
-            return None
-        for frame in reversed(self.stack[start + 1:-1]):
-            if (tag is None or frame.tag == tag) and (cls is None or cls in frame.classes):
-                return frame
-        return None
-
-    def _current_post(self):
-        for frame in reversed(self.stack):
-            if "post" in frame.classes:
-                for record, texts in reversed(self.open_posts):
-                    if record["_frame"] is frame:
-                        return record, texts
-        return None
-
-    def _post_closer(self, frame):
-        record = {"_frame": frame, "link": None}
-        texts: dict = {}
-        self.open_posts.append((record, texts))
-        self.posts.append({"_record": record, "_texts": texts})
-
-        def close():
-            self.open_posts[:] = [p for p in self.open_posts if p[0] is not record]
-        return close
+            self._start_link(frame, attrs.get("href"))
+
+    def _start_link(self, frame, href):
+        link = {"text": self._capture(frame), "href": href, "in_aside": bool(self.open["aside"]),
+                "in_highlight": self.highlight_depth is not None}
+        self.links.append(link)
+        if self.entry_depth is not None and self.entry_link is None and self._innermost("strong") > self.entry_depth:
+            self.entry_link = href or ""
+        if self.open["#issue"]:
+            self.header_entries.append(link)
+        while self.open_entries and self.open_entries[-1]["text"].end is not None:
+            self.open_entries.pop()
+        if self.open_entries and self.open_entries[-1]["href"] is None:
+            self.open_entries[-1]["href"] = href
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -279,38 +237,30 @@ class PageExtractor(HTMLParser):
     def handle_endtag(self, tag):
         if self._in_raw_text() and tag != self.stack[-1].tag:
             return
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
-                self._pop_through(i)
-                return
+        place = self._innermost(tag)
+        if place:
+            self._pop_through(place)
 
     def handle_data(self, data):
-        if self._in_raw_text():
-            return
-        for text in self.active:
-            text.parts.append(data)
+        if not self._in_raw_text():
+            self.pieces.append(data)
 
     # -- result ---------------------------------------------------------
+    def _text_of(self, text: _Text | None) -> str | None:
+        return None if text is None else squash("".join(self.pieces[text.start:text.end]))
+
     def result(self) -> dict:
-        def text_of(t):
-            return t.value() if isinstance(t, _Text) else None
-
-        posts = []
-        for post in self.posts:
-            record, texts = post["_record"], post["_texts"]
-            posts.append({"link": record["link"], "date_text": text_of(texts.get("date")),
-                          "title": text_of(texts.get("title")), "author": text_of(texts.get("author"))})
+        texts = lambda rows, *names: [{n: self._text_of(v) if isinstance(v := row.get(n), _Text) else v for n in names}
+                                      for row in rows]
         return {
-            "links": [{"text": link["_text"].value(), "href": link["href"],
-                       "in_aside": link["in_aside"], "in_highlight": link["in_highlight"]}
-                      for link in self.links],
-            "last_text": text_of(self.last),
-            "posts": posts,
-            "has_entry": self.entry is not None,
-            "entry_body": text_of(self.entry),
-            "entry_link": self.entry_link if self.entry_link else None,
-            "header_entries": [{"text": e["_text"].value(), "href": e["href"]} for e in self.header_entries],
-            "list_entries": [{"text": e["_text"].value(), "href": e["href"]} for e in self.list_entries],
+            "links": texts(self.links, "text", "href", "in_aside", "in_highlight"),
+            "last_text": self._text_of(self.last),
+            "posts": texts(self.posts, "link", "date_text", "title", "author"),
+            "has_entry": self.has_entry,
+            "entry_body": self._text_of(self.entry),
+            "entry_link": self.entry_link or None,
+            "header_entries": texts(self.header_entries, "text", "href"),
+            "list_entries": texts(self.list_entries, "text", "href"),
         }
 
 

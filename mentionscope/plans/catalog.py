@@ -267,12 +267,10 @@ def _crawl(spark, base_dir) -> DataFrame:
     return _t(spark, base_dir, "crawled_pages")
 
 
-def _parsed_where(spark, base_dir, url_regex: str | None = None, html_has: str | None = None) -> DataFrame:
+def _parsed_where(spark, base_dir, url_regex: str | None = None) -> DataFrame:
     rows = pg.readable(_crawl(spark, base_dir))
     if url_regex:
         rows = rows.where(F.col("url").rlike(url_regex))
-    if html_has:
-        rows = rows.where(F.col("html").contains(html_has))
     return pg.page_pass(rows)
 
 
@@ -307,7 +305,7 @@ def archive_posts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def post_bodies(spark: SparkSession, base_dir: str) -> DataFrame:
-    return pg.post_bodies(_parsed_where(spark, base_dir, html_has="entry"))
+    return pg.post_bodies(_parsed_where(spark, base_dir))
 
 
 def anchor_texts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -339,6 +337,7 @@ def exclude_self_authored(spark: SparkSession, base_dir: str) -> DataFrame:
 def keyword_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     listed = freeze(_listing_posts(spark, base_dir))
     bodies = pg.post_bodies(pg.page_pass(pg.readable(pg.restrict_to(_crawl(spark, base_dir), listed, "link"))))
+    # A listed post whose own page was not crawled is judged by its title.
     joined = listed.join(bodies.select(F.col("url").alias("link"), "body"), "link", "left")
     return filters.keyword_flags(joined, S.keyword).select("url", "pos", "link", "in_title", "in_body")
 
@@ -438,7 +437,7 @@ def digest_drafts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def issue_body(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per issue and eligible package (all for header sources, highlights for list sources): the issue's whole text."""
+    """The issue's whole text on every row of an issue: all its packages for header sources, the highlights for list sources."""
     index = registry_index(reg.first_maintainers(_tracked(spark, base_dir)))
     rows = _issue_lists(spark, base_dir, "list_only")
     eligible = F.when(F.col("layout") == "header", F.col("mentions")).otherwise(
@@ -446,8 +445,8 @@ def issue_body(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = aligned_maintainers(rows.withColumn("packages", eligible), index, ["source_type", "issue_url"],
                                "packages", "_by")
     body = digest.issue_body(F.col("packages"), F.col("_by"), S).alias("body")
-    return rows.select("source_type", "issue_url", "packages", body).select(
-        "source_type", "issue_url", F.explode("packages").alias("package"), "body")
+    return rows.select("source_type", "issue_url", "mentions", body).select(
+        "source_type", "issue_url", F.explode("mentions").alias("package"), "body")
 
 
 def digest_issues(spark: SparkSession, base_dir: str) -> DataFrame:
