@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mentionscope.operators.persist import freeze
+from mentionscope.llm.rows import keep
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     def state(pairs: DataFrame) -> tuple:
         return tuple(pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_003)).first())
 
-    links = freeze(tidy(links.select("a", "b")))
+    links = keep(tidy(links.select("a", "b")))
     before, now = None, state(links)
     while now != before:
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -29,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         large = tidy(both.where("b > a").join(near, "a").select(F.col("b").alias("a"), F.col("least").alias("b")))
         near = large.groupBy("a").agg(F.min("b").alias("least"))
         small = large.join(near, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        links = freeze(tidy(small.union(near.select("a", F.col("least").alias("b")))))
+        links = keep(tidy(small.union(near.select("a", F.col("least").alias("b")))))
         before, now = now, state(links)
     return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
         links.select("b", "b").distinct().toDF("node", "root"))

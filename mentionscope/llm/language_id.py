@@ -78,7 +78,7 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
 
     The sample takes the rows with the smallest hashes, so it is the same in every run."""
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select(
-        F.col("lang").cast("string"), F.col("text").cast("string"), F.xxhash64("doc_id").alias("order"))
+        F.col("lang").cast("string"), F.col("text").cast("string"), F.xxhash64("doc_id", "text").alias("order"))
     languages = sorted(r.lang for r in rows.select("lang").distinct().collect())
     if not languages:
         return LanguageModel([], np.zeros((SLOTS, 0), np.float32), np.zeros(0, np.float32))
@@ -88,7 +88,8 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     whole = Window.partitionBy("lang").orderBy("order")
     ids = (rows.select("lang", "order").withColumn("n", F.row_number().over(part)).where(F.col("n") <= quota)
            .withColumn("n", F.row_number().over(whole)).where(F.col("n") <= quota).select("order").distinct())
-    sample = (rows.join(F.broadcast(ids), "order").select("lang", "text")
+    # Repeated rows have equal numbers, and one of them is enough.
+    sample = (rows.join(F.broadcast(ids), "order").dropDuplicates(["lang", "order"]).select("lang", "text")
               .transform(map_batches, _features, "lang string, bits binary").toPandas().sort_values(["lang", "bits"]))
     texts = np.unpackbits(np.vstack([np.frombuffer(b, np.uint8) for b in sample["bits"]]), axis=1).astype(np.float32)
     texts /= np.sqrt(np.maximum(texts.sum(axis=1, keepdims=True), 1))

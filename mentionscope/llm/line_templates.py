@@ -24,9 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mentionscope.llm.near_duplicates import near_copy_groups
-from mentionscope.llm.rows import map_batches, numbers, read_table, row_key, unused_name
+from mentionscope.llm.rows import keep, map_batches, numbers, read_table, row_key, unused_name
 from mentionscope.llm.words import Block, mix, sequence_hashes, text_blocks
-from mentionscope.operators.persist import freeze
 
 #: Different texts, near copies counted once, that must have a template.
 FEWEST_TEXTS = 10
@@ -139,7 +138,7 @@ LEAF_SLOTS = 1 << 22
 
 def repeated_long_lines(lines: DataFrame, groups: DataFrame) -> DataFrame:
     """equal and hash of lines that stand word for word in enough groups of near copies, but for one of the groups."""
-    texts = freeze(lines.where(F.col("needed") < FEWEST_TEXTS).select("equal", "needed", "hash").distinct().join(groups, "hash"))
+    texts = keep(lines.where(F.col("needed") < FEWEST_TEXTS).select("equal", "needed", "hash").distinct().join(groups, "hash"))
     repeated = (texts.select("equal", "needed", "root").distinct().groupBy("equal", "needed")
                 .agg(F.count("*").alias("texts"), F.min("root").alias("keeper")).where("texts >= needed").select("equal", "keeper"))
     return texts.join(repeated, "equal").where("root <> keeper").select("equal", "hash")
@@ -155,15 +154,15 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     bits[numbers(slots)] = True
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    lines = freeze(texts.transform(map_batches, _lines_in(bits, LEAF_SLOTS), f"doc_id {kind}, hash long, line int, equal long, "
+    lines = keep(texts.transform(map_batches, _lines_in(bits, LEAF_SLOTS), f"doc_id {kind}, hash long, line int, equal long, "
                                     "needed int, leaf long, words array<long>").withColumn("body", F.xxhash64("leaf", "words")))
     # Equal lines are joined before anything is compared, so a very common one is a single row.
-    groups = freeze(near_copy_groups(docs))
-    texts = freeze(lines.select("leaf", "body", "hash").distinct().join(groups, "hash")
+    groups = keep(near_copy_groups(docs))
+    texts = keep(lines.select("leaf", "body", "hash").distinct().join(groups, "hash")
                    .select("leaf", "body", "root").distinct())
-    bodies = freeze(lines.groupBy("leaf", "body").agg(F.first("words").alias("words"))
+    bodies = keep(lines.groupBy("leaf", "body").agg(F.first("words").alias("words"))
                     .join(texts.groupBy("leaf", "body").agg(F.count("*").alias("texts")), ["leaf", "body"]))
-    constants = freeze(bodies.transform(map_batches, _word_counts, "leaf long, word long, seen long").groupBy("leaf", "word")
+    constants = keep(bodies.transform(map_batches, _word_counts, "leaf long, word long, seen long").groupBy("leaf", "word")
                        .agg(F.sum("seen").alias("seen")).where(F.col("seen") >= FEWEST_TEXTS).select("leaf", "word"))
     templates = (constant_words(bodies, constants)
                  .where((F.col("constants") >= 2) & (F.col("constants") + F.col("fields") >= KNOWN_SHARE * F.col("size"))))

@@ -14,13 +14,13 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from html.parser import HTMLParser
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mentionscope.functions.html_extract import TolerantParser
 from mentionscope.llm.rows import map_batches, read_table
 
 #: Elements without readable text, and elements around the text of a page.
@@ -37,6 +37,8 @@ FURNITURE = set("ad ads advert advertisement adverts advertising banner breadcru
                 "complementary consent contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation "
                 "newsletter notice pager pagination popup promo promoted promotion related search share sharing sidebar "
                 "skip social sponsor sponsored subscribe toolbar widget".split())
+#: Elements that hold the text of some pages in spite of such names, and how many of them, one in the other, are tried.
+SUSPECTS, WRAPPERS = {"article", "section", "div", "form", "td"}, 5
 #: On these elements such words tell about the page (a body "with comments"), not about the element.
 WHOLE = {"html", "body", "main"}
 
@@ -53,11 +55,14 @@ class TextBlock:
     in_article: bool
 
 
-class BlockReader(HTMLParser):
+class BlockReader(TolerantParser):
     """Collects the blocks of a page; the work is in proportion to the page, however it is nested."""
 
-    def __init__(self) -> None:
+    def __init__(self, exempt: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
+        self.exempt, self.elements = exempt, 0  # parts that are read although their names speak against it
+        self.skipped: Counter[int] = Counter()  # characters in each part that was skipped for its name
+        self.suspect = 0
         self.blocks: list[TextBlock] = []
         self.open: list[tuple[str, int, int]] = []  # name, region and article before it
         self.counts: Counter[str] = Counter()
@@ -85,10 +90,13 @@ class BlockReader(HTMLParser):
             self.leave()
         self.open.append((tag, self.region, self.article))
         self.counts[tag] += 1
+        self.elements += 1
         if self.skipping:
             return
-        if (tag in SKIPPED and not (tag == "header" and self.article)) or is_furniture(tag, attrs):
+        named = (tag == "form" or is_furniture(tag, attrs)) and self.elements not in self.exempt
+        if (tag in SKIPPED - {"form"} and not (tag == "header" and self.article)) or named:
             self.skipping = len(self.open)
+            self.suspect = self.elements if tag in SUSPECTS else 0
         elif tag in CONTAINERS:
             self.regions += 1
             self.region = self.regions
@@ -113,6 +121,8 @@ class BlockReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.skipping:
             self.pieces.append(data)
+        elif self.suspect and self.open[-1][0] not in ("script", "style"):
+            self.skipped[self.suspect] += len(data.strip())
 
 
 def is_furniture(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
@@ -147,11 +157,17 @@ def main_text(html: str | None) -> str:
     """The text of a page's article, one line for each block; empty if there is none."""
     if not html:
         return ""
-    reader = BlockReader()
-    reader.feed(html)
-    reader.close()
-    reader.flush()
-    return "\n".join(b.text for b in content_blocks(reader.blocks))
+    exempt: frozenset[int] = frozenset()
+    while True:
+        reader = BlockReader(exempt)
+        reader.feed(html)
+        reader.close()
+        reader.flush()
+        blocks = content_blocks(reader.blocks)
+        if blocks or not reader.skipped or len(exempt) == WRAPPERS:
+            return "\n".join(b.text for b in blocks)
+        # Nothing is left: the largest part that only its name marks holds the text after all.
+        exempt |= {max(reader.skipped, key=reader.skipped.__getitem__)}
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

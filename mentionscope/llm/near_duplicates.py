@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mentionscope.llm.components import connected_components
-from mentionscope.llm.rows import drop_rows, map_batches, may_be_in, read_table, row_key, unused_name
+from mentionscope.llm.rows import (FILTER_SLOTS, drop_rows, has_slot, keep, map_batches, may_be_in, read_table, row_key,
+                                   slot_bits, unused_name)
 from mentionscope.llm.words import Block, mix, ngram_hashes, text_blocks
-from mentionscope.operators.persist import freeze
 
 SHINGLE_WORDS = 5
 #: Linked: 100 * intersection >= SIMILARITY * union.
@@ -102,14 +102,16 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def neighbourhoods(signed: DataFrame) -> DataFrame:
     """node and root of every set that shares a key with another one."""
     sets = signed.where("n_shingles > 0").groupBy("node").agg(F.first("signature").alias("signature"))
-    keys = freeze(sets).transform(map_batches, _keys, "code long, node long")
+    keys = keep(sets).transform(map_batches, _keys, "code long, node long")
     first = (keys.groupBy("code").agg(F.min("node").alias("first"), F.max("node").alias("last"))
              .where("first < last").select("code", "first"))
     return connected_components(keys.join(first, "code").select(F.col("node").alias("a"), F.col("first").alias("b")))
 
 
-def _shingle_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _shingle_rows(batches: Iterator[pa.RecordBatch], length: int, bits: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The shingles of texts whose hash is in the filter."""
     for batch in batches:
+        batch = batch.filter(pa.array(has_slot(bits, batch["hash"].to_numpy() & (FILTER_SLOTS - 1))))
         for block in text_blocks(batch["text"], lower=True):
             values, bounds = _sets(block, length)
             sets = [values[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
@@ -175,11 +177,11 @@ def verified_links(docs: DataFrame, signed: DataFrame, near: DataFrame, length:
     members = near.join(one, "node")
     blocks = members.groupBy("root").agg(F.greatest(F.ceil(F.count("*") / BLOCK_DOCS),
                                                     F.ceil(F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    members = freeze(members.join(blocks, "root").select("node", "root", "blocks", "key.*"))
-    wanted = docs.select("doc_id", row_key()["hash"].alias("hash"), F.col("text").cast("string")).where(
-        may_be_in(members.select("hash"), row_key()["hash"]))
+    members = keep(members.join(blocks, "root").select("node", "root", "blocks", "key.*"))
+    texts = docs.select("doc_id", row_key()["hash"].alias("hash"), F.col("text").cast("string"))
+    bits = slot_bits(members.select(F.col("hash").bitwiseAND(FILTER_SLOTS - 1).cast("int").alias("slot")))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    sets = wanted.transform(map_batches, lambda batches: _shingle_rows(batches, length),
+    sets = texts.transform(map_batches, lambda batches: _shingle_rows(batches, length, bits),
                              f"doc_id {kind}, hash long, shingles binary")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     other = F.explode(F.expr("filter(sequence(0, blocks - 1), x -> blocks = 1 or x <> own)"))
@@ -193,8 +195,8 @@ def verified_links(docs: DataFrame, signed: DataFrame, near: DataFrame, length:
 
 def near_copy_groups(docs: DataFrame, length: int = SHINGLE_WORDS) -> DataFrame:
     """hash (of `row_key`) and root, equal for near copies, of every different text with words, whatever its ids."""
-    signed = freeze(sign_documents(docs, length))
-    roots = connected_components(verified_links(docs, signed, freeze(neighbourhoods(signed)), length))
+    signed = keep(sign_documents(docs, length))
+    roots = connected_components(verified_links(docs, signed, keep(neighbourhoods(signed)), length))
     return (signed.where("n_shingles > 0").select("hash", "node").distinct().join(roots, "node", "left")
             .select("hash", F.coalesce("root", "node").alias("root")))
 
@@ -204,8 +206,8 @@ def group_near_duplicates(docs: DataFrame, length: int = SHINGLE_WORDS) -> DataF
 
     component_id is the smallest doc_id that links reach, itself included; that document is kept.
     Null and empty texts are linked with nothing. A null id is its own component and is kept."""
-    signed = freeze(sign_documents(docs, length))
-    roots = connected_components(verified_links(docs, signed, freeze(neighbourhoods(signed)), length))
+    signed = keep(sign_documents(docs, length))
+    roots = connected_components(verified_links(docs, signed, keep(neighbourhoods(signed)), length))
     sets = (signed.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("least"))
             .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
     least = sets.groupBy("root").agg(F.min("least").alias("component"))
@@ -220,11 +222,11 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each group of near copies, with all its columns, and all texts without words.
 
     The smallest doc_id stays, a null id only if the group has no other. Of rows equal in id and text one stays."""
-    signed = freeze(sign_documents(docs))
-    roots = connected_components(verified_links(docs, signed, freeze(neighbourhoods(signed)), SHINGLE_WORDS))
-    keys = freeze(signed.where("n_shingles > 0").groupBy("node", "doc_id", "hash").agg(F.count("*").alias("times")))
+    signed = keep(sign_documents(docs))
+    roots = connected_components(verified_links(docs, signed, keep(neighbourhoods(signed)), SHINGLE_WORDS))
+    keys = keep(signed.where("n_shingles > 0").groupBy("node", "doc_id", "hash").agg(F.count("*").alias("times")))
     least = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "hash", "times")).alias("least")
-    kept = freeze(keys.groupBy("node").agg(least).join(roots, "node", "left").groupBy(F.coalesce("root", "node"))
+    kept = keep(keys.groupBy("node").agg(least).join(roots, "node", "left").groupBy(F.coalesce("root", "node"))
                   .agg(F.min("least").alias("least")).select("least.*"))
     key = F.struct(F.col("doc_id").alias("id"), "hash").alias("key")
     repeated = kept.where("times > 1").select(key)

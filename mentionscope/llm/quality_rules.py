@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mentionscope.llm.rows import map_batches, read_table
@@ -116,22 +116,38 @@ def strictest_cutoff(rejected: list[int], trials: int, share: float, risk: float
     return best
 
 
+def _measure(rule: str) -> Column:
+    """A rule's value, at most 1: cutoffs are fitted on it and applied to it."""
+    return F.least(F.expr(RULES[rule]), F.lit(1.0))
+
+
+def fewest_good(share: float, risk: float) -> int:
+    """Good documents that a cutoff needs at least: with fewer, none can be proven even if none is rejected."""
+    return math.ceil(math.log(risk) / math.log1p(-share))
+
+
 def fit_cutoffs(measured: DataFrame, labels: DataFrame, false_rejections: float = FALSE_REJECTIONS,
                 risk: float = RISK) -> DataFrame:
-    """Per language (null is one of its own) the cutoff of every rule; null where none is proven.
+    """Per language the cutoff of every rule; null where none is proven. Languages with too few good documents for any
+    proof share one stratum with those of no language, the row whose `lang` is null; its bound holds for them together.
 
     Good documents are those whose labels all say quality 1. Their values are counted per
     step before anything is gathered, so a task gets a few hundred rows for a language."""
     good = (labels.groupBy("doc_id").agg(F.min("quality").alias("quality"))
             .where("quality = 1").select("doc_id"))
     values = F.explode(F.array(*[
-        F.struct(F.lit(name).alias("rule"), F.ceil(F.least(F.expr(value), F.lit(1.0)) * STEPS).cast("int").alias("step"))
-        for name, value in RULES.items()])).alias("v")
+        F.struct(F.lit(name).alias("rule"), F.ceil(_measure(name) * STEPS).cast("int").alias("step"))
+        for name in RULES])).alias("v")
     counts = (measured.where("n_words > 0").join(good, "doc_id", "left_semi").select("lang", values)
               .groupBy("lang", "v.rule", "v.step").count())
     strata = max(1, measured.select("lang").distinct().count())
     share, chance = false_rejections / len(RULES), risk / (len(RULES) * strata)
 
+    size = F.sum(F.when(F.col("rule") == next(iter(RULES)), F.col("count")))
+    large = [r.lang for r in counts.groupBy("lang").agg(size.alias("n")).where(F.col("n") >= fewest_good(share, chance)).collect()]
+    counts = (counts.withColumn("lang", F.when(F.col("lang").isin([x for x in large if x is not None]), F.col("lang")))
+              .groupBy("lang", "rule", "step").agg(F.sum("count").alias("count")))
+
     def fit(counted: pd.DataFrame) -> pd.DataFrame:
         row = {"lang": counted["lang"].iloc[0]}
         for rule in RULES:
@@ -152,12 +168,15 @@ def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     base_failed: fewer than 20 words, or over 30 % of the words in repeated passages. A
     document that passes is kept unless a proven cutoff of its language rejects it."""
     measured = freeze(measure_documents(docs))
-    cutoffs = fit_cutoffs(measured, labels).withColumnRenamed("lang", "stratum")
+    cutoffs = freeze(fit_cutoffs(measured, labels).withColumnRenamed("lang", "stratum"))
+    pooled = cutoffs.where("stratum is null").first()
+    own = {r.stratum for r in cutoffs.select("stratum").collect()} - {None}
+    shared = {rule: F.when(~F.coalesce(F.col("lang").isin(list(own)), F.lit(False)), F.lit(pooled[rule] if pooled else None)) for rule in RULES}
     rejected = F.lit(False)
-    for rule, value in RULES.items():
-        rejected = rejected | F.coalesce(F.expr(value) > F.col(rule), F.lit(False))
+    for rule in RULES:
+        rejected = rejected | F.coalesce(_measure(rule) > F.coalesce(F.col(rule), shared[rule].cast("double")), F.lit(False))
     base_failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    return (measured.join(cutoffs, F.col("lang").eqNullSafe(F.col("stratum")), "left")
+    return (measured.join(cutoffs, F.col("lang") == F.col("stratum"), "left")
             .withColumn("base_failed", base_failed)
             .withColumn("kept", ~F.col("base_failed") & ~rejected)
             .select("doc_id", *COUNTS[:5], "base_failed", "kept", "lang"))

@@ -21,9 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionscope.llm.rows import map_batches, numbers, read_table, row_key
+from mentionscope.llm.rows import keep, map_batches, numbers, read_table, row_key
 from mentionscope.llm.words import Block, ngram_hashes, sequence_hashes, text_blocks
-from mentionscope.operators.persist import freeze
 
 WINDOW, ANCHOR = 35, 8
 #: Segments of one anchor in a shard, and words in one automaton.
@@ -212,17 +211,17 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
     repeated = (texts.select("text").transform(map_batches, _anchors, "anchor long, n int").groupBy("anchor")
                 .agg(F.sum("n").alias("n")).where("n > 1").select("anchor"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    rows = freeze(texts.transform(map_batches, _segment_rows(_slots(repeated)), f"doc_id {kind}, hash long, first int, windows int, "
+    rows = keep(texts.transform(map_batches, _segment_rows(_slots(repeated)), f"doc_id {kind}, hash long, first int, windows int, "
                                    "anchor long, body long"))
 
-    bodies = freeze(rows.groupBy("anchor", "body").agg(F.count("*").alias("n"), F.first("windows").alias("windows")))
+    bodies = keep(rows.groupBy("anchor", "body").agg(F.count("*").alias("n"), F.first("windows").alias("windows")))
     several = (bodies.groupBy("anchor").agg(F.count("*").alias("bodies")).where("bodies > 1")
                .select("anchor", F.ceil(F.col("bodies") / SHARD_SEGMENTS).cast("int").alias("shards")))
-    mixed = freeze(bodies.join(several, "anchor").select("anchor", "shards", "body"))
+    mixed = keep(bodies.join(several, "anchor").select("anchor", "shards", "body"))
     words = (texts.select("text").transform(map_batches, _segment_words(_slots(mixed.select("body"))), "body long, words binary")
              .groupBy("body").agg(F.first("words").alias("words")))
     shard = F.pmod(F.xxhash64("body"), F.col("shards")).cast("int")
-    matched = freeze(mixed.join(words, "body").withColumn("shard", shard).repartition("anchor", "shard")
+    matched = keep(mixed.join(words, "body").withColumn("shard", shard).repartition("anchor", "shard")
                      .sortWithinPartitions("anchor", "shard", "body")
                      .transform(map_batches, _match, "body long, bits long, different map<long, int>"))
 

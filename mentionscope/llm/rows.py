@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mentionscope.session import new_scratch_path
+
 BATCH_ROWS = 1000
 
 
@@ -19,12 +21,20 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def map_batches(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
                 schema: str) -> DataFrame:
-    """mapInArrow for rows with whole texts. Spark's batches count rows, not bytes; for texts, far fewer
-    rows are enough, and a task holds a few MB at a time. The setting stays with the session."""
+    """mapInArrow for rows with whole texts, for which few rows make a batch. Spark ends a batch by bytes as well.
+    The setting stays with the session."""
     rows.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     return rows.mapInArrow(function, schema)
 
 
+def keep(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once, as a table in the shared checkpoint folder. It is compressed, survives lost executors and
+    is read by columns; the order of rows is not kept."""
+    path = new_scratch_path(rows.sparkSession, "kept")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def row_key() -> Column:
     """Names a document by id and text, so that repeated or missing ids do not mix texts up.
 
@@ -55,19 +65,27 @@ def drop_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
 FILTER_SLOTS = 1 << 22
 
 
+def slot_bits(slots: DataFrame) -> np.ndarray:
+    """The numbers below FILTER_SLOTS in the only column, as bits."""
+    known = np.zeros(FILTER_SLOTS, dtype=bool)
+    known[numbers(slots.distinct())] = True
+    return np.packbits(known)
+
+
+def has_slot(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    return (bits[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8) & 1).astype(bool)
+
+
 def may_be_in(keys: DataFrame, key: Column) -> Column:
     """A condition that holds for every row whose `key` is in the only column of `keys`, and for few others.
 
     It rests on a filter of FILTER_SLOTS bits, whatever the number of keys, and saves moving texts
     that a join would drop. The join still has to follow; more keys only make the filter let more through."""
     slots = keys.select(F.pmod(F.xxhash64(keys.columns[0]), F.lit(FILTER_SLOTS)).cast("int").alias("slot"))
-    known = np.zeros(FILTER_SLOTS, dtype=bool)
-    known[numbers(slots.distinct())] = True
-    bits = np.packbits(known)
+    bits = slot_bits(slots)
 
     @F.pandas_udf("boolean")
     def is_set(slot: pd.Series) -> pd.Series:
-        at = slot.to_numpy()
-        return pd.Series((bits[at >> 3] >> (7 - (at & 7)) & 1).astype(bool))
+        return pd.Series(has_slot(bits, slot.to_numpy()))
 
     return is_set(F.pmod(F.xxhash64(key), F.lit(FILTER_SLOTS)).cast("int"))

@@ -46,6 +46,9 @@ MORE_RULES = [
 
 Span = tuple[str, int, int]
 
+#: Most leads are shorter than this many bytes, or fail before.
+LONG_LEAD = 16
+
 
 def build_scanner(rules: list[Rule]) -> Callable[[], Callable[[bytes], list[Span]]]:
     """Compile the rules. What is returned can be sent to tasks, which call it once for their scanner."""
@@ -64,6 +67,9 @@ def build_scanner(rules: list[Rule]) -> Callable[[], Callable[[bytes], list[Span
         def spans_of(line: bytes) -> list[Span]:
             """Leftmost matches of each rule that do not overlap, found from the line's first byte on."""
             found, free, size = [], [0] * len(rules), len(line)
+            # Two scans in one state at one place go on alike. Long ones leave a trail, so that no part of a line is
+            # scanned more often than there are states.
+            trail: dict[tuple[int, int], dict[int, int]] = {}
             for begin in range(size):
                 state, at, lead_end = rows[0], begin, {}
                 while True:
@@ -75,6 +81,11 @@ def build_scanner(rules: list[Rule]) -> Callable[[], Callable[[bytes], list[Span
                     if state[256] == leads.dead:
                         break
                     at += 1
+                    if at - begin >= LONG_LEAD:
+                        known = trail.setdefault((at, id(state)), lead_end)
+                        if known is not lead_end:
+                            lead_end |= {i: end for i, end in known.items() if end >= at}
+                            break
                 for i, end in lead_end.items():
                     if free[i] <= begin and end < size and line[end] in members[i]:
                         value = end

@@ -18,9 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionscope.llm.rows import drop_rows, map_batches, may_be_in, read_table, row_key
+from mentionscope.llm.rows import drop_rows, keep, map_batches, may_be_in, read_table, row_key
 from mentionscope.llm.words import Block, text_blocks
-from mentionscope.operators.persist import freeze
 
 ORDER, SYMBOLS = 4, 40
 #: Shares of the trusted documents of a language at which the accepted range ends.
@@ -64,7 +63,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(_SIZES[ORDER], dtype=np.int64)
     for batch in batches:
         for block in text_blocks(batch["text"]):
-            total += np.bincount(_codes(block)[0], minlength=len(total))
+            np.add.at(total, _codes(block)[0], 1)
     seen = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(total[seen])], ["code", "n"])
 
@@ -135,8 +134,8 @@ def judge_by_perplexity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Per document: doc_id, key (of `row_key`), lang, perplexity, and whether it is kept.
 
     Null and empty texts have no perplexity and are rejected. Without trusted documents, all others are kept."""
-    trusted = freeze(trusted_ids(labels))
-    scored = freeze(score_documents(docs, kneser_ney(count_ngrams(docs, trusted))))
+    trusted = keep(trusted_ids(labels))
+    scored = keep(score_documents(docs, kneser_ney(count_ngrams(docs, trusted))))
     known = scored.where("n_bytes > 0").join(trusted, "doc_id", "left_semi")
     usual = known.agg(F.sum("surprise") / F.sum("n_bytes")).first()[0] or 0.0
     level = (F.col("surprise") + PRIOR_CHARS * usual) / (F.col("n_bytes") + PRIOR_CHARS)

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 16
 
 _RADIX = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_RADIX, -1, 1 << 64)
@@ -46,7 +46,7 @@ def _powers_of(base: int, size: int) -> np.ndarray:
         known = np.full(max(size, BLOCK_BYTES + 1), base, dtype=np.uint64)
         known[0] = 1
         np.multiply.accumulate(known, out=known)
-        if size <= 4 * BLOCK_BYTES:
+        if size <= 1 << 22:
             _powers[base] = known
     return known[:size]
 
