@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mentionscope.llm.near_duplicates import near_copy_groups
-from mentionscope.llm.rows import keep, map_batches, numbers, read_table, row_key, unused_name
+from mentionscope.llm.rows import keep, map_batches, may_be_in, numbers, read_table, row_key, unused_name
 from mentionscope.llm.words import Block, mix, sequence_hashes, text_blocks
 
 #: Different texts, near copies counted once, that must have a template.
@@ -157,7 +157,8 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     lines = keep(texts.transform(map_batches, _lines_in(bits, LEAF_SLOTS), f"doc_id {kind}, hash long, line int, equal long, "
                                     "needed int, leaf long, words array<long>").withColumn("body", F.xxhash64("leaf", "words")))
     # Equal lines are joined before anything is compared, so a very common one is a single row.
-    groups = keep(near_copy_groups(docs))
+    # Only texts with such a line are compared, about half of all.
+    groups = keep(near_copy_groups(docs.where(may_be_in(lines.select("hash"), row_key()["hash"]))))
     texts = keep(lines.select("leaf", "body", "hash").distinct().join(groups, "hash")
                    .select("leaf", "body", "root").distinct())
     bodies = keep(lines.groupBy("leaf", "body").agg(F.first("words").alias("words"))
