@@ -38,6 +38,11 @@ def hyperlink(url: Column, label: Column) -> Column:
                     quote_formula_text(label), F.lit('")'))
 
 
+def profile_cell(name: Column, settings) -> Column:
+    """A link to a maintainer's profile, labelled with the name."""
+    return hyperlink(F.concat(F.lit(settings.people_base_url), person_slug(name)), name)
+
+
 # Letters whose ASCII form is not their Unicode base letter.
 _EXPANSIONS = {"ß": "ss", "æ": "ae", "Æ": "AE", "œ": "oe", "Œ": "OE", "þ": "th", "Þ": "TH"}
 _SINGLE = {"ø": "o", "Ø": "O", "đ": "d", "Đ": "D", "ł": "l", "Ł": "L", "ð": "d", "Ð": "D", "ı": "i", "ħ": "h", "Ħ": "H"}

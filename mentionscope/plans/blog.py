@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from mentionscope import schemas
 from mentionscope.functions.dates import BLOG_DATE_FORMATS, SCRAPED_DATE_FORMATS, parse_date
-from mentionscope.functions.text import strip_whitespace, wrap_text
+from mentionscope.functions.text import hyperlink, strip_whitespace, wrap_text
 from mentionscope.operators.filters import exclude_self_authored, keyword_flags
 from mentionscope.operators.generators import lookback_frontier, month_frontier, page_frontier
 from mentionscope.operators.ledger_ops import new_rows
@@ -153,9 +153,15 @@ def run_blog_job(spark: SparkSession, pages: DataFrame, sites: DataFrame, ledger
     added = stage(spark, blog_mentions(pages, sites, ledger, settings), new_scratch_path(spark, "blog-new"))
     n = ledger_append(spark, ledger_form(added, settings), ledger_root)
     if n:
-        review = added.select(F.lit("").alias("use"), "in_title", "post_date", "link", "original_link", "title",
-                              wrap_text(F.col("title"), settings.title_wrap_width).alias("wrapped_title"),
-                              "author", "draft")
-        ordered = with_positions(review, sort_keys(["post_date", "title", "link"]))
-        review_export(spark, ordered.drop("title").withColumnRenamed("wrapped_title", "title"), review_path)
+        review_sheet(spark, added, review_path, settings)
     return added
+
+
+def review_sheet(spark: SparkSession, rows: DataFrame, path: str, settings: MonitorSettings) -> DataFrame:
+    """Write new rows as a review sheet with live links to the post and its original; returns it read back."""
+    cells = rows.select(
+        "link", F.col("title").alias("whole_title"), "in_title", "post_date", hyperlink(F.col("link"), F.lit("Blog Post")).alias("post_cell"),
+        hyperlink(F.col("original_link"), F.lit("Original Post")).alias("original_cell"),
+        wrap_text(F.col("title"), settings.title_wrap_width).alias("title"), "author", "draft", F.lit("").alias("approved"))
+    ordered = with_positions(cells, sort_keys(["post_date", "whole_title", "link"]))
+    return review_export(spark, ordered.select("pos", *cells.columns[2:]), path, formula_cols=("post_cell", "original_cell"))

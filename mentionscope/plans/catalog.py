@@ -427,8 +427,9 @@ def issue_context(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _drafted_issues(spark, base_dir) -> DataFrame:
     registry = _t(spark, base_dir, "package_registry")
-    empty = spark.createDataFrame([], schemas.DIGEST_LEDGER)
-    return digest.digest_candidates(_crawl(spark, base_dir), _sources(spark, base_dir), registry, empty, S)
+    sources = _sources(spark, base_dir)
+    starts = sources.select("source_type", F.col("start_date").alias("cutoff"))
+    return digest.digest_candidates(_crawl(spark, base_dir), sources, registry, starts, S)
 
 
 def digest_drafts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -525,6 +526,26 @@ def denylist_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
     return reconciliation.denylist_candidates(found, _t(spark, base_dir, "post_ledger"))
 
 
+def mention_surges(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.mention_surges(_mention_posts(spark, base_dir))
+
+
+def newsletter_uplift(spark: SparkSession, base_dir: str) -> DataFrame:
+    issues = coverage.dated_issues(_crawl(spark, base_dir), _sources(spark, base_dir), _names(spark, base_dir))
+    return coverage.newsletter_uplift(issues, _mention_posts(spark, base_dir), _t(spark, base_dir, "social_posts"))
+
+
+def maintainer_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What names each maintainer's packages in posts, newsletters and blogs."""
+    posts = reports.archive_mention_posts(_t(spark, base_dir, "social_posts"), _t(spark, base_dir, "package_registry"), S,
+                                          ("post_id", "created_at", "status_url"))
+    crawl, names = _crawl(spark, base_dir), _names(spark, base_dir)
+    issues = coverage.dated_issues(crawl, _sources(spark, base_dir), names)
+    listings = freeze(coverage.listed_blog_posts(crawl, pg.LISTING_URL))
+    return coverage.maintainer_notices(posts, issues, listings, coverage.blog_package_mentions(crawl, listings, names, S),
+                                       _tracked(spark, base_dir), S)
+
+
 def search_yield(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.search_yield(_t(spark, base_dir, "social_posts"), _names(spark, base_dir),
                                 term_pattern(S.search_terms))

@@ -121,3 +121,47 @@ def blog_package_mentions(pages: DataFrame, listings: DataFrame, names: NameTabl
 def listed_blog_posts(pages: DataFrame, listing_url: str) -> DataFrame:
     """Posts of every crawled listing page, whatever its site."""
     return archive_posts(page_pass(readable(pages.where(F.col("url").rlike(listing_url)))))
+
+
+def newsletter_uplift(issues: DataFrame, mentions: DataFrame, archive: DataFrame, days: int = 14) -> DataFrame:
+    """For each package in an issue: posts and accounts naming it in the ``days`` before and from the issue's date on.
+
+    Issues whose windows reach beyond the archive are left out.  A window becomes its days, which are join keys, and
+    posts are counted per package, day and account before the join.
+    """
+    first, last = archive.agg(F.min(F.to_date("created_at")), F.max(F.to_date("created_at"))).collect()[0]
+    whole = (F.date_sub("issue_date", days) >= F.lit(first)) & (F.date_add("issue_date", days - 1) <= F.lit(last))
+    rows = freeze(issues.where(whole).select("source_type", "issue_url", "issue_date", "highlights", F.explode("mentions").alias("package")))
+    place = F.explode(F.sequence(F.lit(-days), F.lit(days - 1))).alias("place")
+    window = rows.select("source_type", "issue_url", "package", "issue_date", place).withColumn("day", F.date_add("issue_date", F.col("place")))
+    daily = (mentions.select(F.to_date("created_at").alias("day"), "screen_name", F.explode("packages").alias("package"))
+             .groupBy("package", "day", "screen_name").agg(F.count(F.lit(1)).alias("n")))
+    key = ["source_type", "issue_url", "package"]
+    accounts = window.join(daily, ["package", "day"]).groupBy(*key, "screen_name").agg(
+        *[F.sum(F.when(side, F.col("n")).otherwise(0)).alias(name) for name, side in (("before", F.col("place") < 0), ("after", F.col("place") >= 0))])
+    counts = [F.sum(side).alias(f"n_{side}") for side in ("before", "after")]
+    counts += [F.count_if(F.col("screen_name").isNotNull() & (F.col(side) > 0)).alias(f"authors_{side}") for side in ("before", "after")]
+    found = rows.join(accounts.groupBy(*key).agg(*counts), key, "left")
+    highlighted = F.coalesce(F.array_contains("highlights", F.col("package")), F.lit(False)).alias("highlighted")
+    return found.select(*key, "issue_date", highlighted, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in (
+        "n_before", "n_after", "authors_before", "authors_after")])
+
+
+def maintainer_notices(posts: DataFrame, issues: DataFrame, listings: DataFrame, blog_packages: DataFrame, tracked: DataFrame,
+                       settings: MonitorSettings) -> DataFrame:
+    """(maintainer, source, url, item_date, packages) of everything that names a maintainer's packages.
+
+    Items that share an address are one, with the earliest date.  ``packages`` lists those of the maintainer only, so
+    it is no longer than what one person maintains.
+    """
+    listed = exclude_self_authored(listings, settings.keyword).select(
+        "link", parse_date(F.col("date_text"), BLOG_DATE_FORMATS).alias("item_date")).groupBy("link").agg(F.min("item_date").alias("item_date"))
+    named = posts.select(F.lit("social").alias("source"), F.col("status_url").alias("url"), F.to_date("created_at").alias("item_date"), "packages")
+    named = named.union(issues.select(F.lit("digest"), "issue_url", "issue_date", "mentions"))
+    blogs = blog_packages.join(listed, "link", "left").select(F.lit("blog"), "link", "item_date", F.array("package"))
+    named = freeze(named.union(blogs))
+    dates = named.groupBy("source", "url").agg(F.min("item_date").alias("item_date"))
+    owners = tracked.where(F.col("maintainer").isNotNull()).select(F.col("name").alias("package"), "maintainer").distinct()
+    rows = named.select("source", "url", F.explode("packages").alias("package")).distinct().join(broadcast_if_small(owners), "package")
+    found = rows.groupBy("maintainer", "source", "url").agg(F.array_sort(F.collect_set("package")).alias("packages"))
+    return found.join(dates, ["source", "url"]).select("maintainer", "source", "url", "item_date", "packages")

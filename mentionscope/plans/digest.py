@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from mentionscope import schemas
 from mentionscope.functions.dates import ISSUE_DATE_FORMATS, parse_date
 from mentionscope.functions.matching import NameTable, joined_matches
+from mentionscope.functions.text import hyperlink, profile_cell
 from mentionscope.operators.filters import issue_url_filter, since_cutoff
 from mentionscope.operators.ledger_ops import new_rows, source_high_water
 from mentionscope.operators.mentions import (aligned_maintainers, highlight_flag, mention_counts, registry_index,
@@ -141,11 +142,11 @@ def explode_issue(issues: DataFrame) -> DataFrame:
     return rows.withColumn("pos", (F.col("pos") + 1).cast("int"))
 
 
-def digest_candidates(pages: DataFrame, sources: DataFrame, registry: DataFrame, ledger: DataFrame,
+def digest_candidates(pages: DataFrame, sources: DataFrame, registry: DataFrame, cutoffs: DataFrame,
                       settings: MonitorSettings) -> DataFrame:
+    """All rows of issues on or after their source's cutoff, before the ledger is applied."""
     tracked = registry_scan(registry, settings.deny_packages)
     index = registry_index(first_maintainers(tracked))
-    cutoffs = source_high_water(sources, ledger)
     issues = listed_issues(pages, sources).join(broadcast_if_small(cutoffs), "source_type")
     issues = since_cutoff(issues, "issue_date", F.col("cutoff"))
     counted = mention_counts(issue_packages(pages, issues, index.names))
@@ -161,10 +162,10 @@ def digest_candidates(pages: DataFrame, sources: DataFrame, registry: DataFrame,
 def digest_mentions(pages: DataFrame, sources: DataFrame, registry: DataFrame, ledger: DataFrame,
                     settings: MonitorSettings = DEFAULT_SETTINGS) -> DataFrame:
     """New (issue, package) rows of the newsletter job (lazy)."""
-    candidates = digest_candidates(pages, sources, registry, ledger, settings)
+    cutoffs = freeze(source_high_water(sources, ledger))
+    candidates = digest_candidates(pages, sources, registry, cutoffs, settings)
     # Only ledger rows on or after their source's cutoff can equal a candidate.
-    cutoffs = broadcast_if_small(source_high_water(sources, ledger))
-    reachable = ledger.join(cutoffs, "source_type").where(F.col("issue_date") >= F.col("cutoff"))
+    reachable = ledger.join(broadcast_if_small(cutoffs), "source_type").where(F.col("issue_date") >= F.col("cutoff"))
     return new_rows(candidates, reachable, LEDGER_KEYS).select(*OUTPUT_COLUMNS)
 
 
@@ -181,8 +182,17 @@ def run_digest_job(spark: SparkSession, pages: DataFrame, sources: DataFrame, re
                   new_scratch_path(spark, "digest-new"))
     n = ledger_append(spark, ledger_form(added), ledger_root)
     if n:
-        review = added.select(F.lit("").alias("use"), "source_type", "issue_url", "issue_date", "package",
-                              "highlighted", "maintainer", "draft", F.lit("").alias("media"))
-        ordered = with_positions(review, sort_keys(["issue_date", "source_type", "package", "issue_url"]))
-        review_export(spark, ordered, review_path)
+        review_sheet(spark, added, review_path, settings)
     return added
+
+
+def review_sheet(spark: SparkSession, rows: DataFrame, path: str, settings: MonitorSettings) -> DataFrame:
+    """Write new rows as a review sheet with live links to issue, docs and maintainer; returns it read back."""
+    cells = rows.select(
+        "source_type", "issue_url", hyperlink(F.col("issue_url"), F.lit("Original Post")).alias("issue_cell"), "issue_date",
+        "package", "highlighted", hyperlink(docs_url(F.col("package"), settings), F.lit("Docs Link Work?")).alias("docs_cell"),
+        profile_cell(F.col("maintainer"), settings).alias("maintainer_cell"), "draft",
+        F.lit("").alias("approved"), F.lit("").alias("media"))
+    ordered = with_positions(cells, sort_keys(["issue_date", "source_type", "package", "issue_url"]))
+    return review_export(spark, ordered.select("pos", *[c for c in cells.columns if c != "issue_url"]), path,
+                         formula_cols=("issue_cell", "docs_cell", "maintainer_cell"))

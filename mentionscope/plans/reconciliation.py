@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from mentionscope.functions.matching import joined_matches, name_table
 from mentionscope.operators.filters import author_denylist, original_posts
@@ -13,6 +14,7 @@ from mentionscope.operators.persist import freeze
 from mentionscope.operators.sizing import broadcast_if_small
 from mentionscope.plans.social import social_candidates
 from mentionscope.settings import MonitorSettings
+from mentionscope.sources.ledger import ledger_rewrite, ledger_scan
 from mentionscope.sources.registry import registry_scan
 
 
@@ -66,14 +68,17 @@ def social_ledger_reconciliation(posts: DataFrame, registry: DataFrame, ledger:
     return urls.select("post_url", status.alias("status"), "packages_now").where(F.col("status").isNotNull())
 
 
+def even_text(text: Column) -> Column:
+    return F.trim(F.regexp_replace(text, r"\s+", " "))
+
+
 def review_items(ledger: DataFrame, source: str, date: str, subject: str, url: str) -> DataFrame:
     """Ledger rows in the form that all three ledgers share: source, item_date, subject, url, draft, mark.
 
     White space in the subject is evened out, so that wrapping makes no difference; ``mark`` is the reviewer's, trimmed
     and in lower case, NULL if there is none."""
-    even = F.trim(F.regexp_replace(subject, r"\s+", " "))
     mark = F.lower(F.trim("approved"))
-    return ledger.select(F.lit(source).alias("source"), F.to_date(date).alias("item_date"), even.alias("subject"),
+    return ledger.select(F.lit(source).alias("source"), F.to_date(date).alias("item_date"), even_text(F.col(subject)).alias("subject"),
                          F.col(url).alias("url"), "draft", F.when(mark != "", mark).alias("mark"))
 
 
@@ -115,3 +120,30 @@ def denylist_candidates(candidates: DataFrame, ledger: DataFrame) -> DataFrame:
     counts = counts.union(reported.groupBy("kind", "name").agg(
         zero, F.count(F.lit(1)), F.count_if(F.col("yes")), F.count_if(F.col("no") & ~F.col("yes"))))
     return counts.groupBy("kind", "name").agg(*[F.sum(c).alias(c) for c in counts.columns[2:]])
+
+
+# The columns of each ledger that make up its review items.
+REVIEW_FORMS = {"social": ("posted_at", "packages", "post_url"), "digest": ("issue_date", "package", "issue_url"),
+                "blog": ("post_date", "title", "link")}
+
+
+def import_marks(spark: SparkSession, ledger_root: str, schema: StructType, source: str, sheet: DataFrame) -> None:
+    """Carry the marks of a returned review sheet into its ledger, keeping every row and all other columns.
+
+    A mark holds for every row of its item.  If marks differ, y wins, then n, then the first in binary order.  An item
+    without a mark keeps what it has, and importing a sheet again changes nothing.
+    """
+    form = REVIEW_FORMS[source]
+    rank = F.when(F.col("mark") == "y", 0).when(F.col("mark") == "n", 1).otherwise(2)
+    marks = review_items(sheet, source, *form).where(F.col("mark").isNotNull()).groupBy(F.struct(*ITEM_KEY).alias("item")).agg(
+        F.min(F.struct(rank.alias("rank"), "mark"))["mark"].alias("mark"))
+    ledger = ledger_scan(spark, ledger_root, schema)
+    item = F.struct(F.lit(source).alias("source"), F.to_date(form[0]).alias("item_date"), even_text(F.col(form[1])).alias("subject"),
+                    F.col(form[2]).alias("url"))
+    marked = ledger.withColumn("item", item).join(marks, "item", "left").withColumn("approved", F.coalesce("mark", "approved"))
+    ledger_rewrite(spark, marked.select(*schema.fieldNames()), ledger_root)
+
+
+def item_marks(items: DataFrame) -> DataFrame:
+    """Per review item: the mark its ledger rows carry and how many rows there are."""
+    return items.groupBy(*ITEM_KEY).agg(F.min("mark").alias("approved"), F.count(F.lit(1)).alias("n_rows"))

@@ -17,6 +17,7 @@ from mentionscope.functions.dates import nearest_second
 from mentionscope.functions.matching import NameTable, has_term, name_table
 from mentionscope.operators.filters import original_posts
 from mentionscope.operators.mentions import explode_mentions, mention_posts, mentions_all, with_packages
+from mentionscope.operators.persist import freeze
 from mentionscope.operators.sizing import broadcast_if_small
 from mentionscope.settings import DEFAULT_SETTINGS, MonitorSettings
 from mentionscope.sources.registry import registry_scan
@@ -30,10 +31,10 @@ def tracked_names(registry: DataFrame, settings: MonitorSettings = DEFAULT_SETTI
     return name_table(registry_scan(registry, settings.deny_packages))
 
 
-def archive_mention_posts(posts: DataFrame, registry: DataFrame,
-                          settings: MonitorSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """(post_id, created_at, screen_name, packages) of every mention post in the archive."""
-    return mention_posts(posts, tracked_names(registry, settings), settings.deny_authors)
+def archive_mention_posts(posts: DataFrame, registry: DataFrame, settings: MonitorSettings = DEFAULT_SETTINGS,
+                          columns: tuple[str, ...] = ("post_id", "created_at", "screen_name")) -> DataFrame:
+    """The columns and the packages of every mention post in the archive."""
+    return mention_posts(posts, tracked_names(registry, settings), settings.deny_authors, columns)
 
 
 def package_rows(mentions: DataFrame) -> DataFrame:
@@ -169,6 +170,21 @@ def post_candidates(posts: DataFrame, registry: DataFrame, settings: MonitorSett
                       nearest_second(F.col("created_at")).alias("posted_at"))
 
 
+def mention_surges(mentions: DataFrame, days: int = 28, least: int = 5, times: int = 3) -> DataFrame:
+    """Per package and day: posts, those of the ``days`` before, and whether the day stands out.
+
+    It does with at least ``least`` posts and more than ``times`` the daily average before.  The archive's first days
+    have too little before them and are left out.  Posts are counted per day first, so a window slides over days."""
+    day = F.to_date("created_at").alias("day")
+    mentions = freeze(mentions.select(day, "packages"))
+    first = mentions.agg(F.min("day")).collect()[0][0]
+    daily = package_rows(mentions).groupBy("package", "day").agg(F.count(F.lit(1)).alias("n_posts"))
+    before = Window.partitionBy("package").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    rows = daily.withColumn("n_before", F.coalesce(F.sum("n_posts").over(before), F.lit(0)))
+    stands_out = (F.col("n_posts") >= least) & (F.col("n_posts") * days > times * F.col("n_before"))
+    return rows.where(F.date_sub("day", days) >= F.lit(first)).select("package", "day", "n_posts", "n_before", stands_out.alias("is_surge"))
+
+
 def search_yield(posts: DataFrame, names: NameTable, term_regex: str) -> DataFrame:
     """Per UTC day: original posts the search terms find, and how many of them name a tracked package.
 

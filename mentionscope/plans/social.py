@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from mentionscope import schemas
 from mentionscope.functions.dates import nearest_second
 from mentionscope.functions.matching import NameTable, has_term, term_pattern
-from mentionscope.functions.text import hyperlink, wrap_text
+from mentionscope.functions.text import hyperlink, profile_cell, quote_formula_text, wrap_text
 from mentionscope.operators.filters import author_denylist, original_posts
 from mentionscope.operators.ledger_ops import new_rows, resume_point
 from mentionscope.operators.mentions import credit, mentions_all, registry_index
@@ -92,12 +92,18 @@ def newest_row(spark: SparkSession, ledger_root: str, ledger: DataFrame) -> Data
 
 def social_mentions(posts: DataFrame, registry: DataFrame, ledger: DataFrame, runs: DataFrame,
                     settings: MonitorSettings = DEFAULT_SETTINGS, newest: DataFrame | None = None) -> DataFrame:
-    """New rows of the social job (lazy): candidates since the resume point minus the ledger.
+    """New rows of the social job (lazy): candidates since the resume point minus the ledger."""
+    return new_mentions(posts, registry, ledger, runs, settings, newest).select(*OUTPUT_COLUMNS)
+
+
+def new_mentions(posts: DataFrame, registry: DataFrame, ledger: DataFrame, runs: DataFrame,
+                 settings: MonitorSettings, newest: DataFrame | None = None) -> DataFrame:
+    """The new rows with ``n_maintainers``, the number of people in ``credit``.
 
     ``newest`` may hold the ledger's newest ``posted_at``, which saves reading the ledger for it."""
     cutoff = resume_cutoff(ledger if newest is None else newest, runs, settings)
     candidates = social_candidates(posts, registry, settings, cutoff, settings.as_of)
-    return new_rows(candidates, reachable_keys(ledger, cutoff), LEDGER_KEYS).select(*OUTPUT_COLUMNS)
+    return new_rows(candidates, reachable_keys(ledger, cutoff), LEDGER_KEYS).select(*OUTPUT_COLUMNS, "n_maintainers")
 
 
 def reachable_keys(ledger: DataFrame, cutoff: dt.datetime | None) -> DataFrame:
@@ -130,17 +136,31 @@ def review_layout(rows: DataFrame, settings: MonitorSettings) -> DataFrame:
         "credit", "draft", F.lit("").alias("media"), "post_url")
 
 
+def review_sheet(spark: SparkSession, rows: DataFrame, path: str, settings: MonitorSettings) -> DataFrame:
+    """Write the rows of :func:`new_mentions` as a review sheet with live links; returns it read back.
+
+    A post that credits one maintainer links their profile; several are named in one cell."""
+    people = F.when(F.col("n_maintainers") == 1, profile_cell(F.col("credit"), settings)).otherwise(
+        F.concat(F.lit('="'), quote_formula_text(F.col("credit")), F.lit('"')))
+    cells = rows.select(
+        "packages", "posted_at", "post_url",
+        hyperlink(F.concat(F.lit(settings.social_base_url), F.col("author")), F.col("author")).alias("author_cell"), "text",
+        hyperlink(F.col("post_url"), F.lit("post")).alias("post_cell"), people.alias("maintainer_cell"), "draft",
+        F.lit("").alias("approved"), F.lit("").alias("media"))
+    ordered = with_positions(cells, sort_keys(["packages", "posted_at", "post_url"]))
+    return review_export(spark, ordered.select("pos", *[c for c in cells.columns if c != "post_url"]), path,
+                         formula_cols=("author_cell", "post_cell", "maintainer_cell"))
+
+
 def run_social_job(spark: SparkSession, posts: DataFrame, registry: DataFrame, ledger_root: str,
                    runs_root: str, review_path: str, settings: MonitorSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Run the social job against a ledger folder and a run-log folder; returns the rows added."""
     ledger = ledger_scan(spark, ledger_root, schemas.POST_LEDGER)
     runs = ledger_scan(spark, runs_root, schemas.RUN_LOG)
-    fresh = social_mentions(posts, registry, ledger, runs, settings, newest_row(spark, ledger_root, ledger))
+    fresh = new_mentions(posts, registry, ledger, runs, settings, newest_row(spark, ledger_root, ledger))
     added = stage(spark, fresh, new_scratch_path(spark, "social-new"))
     n = ledger_append(spark, ledger_form(added, settings), ledger_root, rows=added.count())
     run_stamp(spark, runs_root, "social", settings.as_of, n)
     if n:
-        ordered = with_positions(review_layout(added, settings),
-                                 sort_keys(["packages", "posted_at", "post_url"]))
-        review_export(spark, ordered.drop("post_url"), review_path, formula_cols=("author", "post"))
-    return added
+        review_sheet(spark, added, review_path, settings)
+    return added.select(*OUTPUT_COLUMNS)
