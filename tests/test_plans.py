@@ -11,6 +11,8 @@ PAGE_JOBS = {
     "blog_site_activity", "digest_index", "issue_url_filter", "content_anchors", "highlight_anchors",
     "mentions_first_per_anchor", "mention_counts", "highlight_flag", "union_sources", "issue_context",
     "digest_drafts", "issue_body", "digest_issues", "newsletter_package_history", "cross_source_mentions",
+    "coverage_report", "digest_source_health", "blog_mentions_history", "blog_package_mentions", "newsletter_uplift",
+    "maintainer_notices",
 }
 JOBS = sorted(n for n in dir(catalog) if not n.startswith("_") and callable(getattr(catalog, n))
               and getattr(getattr(catalog, n), "__module__", "") == catalog.__name__
