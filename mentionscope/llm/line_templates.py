@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mentionscope.llm.near_duplicates import near_copy_groups
-from mentionscope.llm.rows import keep, map_batches, may_be_in, numbers, read_table, row_key, unused_name
+from mentionscope.llm.rows import keep, map_batches, numbers, read_table, row_key, unused_name
 from mentionscope.llm.words import Block, mix, sequence_hashes, text_blocks
 
 #: Different texts, near copies counted once, that must have a template.
@@ -72,8 +72,10 @@ def _leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batch["text"]):
             doc, _, _, size, leaf, *_ = _lines(block)
             texts = batch["hash"].slice(block.first_row, block.n_docs).to_numpy()
-            rows = np.unique(np.column_stack((leaf, texts[doc], texts_needed(size))), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(column.copy()) for column in rows.T], ["leaf", "hash", "needed"])
+            # Lines of a leaf are equally long, so leaf and document tell the rows apart.
+            _, own = np.unique(mix(leaf.view(np.uint64) + mix(doc.astype(np.uint64))), return_index=True)
+            yield pa.RecordBatch.from_arrays([pa.array(leaf[own]), pa.array(texts[doc[own]]), pa.array(texts_needed(size[own]).astype(np.int64))],
+                                             ["leaf", "hash", "needed"])
 
 
 def _lines_in(bits: np.ndarray, slots: int):
@@ -158,7 +160,7 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
                                     "needed int, leaf long, words array<long>").withColumn("body", F.xxhash64("leaf", "words")))
     # Equal lines are joined before anything is compared, so a very common one is a single row.
     # Only texts with such a line are compared, about half of all.
-    groups = keep(near_copy_groups(docs.where(may_be_in(lines.select("hash"), row_key()["hash"]))))
+    groups = keep(near_copy_groups(docs, lines))
     texts = keep(lines.select("leaf", "body", "hash").distinct().join(groups, "hash")
                    .select("leaf", "body", "root").distinct())
     bodies = keep(lines.groupBy("leaf", "body").agg(F.first("words").alias("words"))

@@ -58,8 +58,10 @@ def _sets(block: Block, length: int) -> tuple[np.ndarray, np.ndarray]:
     return values[new], np.searchsorted(docs[new], np.arange(block.n_docs + 1))
 
 
-def _sign(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _sign(batches: Iterator[pa.RecordBatch], length: int, bits: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        if bits is not None:
+            batch = _wanted(batch, bits)
         for block in text_blocks(batch["text"], lower=True):
             values, bounds = _sets(block, length)
             sizes = np.diff(bounds)
@@ -78,11 +80,22 @@ def _sign(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordB
                 ["doc_id", "hash", "n_shingles", "node", "signature"])
 
 
-def sign_documents(docs: DataFrame, length: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id, hash (of `row_key`), n_shingles, node (names the shingle set) and signature of every document."""
+def _wanted(batch: pa.RecordBatch, bits: np.ndarray) -> pa.RecordBatch:
+    """The rows whose hash is in a filter of `slot_bits`."""
+    return batch.filter(pa.array(has_slot(bits, batch["hash"].to_numpy() & (FILTER_SLOTS - 1))))
+
+
+def hash_bits(hashes: DataFrame) -> np.ndarray:
+    """The filter for the text hashes in the column `hash`."""
+    return slot_bits(hashes.select(F.col("hash").bitwiseAND(FILTER_SLOTS - 1).cast("int").alias("slot")))
+
+
+def sign_documents(docs: DataFrame, length: int = SHINGLE_WORDS, bits: np.ndarray | None = None) -> DataFrame:
+    """doc_id, hash (of `row_key`), n_shingles, node (names the shingle set) and signature of every document, or of
+    those in the filter."""
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", row_key()["hash"].alias("hash"), F.col("text").cast("string")).transform(
-        map_batches, lambda batches: _sign(batches, length), f"doc_id {kind}, hash long, n_shingles long, node long, signature binary")
+        map_batches, lambda batches: _sign(batches, length, bits), f"doc_id {kind}, hash long, n_shingles long, node long, signature binary")
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,7 +124,7 @@ def neighbourhoods(signed: DataFrame) -> DataFrame:
 def _shingle_rows(batches: Iterator[pa.RecordBatch], length: int, bits: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The shingles of texts whose hash is in the filter."""
     for batch in batches:
-        batch = batch.filter(pa.array(has_slot(bits, batch["hash"].to_numpy() & (FILTER_SLOTS - 1))))
+        batch = _wanted(batch, bits)
         for block in text_blocks(batch["text"], lower=True):
             values, bounds = _sets(block, length)
             sets = [values[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
@@ -179,7 +192,7 @@ def verified_links(docs: DataFrame, signed: DataFrame, near: DataFrame, length:
                                                     F.ceil(F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     members = keep(members.join(blocks, "root").select("node", "root", "blocks", "key.*"))
     texts = docs.select("doc_id", row_key()["hash"].alias("hash"), F.col("text").cast("string"))
-    bits = slot_bits(members.select(F.col("hash").bitwiseAND(FILTER_SLOTS - 1).cast("int").alias("slot")))
+    bits = hash_bits(members)
     kind = docs.schema["doc_id"].dataType.simpleString()
     sets = texts.transform(map_batches, lambda batches: _shingle_rows(batches, length, bits),
                              f"doc_id {kind}, hash long, shingles binary")
@@ -193,9 +206,11 @@ def verified_links(docs: DataFrame, signed: DataFrame, near: DataFrame, length:
             .transform(map_batches, _compare, "a long, b long"))
 
 
-def near_copy_groups(docs: DataFrame, length: int = SHINGLE_WORDS) -> DataFrame:
-    """hash (of `row_key`) and root, equal for near copies, of every different text with words, whatever its ids."""
-    signed = keep(sign_documents(docs, length))
+def near_copy_groups(docs: DataFrame, hashes: DataFrame, length: int = SHINGLE_WORDS) -> DataFrame:
+    """hash (of `row_key`) and root, equal for near copies, of every different text with words, whatever its ids.
+
+    Texts whose hash is not in the column `hash` of `hashes` are left out, but for a few that do no harm."""
+    signed = keep(sign_documents(docs, length, hash_bits(hashes)))
     roots = connected_components(verified_links(docs, signed, keep(neighbourhoods(signed)), length))
     return (signed.where("n_shingles > 0").select("hash", "node").distinct().join(roots, "node", "left")
             .select("hash", F.coalesce("root", "node").alias("root")))
