@@ -218,7 +218,7 @@ def score_documents(docs: DataFrame, log_probability: np.ndarray, words: DataFra
                     count = np.maximum(trusted[place[known]] - own, 0)
                     gain[known] = level.gain(count, spelling[known])
                     avoided = np.bincount(doc[known], weights=level.avoided(count, other[place[known]]), minlength=n)
-                    columns += [pa.array(surprise - np.bincount(doc, weights=gain, minlength=n)), pa.array(avoided)]
+                    columns += [pa.array(surprise - np.bincount(doc, weights=gain, minlength=n)), pa.array(avoided.astype(float))]
                 asked = np.zeros(0, dtype=np.int64)
                 if bits is not None:
                     asked = np.flatnonzero(~known)
