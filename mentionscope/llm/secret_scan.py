@@ -3,11 +3,13 @@
 A rule is a lead (the words or the prefix that give a secret away) and the characters of the
 secret's value, with a least length. All rules are compiled into one automaton that reads each
 byte of a text once and tells whether any line of it can hold a secret. Only texts and lines
-where it does are looked at again, to place the spans. No rule crosses a line break.
+where it does are looked at again, to place the spans. No rule crosses a line break, but for private keys: their span goes
+on over the lines of the key to its END line, or to the last line of base64 if there is none.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -30,6 +32,8 @@ class Rule:
     value: str
     least: int
     any_case: bool = False
+    more_lines: str | None = None  # the span takes in the lines after it that match this, white space around them aside
+    last_line: str | None = None  # and ends with a line that begins with this
 
 
 BASE_RULES = [
@@ -38,7 +42,8 @@ BASE_RULES = [
     Rule("hex", "", "[0-9a-f]", 16),
 ]
 MORE_RULES = [
-    Rule("private_key", "-----BEGIN ([A-Z0-9]+ )*PRIVATE KE", "Y", 1),
+    Rule("private_key", "-----BEGIN ([A-Z0-9]+ )*PRIVATE KE", "Y", 1,
+         more_lines=r"[A-Za-z0-9+/]*=*|(Proc-Type|DEK-Info): .*", last_line="-----END [A-Z0-9 ]*PRIVATE KEY-----"),
     Rule("code_host", "(gh[oprsu]_|glpat-)", "[A-Za-z0-9_-]", 20),
     Rule("chat", "xox[abeprs]-", "[A-Za-z0-9-]", 20),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.", "[A-Za-z0-9_-]", 10),
@@ -57,6 +62,8 @@ def build_scanner(rules: list[Rule]) -> Callable[[], Callable[[bytes], list[Span
                             [r.any_case for r in rules], anywhere=True)
     leads = compile_patterns([r.lead for r in rules], [r.any_case for r in rules])
     values = [compile_patterns([r.value], [False]) for r in rules]
+    blocks = {r.kind: (re.compile(r.more_lines.encode()), re.compile(r.last_line.encode()))
+              for r in rules if r.more_lines and r.last_line}
     members = [frozenset(b for b in range(256) if v.accepts[v.moves[0, b]]) for v in values]
 
     def scanner() -> Callable[[bytes], list[Span]]:
@@ -99,12 +106,25 @@ def build_scanner(rules: list[Rule]) -> Callable[[], Callable[[bytes], list[Span
         def scan(text: bytes) -> list[Span]:
             if not hits[reduce(getitem, text, start)[256]]:
                 return []
-            found, offset = [], 0
+            found, offset, block = [], 0, None
             for line in text.split(b"\n"):
+                if block is not None:
+                    kind, first, _ = found[block]
+                    more, last = blocks[kind]
+                    content = line.strip()
+                    closing = last.match(content)
+                    body = closing or more.fullmatch(content)
+                    if body and content:
+                        indent = len(line) - len(line.lstrip())
+                        found[block] = (kind, first, offset + indent + len(body[0].decode()))
+                    if closing or not body:
+                        block = None
                 if hits[reduce(getitem, line, start)[256]]:
                     for kind, begin, end in spans_of(line):
                         first = offset + len(line[:begin].decode())
                         found.append((kind, first, first + end - begin))
+                        if kind in blocks:
+                            block = len(found) - 1
                 offset += len(line.decode()) + 1
             return found
 
