@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from mentionscope.functions.dates import BLOG_DATE_FORMATS, ISSUE_DATE_FORMATS, parse_date
 from mentionscope.functions.matching import NameTable, joined_matches
@@ -126,25 +127,47 @@ def listed_blog_posts(pages: DataFrame, listing_url: str) -> DataFrame:
 def newsletter_uplift(issues: DataFrame, mentions: DataFrame, archive: DataFrame, days: int = 14) -> DataFrame:
     """For each package in an issue: posts and accounts naming it in the ``days`` before and from the issue's date on.
 
-    Issues whose windows reach beyond the archive are left out.  A window becomes its days, which are join keys, and
-    posts are counted per package, day and account before the join.
+    Issues whose windows reach beyond the archive are left out.  Windows are counted once per package and date, however
+    many issues share them, and no post is copied into its windows.
     """
     first, last = archive.agg(F.min(F.to_date("created_at")), F.max(F.to_date("created_at"))).collect()[0]
     whole = (F.date_sub("issue_date", days) >= F.lit(first)) & (F.date_add("issue_date", days - 1) <= F.lit(last))
-    rows = freeze(issues.where(whole).select("source_type", "issue_url", "issue_date", "highlights", F.explode("mentions").alias("package")))
-    place = F.explode(F.sequence(F.lit(-days), F.lit(days - 1))).alias("place")
-    window = rows.select("source_type", "issue_url", "package", "issue_date", place).withColumn("day", F.date_add("issue_date", F.col("place")))
-    daily = (mentions.select(F.to_date("created_at").alias("day"), "screen_name", F.explode("packages").alias("package"))
-             .groupBy("package", "day", "screen_name").agg(F.count(F.lit(1)).alias("n")))
-    key = ["source_type", "issue_url", "package"]
-    accounts = window.join(daily, ["package", "day"]).groupBy(*key, "screen_name").agg(
-        *[F.sum(F.when(side, F.col("n")).otherwise(0)).alias(name) for name, side in (("before", F.col("place") < 0), ("after", F.col("place") >= 0))])
-    counts = [F.sum(side).alias(f"n_{side}") for side in ("before", "after")]
-    counts += [F.count_if(F.col("screen_name").isNotNull() & (F.col(side) > 0)).alias(f"authors_{side}") for side in ("before", "after")]
-    found = rows.join(accounts.groupBy(*key).agg(*counts), key, "left")
+    named = issues.where(whole).select("source_type", "issue_url", "issue_date", "highlights", F.explode("mentions").alias("package"))
     highlighted = F.coalesce(F.array_contains("highlights", F.col("package")), F.lit(False)).alias("highlighted")
-    return found.select(*key, "issue_date", highlighted, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in (
-        "n_before", "n_after", "authors_before", "authors_after")])
+    rows = freeze(named.select("source_type", "issue_url", "package", "issue_date", highlighted))
+    posts = mentions.select(F.to_date("created_at").alias("day"), "screen_name", F.explode("packages").alias("package"))
+    counts = window_counts(posts, rows.select("package", F.col("issue_date").alias("day")).distinct(), days)
+    found = rows.join(counts.withColumnRenamed("day", "issue_date"), ["package", "issue_date"], "left")
+    return found.select("source_type", "issue_url", "package", "issue_date", "highlighted", *[
+        F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_before", "n_after", "authors_before", "authors_after")])
+
+
+def window_counts(posts: DataFrame, wanted: DataFrame, days: int) -> DataFrame:
+    """Posts and distinct accounts per package in the ``days`` before, and from, each (package, day) of ``wanted``.
+
+    ``posts`` has a row (package, day, screen_name) per post and package.  A post enters the count of the days before at
+    the day after it and leaves it ``days`` later; an account's earlier post leaves it when a later one enters, so it
+    counts once.  Sums of these changes over time are the counts.  The days from a date on are the days before a later one.
+    """
+    daily = posts.where(F.col("day").isNotNull()).groupBy("package", "screen_name", "day").agg(F.count(F.lit(1)).alias("n"))
+    later = F.lead("day").over(Window.partitionBy("package", "screen_name").orderBy("day"))
+    known = F.col("screen_name").isNotNull().cast("int")
+    change = lambda day, n, authors: F.struct(F.date_add(day, 1).alias("day"), n.cast("bigint").alias("n"), authors.cast("bigint").alias("authors"))
+    gone = F.date_add("day", days)
+    changes = (daily.withColumn("later", later)
+               .select("package", F.inline(F.array(change("day", F.col("n"), known), change(gone, -F.col("n"), F.lit(0)),
+                                                   change(F.least(gone, "later"), F.lit(0), -known))))
+               .groupBy("package", "day").agg(F.sum("n").alias("n"), F.sum("authors").alias("authors")))
+    nothing = F.lit(0).cast("bigint")
+    names = ("n_before", "authors_before", "n_after", "authors_after")
+    side = lambda day, *values: F.struct(day.alias("day"), *[v.alias(name) for v, name in zip(values, names, strict=True)])
+    sides = changes.select("package", F.inline(F.array(
+        side(F.col("day"), F.col("n"), F.col("authors"), nothing, nothing),
+        side(F.date_sub("day", days), nothing, nothing, F.col("n"), F.col("authors")))), F.lit(False).alias("wanted"))
+    asked = wanted.select("package", "day", *[nothing.alias(name) for name in names], F.lit(True).alias("wanted"))
+    per_day = sides.union(asked).groupBy("package", "day").agg(*[F.sum(c).alias(c) for c in names], F.max("wanted").alias("wanted"))
+    so_far = Window.partitionBy("package").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_day.select("package", "day", "wanted", *[F.sum(c).over(so_far).alias(c) for c in names]).where("wanted").drop("wanted")
 
 
 def maintainer_notices(posts: DataFrame, issues: DataFrame, listings: DataFrame, blog_packages: DataFrame, tracked: DataFrame,

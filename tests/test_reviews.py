@@ -111,3 +111,23 @@ def test_newsletter_uplift(spark):
     found = {(r.issue_url, r.package, r.highlighted, r.n_before, r.n_after, r.authors_before, r.authors_after)
              for r in coverage.newsletter_uplift(issues, posts, posts).collect()}
     assert found == {("in", "geo", True, 3, 2, 1, 2), ("in", "none", False, 0, 0, 0, 0), ("next", "bird", False, 0, 1, 0, 1)}
+
+
+def most_rows(plan):
+    """The largest number of rows that any step of an executed plan gave out."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return most_rows(plan.executedPlan())
+    below = [plan.plan()] if kind.endswith("QueryStageExec") else [plan.children().apply(i) for i in range(plan.children().size())]
+    rows = plan.metrics().get("numOutputRows")
+    return max([rows.get().value() if rows.isDefined() else 0, *map(most_rows, below)])
+
+
+def test_newsletter_uplift_does_not_pair_issues_with_posts(spark):
+    """Fifty issues and three hundred accounts, made up for the test, name one package within a few days."""
+    issues = spark.createDataFrame([("w", f"i{i}", day(2024, 1, 15), ["geo"], None) for i in range(50)],
+                                   "source_type string, issue_url string, issue_date date, mentions array<string>, highlights array<string>")
+    posts = mentions(spark, [(0, "a", ["bird"]), (29, "a", ["bird"]), *((d, f"a{i}", ["geo"]) for i in range(300) for d in (3, 12, 16, 27 + i % 2))])
+    found = coverage.newsletter_uplift(issues, posts, posts)
+    assert {tuple(r)[4:] for r in found.collect()} == {(False, 600, 450, 300, 300)} and found.count() == 50
+    assert most_rows(found._jdf.queryExecution().executedPlan()) < 5000
