@@ -64,18 +64,23 @@ def batch_writer(spark: SparkSession, index: RegistryIndex, settings: MonitorSet
     """The ``foreachBatch`` function.  Names are matched here, since matching aggregates."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        # Several steps below read the matched posts; their names are looked up once.
+        one = matched_posts(batch).persist()
         try:
-            _write(batch, batch_id)
+            _write(one, batch_id)
         finally:
+            one.unpersist()
             batch.unpersist()
 
-    def _write(batch: DataFrame, batch_id: int) -> None:
+    def matched_posts(batch: DataFrame) -> DataFrame:
         one = mentions_all(batch, index.names).select(
             "post_id", F.col("status_url").alias("post_url"), "packages",
             nearest_second(F.col("created_at")).alias("posted_at"), F.col("screen_name").alias("author"),
             wrap_text(F.col("text"), settings.post_wrap_width).alias("text"))
-        one = one.groupBy("post_url").agg(
+        return one.groupBy("post_url").agg(
             F.min_by(F.struct("packages", "posted_at", "author", "text"), "post_id").alias("r")).select("post_url", "r.*")
+
+    def _write(one: DataFrame, batch_id: int) -> None:
         drafted = credit(one, index, key="post_url").withColumn(
             "draft", post_draft(F.col("packages"), F.col("author"), settings)).withColumn(
             "packages", F.array_join("packages", "\n"))

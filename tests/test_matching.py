@@ -115,3 +115,10 @@ def test_checks_the_piece_after_the_longest_name(spark):
     # The longest name ends with a non-word character, so the piece after it decides.
     got = _join_match(spark, ["end.x", "end. x", "x.dot", "a .dot"], ["end.", ".dot"])
     assert got == {0: [], 1: ["end."], 2: [], 3: [".dot"]}
+
+
+def test_each_text_is_split_once(spark):
+    texts = spark.createDataFrame([(1, "birds and taxa")], "id long, body string").repartition(1)
+    table = name_table(spark.createDataFrame([("birds",)], "name string"))
+    plan = joined_matches(texts, ["id"], "body", table)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all(coalesce(body") == 1
