@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mentionscope import schemas
-from mentionscope.functions.matching import NameTable, name_table
+from mentionscope.functions.matching import NameTable, joined_matches, name_table
 from mentionscope.operators.filters import author_denylist, original_posts
-from mentionscope.operators.mentions import mentions_all
 from mentionscope.settings import DEFAULT_SETTINGS, MonitorSettings
 from mentionscope.sources.ledger import ledger_append, ledger_log, ledger_scan, live_writes
 from mentionscope.sources.registry import registry_scan
@@ -35,9 +34,10 @@ ADDED = schemas.ADDED_COUNTS
 
 
 def batch_counts(posts: DataFrame, names: NameTable) -> DataFrame:
-    """(package, window_start, n_added) of a static batch of unique posts."""
-    found = mentions_all(posts, names).select(F.date_trunc("hour", "created_at").alias("window_start"),
-                                                F.explode("packages").alias("package"))
+    """(package, window_start, n_added) of a static batch of unique posts, whose texts need no joining back."""
+    texts = posts.select("post_id", F.date_trunc("hour", "created_at").alias("window_start"), "text")
+    found = joined_matches(texts, ["post_id", "window_start"], "text", names).select(
+        "window_start", F.explode(F.array_distinct("matches.name")).alias("package"))
     return found.groupBy("package", "window_start").agg(F.count(F.lit(1)).alias("n_added"))
 
 
@@ -57,7 +57,16 @@ def _finish_hours(spark: SparkSession, table_root: str, batch: str, lateness: st
     hours = hourly_table(spark, table_root).where(closed <= F.lit(newest))
     if former is not None:
         hours = hours.where(closed > F.lit(former))
-    ledger_append(spark, hours, f"{table_root}/finished", name=batch)
+    _append(spark, hours, f"{table_root}/finished", batch)
+
+
+def _append(spark: SparkSession, rows: DataFrame, root: str, name: str) -> None:
+    """Append to a ledger rows that are computed once, though they are counted first."""
+    rows.persist()
+    try:
+        ledger_append(spark, rows, root, name=name)
+    finally:
+        rows.unpersist()
 
 
 def start_hourly_stream(spark: SparkSession, landing: str, registry: DataFrame, table_root: str,
@@ -82,7 +91,7 @@ def start_hourly_stream(spark: SparkSession, landing: str, registry: DataFrame,
         counts = batch_counts(author_denylist(original_posts(batch), settings.deny_authors), names)
         newest = batch.agg(F.max("created_at").alias("posted_at")).where("posted_at is not null")
         rows = counts.unionByName(newest, allowMissingColumns=True).select(*ADDED.fieldNames())
-        ledger_append(spark, rows, f"{table_root}/added", name=name)
+        _append(spark, rows, f"{table_root}/added", name)
         batch.unpersist()
         _finish_hours(spark, table_root, name, lateness, former)
 

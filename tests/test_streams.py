@@ -12,6 +12,7 @@ from mentionscope.plans.social import LEDGER_KEYS, social_candidates
 from mentionscope.settings import DEFAULT_SETTINGS
 from mentionscope.sources.ledger import ledger_create, ledger_scan
 from mentionscope.sources.tables import load_table
+from mentionscope.streaming import hourly, social_stream
 from mentionscope.streaming.hourly import finished_hours, hourly_table, start_hourly_stream
 from mentionscope.streaming.social_stream import STREAM_COLUMNS, start_social_stream, stream_output
 
@@ -135,3 +136,25 @@ def test_each_finished_hour_stands_once_with_its_final_count(spark, scratch, sma
         over = newest - dt.timedelta(days=1, hours=1)
         assert {r[:2]: r[2] for r in done} == {k: n for k, n in now.items() if k[1] <= over}
         assert 0 < len(done) < len(now)
+
+
+def test_names_of_a_batch_are_looked_up_once(spark, scratch, small_dir, monkeypatch):
+    """What several steps read is stored when the first of them runs."""
+    stored = []
+
+    def watch(module, function, place):
+        real = getattr(module, function)
+
+        def watched(*args, **kwargs):
+            stored.append(args[place].storageLevel.useMemory)
+            return real(*args, **kwargs)
+        monkeypatch.setattr(module, function, watched)
+
+    watch(social_stream, "credit", 0)
+    watch(hourly, "ledger_append", 1)
+    land(spark, small_dir, os.path.join(scratch, "landing"), 1)
+    assert run_stream(spark, small_dir, scratch, None) and stored and all(stored)
+    stored.clear()
+    start_hourly_stream(spark, os.path.join(scratch, "landing", "*"), load_table(spark, small_dir, "package_registry"),
+                        os.path.join(scratch, "counts"), os.path.join(scratch, "checkpoint")).awaitTermination()
+    assert len(stored) >= 2 and all(stored)  # the counts and the finished hours
