@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mentionscope.llm.rows import map_batches, read_table
-from mentionscope.llm.token_ids import word_tokenizer
+from mentionscope.llm.token_ids import BLOCK_BYTES, word_tokenizer
 from mentionscope.llm.words import text_blocks
 from mentionscope.operators.persist import freeze
 
@@ -39,7 +39,7 @@ def cut_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(vocabulary)
         for batch in batches:
-            for block in text_blocks(batch["text"]):
+            for block in text_blocks(batch["text"], block_bytes=BLOCK_BYTES):
                 ids, bounds = tokenizer.ids(block)
                 data, rows = ids.astype("<u4", copy=False).view(np.uint8).data, []
                 for doc, (first, last) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)):

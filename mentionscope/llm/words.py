@@ -94,7 +94,8 @@ class Block:
         return np.repeat(self.firsts[1:], self.n_words) - np.arange(len(self.starts))
 
 
-def text_blocks(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE, lower: bool = False) -> Iterator[Block]:
+def text_blocks(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE, lower: bool = False,
+                block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
     """Cut a column of texts into blocks of whole documents."""
     texts = texts.cast(pa.large_string()).fill_null("")
     if not len(texts):
@@ -104,7 +105,7 @@ def text_blocks(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE, lower: bool
     raw = np.frombuffer(raw, dtype=np.uint8) if raw is not None and raw.size else np.zeros(0, np.uint8)
     row = 0
     while row < len(texts):
-        end = int(np.searchsorted(offsets, offsets[row] + BLOCK_BYTES, side="right")) - 1
+        end = int(np.searchsorted(offsets, offsets[row] + block_bytes, side="right")) - 1
         end = min(max(end, row + 1), len(texts))
         bounds = offsets[row : end + 1] - offsets[row]
         data = raw[offsets[row] : offsets[end]]

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -13,6 +14,7 @@ import corpus_pipeline
 from mentionscope.llm import (decontamination, line_templates, near_duplicates, packing, repeated_passages, token_ids,
                               trusted_filter)
 from mentionscope.llm.components import connected_components
+from mentionscope.llm.words import text_blocks
 
 
 def edited(rng, text, edits):
@@ -187,6 +189,25 @@ def test_word_ids_are_the_tokenizers_own():
         assert np.frombuffer(words.encode(word), "<u4").tolist() == ids, word
 
 
+def test_blocks_look_up_each_part_of_a_word_once():
+    class Counted(dict):
+        asked = 0
+
+        def get(self, key):
+            self.asked += 1
+            return super().get(key)
+
+    words, rng = token_ids.WordTokenizer(VOCABULARY), random.Random(4)
+    words.parts = Counted()
+    stems, marks = ["Été", "house", "STRASSE", "über"], ["!", "--", "7", "(", ".,", "×"]
+    texts = [" ".join("".join(rng.choices(stems + marks[:-1], k=6)) for _ in range(300)), "", f"don't {marks[-1]}a I'LL", "  ", "a'", "s b"]
+    (block,) = text_blocks(pa.array(texts))
+    ids, bounds = words.ids(block)
+    for text, first, last in zip(texts, bounds[:-1], bounds[1:], strict=True):
+        assert ids[first:last].tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
+    assert words.parts.asked < 200 and words.encode("") == b""
+
+
 def test_packing_holds_every_id_once(documents, prose):
     import zlib
 
