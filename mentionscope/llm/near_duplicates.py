@@ -58,6 +58,15 @@ def _sets(block: Block, length: int) -> tuple[np.ndarray, np.ndarray]:
     return values[new], np.searchsorted(docs[new], np.arange(block.n_docs + 1))
 
 
+def _nodes(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A number for the shingle set of each document, 0 if it is empty."""
+    sizes = np.diff(bounds)
+    node, filled = np.zeros(len(sizes), dtype=np.uint64), np.flatnonzero(sizes)
+    if len(filled):
+        node[filled] = mix(np.add.reduceat(mix(values), bounds[filled]) + sizes[filled].astype(np.uint64))
+    return node.view(np.int64)
+
+
 def _sign(batches: Iterator[pa.RecordBatch], length: int, bits: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if bits is not None:
@@ -66,16 +75,14 @@ def _sign(batches: Iterator[pa.RecordBatch], length: int, bits: np.ndarray | Non
             values, bounds = _sets(block, length)
             sizes = np.diff(bounds)
             filled = np.flatnonzero(sizes)
-            node = np.zeros(block.n_docs, dtype=np.uint64)
             signature = np.zeros((block.n_docs, len(_FACTORS)), dtype=np.uint32)
             if len(filled):
                 starts = bounds[filled]
-                node[filled] = mix(np.add.reduceat(mix(values), starts) + sizes[filled].astype(np.uint64))
                 for i, factor in enumerate(_FACTORS):
                     signature[filled, i] = np.minimum.reduceat(values * factor >> np.uint64(32), starts)
             rows = batch.slice(block.first_row, block.n_docs)
             yield pa.RecordBatch.from_arrays(
-                [rows["doc_id"], rows["hash"], pa.array(sizes), pa.array(node.view(np.int64)),
+                [rows["doc_id"], rows["hash"], pa.array(sizes), pa.array(_nodes(values, bounds)),
                  pa.array([s.tobytes() for s in signature], pa.binary())],
                 ["doc_id", "hash", "n_shingles", "node", "signature"])
 
@@ -122,15 +129,13 @@ def neighbourhoods(signed: DataFrame) -> DataFrame:
 
 
 def _shingle_rows(batches: Iterator[pa.RecordBatch], length: int, bits: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The shingles of texts whose hash is in the filter."""
+    """node and shingles of texts whose hash is in the filter."""
     for batch in batches:
         batch = _wanted(batch, bits)
         for block in text_blocks(batch["text"], lower=True):
             values, bounds = _sets(block, length)
             sets = [values[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-            rows = batch.slice(block.first_row, block.n_docs)
-            yield pa.RecordBatch.from_arrays([rows["doc_id"], rows["hash"], pa.array(sets, pa.binary())],
-                                             ["doc_id", "hash", "shingles"])
+            yield pa.RecordBatch.from_arrays([pa.array(_nodes(values, bounds)), pa.array(sets, pa.binary())], ["node", "shingles"])
 
 
 def joining_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
@@ -185,22 +190,21 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def verified_links(docs: DataFrame, signed: DataFrame, near: DataFrame, length: int) -> DataFrame:
-    """Links (a, b) between sets, enough to connect all sets that similarity connects."""
-    one = signed.groupBy("node").agg(F.min(F.struct("doc_id", "hash")).alias("key"), F.first("n_shingles").alias("size"))
+    """Links (a, b) between sets, enough to connect all sets that similarity connects.
+
+    Sets are larger than texts, so they are moved twice only: to be put together with their equals, where
+    the join finds them, and to their neighbourhood."""
+    one = signed.groupBy("node").agg(F.min("hash").alias("hash"), F.first("n_shingles").alias("size"))
     members = near.join(one, "node")
     blocks = members.groupBy("root").agg(F.greatest(F.ceil(F.count("*") / BLOCK_DOCS),
                                                     F.ceil(F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    members = keep(members.join(blocks, "root").select("node", "root", "blocks", "key.*"))
-    texts = docs.select("doc_id", row_key()["hash"].alias("hash"), F.col("text").cast("string"))
+    members = keep(members.join(blocks, "root").select("node", "root", "blocks", "hash"))
     bits = hash_bits(members)
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    sets = texts.transform(map_batches, lambda batches: _shingle_rows(batches, length, bits),
-                             f"doc_id {kind}, hash long, shingles binary")
+    sets = docs.select(row_key()["hash"].alias("hash"), F.col("text").cast("string")).transform(
+        map_batches, lambda batches: _shingle_rows(batches, length, bits), "node long, shingles binary").dropDuplicates(["node"])
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     other = F.explode(F.expr("filter(sequence(0, blocks - 1), x -> blocks = 1 or x <> own)"))
-    rows = (sets.withColumnRenamed("doc_id", "id").join(
-                members.withColumn("own", own), ["hash"]).where(F.col("id").eqNullSafe(F.col("doc_id")))
-            .dropDuplicates(["node"]).withColumn("other", other)
+    rows = (sets.join(members.drop("hash").withColumn("own", own), "node").withColumn("other", other)
             .select("root", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node", "shingles"))
     return (rows.repartition("root", "low", "high").sortWithinPartitions("root", "low", "high", "node")
             .transform(map_batches, _compare, "a long, b long"))

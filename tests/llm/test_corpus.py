@@ -3,6 +3,7 @@
 import itertools
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -80,6 +81,19 @@ def test_near_duplicates_equal_all_pairs(documents, corpus, monkeypatch, block_d
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_shingle_sets_are_moved_twice_at_most(spark, documents, corpus):
+    docs = documents(corpus)
+    signed = near_duplicates.sign_documents(docs).cache()
+    near = near_duplicates.neighbourhoods(signed).cache()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large for each task
+    try:
+        plan = near_duplicates.verified_links(docs, signed, near, 5)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Exchange hashpartitioning") == 3  # the sets twice, and the members they are joined with
+
+
 def test_one_document_of_each_group_stays(documents, prose):
     a, b, c = prose(90), prose(90), prose(90)
     rows = [(1, a), (1, a), (1, edited(random.Random(1), a, 1)), (None, a), (2, a), (None, b), (None, b), (3, c), (4, None), (4, None), (5, "")]
@@ -171,6 +185,15 @@ def test_perplexity_rejects_what_trusted_text_is_not(spark, documents):
     assert trusted_filter.keep_trusted_like(docs, labels.limit(0)).count() == len(good + bad)
 
 
+def test_character_model_takes_little_memory():
+    counts = np.random.default_rng(1).poisson(0.01, trusted_filter.SYMBOLS**trusted_filter.ORDER)
+    tracemalloc.start()
+    trusted_filter.kneser_ney(counts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2 * counts.nbytes
+
+
 def test_model_probabilities_sum_to_one():
     counts = np.random.default_rng(1).poisson(0.01, trusted_filter.SYMBOLS**trusted_filter.ORDER)
     sums = np.exp(trusted_filter.kneser_ney(counts)).reshape(-1, trusted_filter.SYMBOLS).sum(axis=1)
