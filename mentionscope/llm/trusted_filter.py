@@ -34,6 +34,7 @@ from mentionscope.llm.rows import (FILTER_SLOTS, drop_rows, has_slot, keep, map_
 from mentionscope.llm.words import ALPHANUMERIC, LOWER, Block, mix, span_hashes, text_blocks
 
 ORDER, SYMBOLS = 4, 40
+PART_CONTEXTS = 4000
 #: Shares of the trusted documents of a language at which the accepted range ends.
 RANGE = (0.002, 0.998)
 #: A text is judged as if this many characters and words of usual text came with it, since short texts vary more.
@@ -139,20 +140,24 @@ def kneser_ney(counts: np.ndarray) -> np.ndarray:
 
     The highest order uses counts, lower ones the number of different symbols seen before. Each
     order takes a discount off its counts, set by how many n-grams were seen once to four
-    times, and gives what is taken to the next lower order."""
-    levels = [counts.astype(float)]
+    times, and gives what is taken to the next lower order. Contexts are taken PART_CONTEXTS at a time, as a
+    table of the highest order takes 20 MB."""
+    levels = [counts]
     while len(levels[0]) > SYMBOLS:
         levels.insert(0, (levels[0].reshape(SYMBOLS, -1) > 0).sum(axis=0).astype(float))
-    lower = np.full(1, 1 / SYMBOLS)
+    lower = np.full((1, SYMBOLS), 1 / SYMBOLS)
     for level in levels:
         discounts = _discounts(*(int((level == k).sum()) for k in (1, 2, 3, 4)))
-        taken = discounts[np.minimum(level, 3).astype(int)]
-        table, off = level.reshape(-1, SYMBOLS), taken.reshape(-1, SYMBOLS)
-        total = table.sum(axis=1, keepdims=True)
-        below = np.tile(lower, len(level) // len(lower)) if len(lower) > 1 else np.full(len(level), lower[0])
-        spread = np.where(total > 0, off.sum(axis=1, keepdims=True) / np.maximum(total, 1), 1)
-        lower = ((table - off) / np.maximum(total, 1) + spread * below.reshape(-1, SYMBOLS)).reshape(-1)
-    return np.log(lower).astype(np.float32)
+        table = level.reshape(-1, SYMBOLS)
+        shares = np.empty(table.shape)
+        for start in range(0, len(table), PART_CONTEXTS):
+            part = table[start : start + PART_CONTEXTS]
+            off, total = discounts[np.minimum(part, 3).astype(int)], part.sum(axis=1, keepdims=True)
+            spread = np.where(total > 0, off.sum(axis=1, keepdims=True) / np.maximum(total, 1), 1)
+            below = lower[np.arange(start, start + len(part)) % len(lower)]
+            shares[start : start + len(part)] = (part - off) / np.maximum(total, 1) + spread * below
+        lower = shares
+    return np.log(lower, out=lower).astype(np.float32).reshape(-1)
 
 
 @dataclass
