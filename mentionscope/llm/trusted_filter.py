@@ -25,12 +25,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionscope.llm.rows import (FILTER_SLOTS, drop_rows, has_slot, keep, map_batches, may_be_in, read_table,
-                                   row_key, slot_bits)
+from mentionscope.llm.rows import (FILTER_SLOTS, drop_rows, has_slot, keep, map_batches, read_table, row_key,
+                                   slot_bits)
 from mentionscope.llm.words import ALPHANUMERIC, LOWER, Block, mix, span_hashes, text_blocks
 
 ORDER, SYMBOLS = 4, 40
@@ -44,6 +45,9 @@ PRIOR_WORDS = 50
 FEWEST_TRUSTED = 200
 #: Words whose counts every task holds.
 HEAD_WORDS = 1 << 18
+#: Documents are told apart by slots of their ids, of which every task knows the verdicts (32 MB at most).
+SLOTS_A_DOCUMENT, MOST_SLOTS, SLOTS_A_NUMBER = 16, 1 << 26, 16
+UNLABELLED, TRUSTED, OTHER = 1, 2, 4
 #: Standard deviations from which on a word counts as avoided.
 LEAST_AVOIDED = 3.0
 
@@ -109,13 +113,58 @@ def label_verdicts(labels: DataFrame) -> DataFrame:
             .agg(F.min(F.expr("quality <=> 1 and toxic <=> 0")).alias("trusted")))
 
 
+def _slot(n_slots: int) -> Column:
+    """The slot of a document, by the hash of its id."""
+    return F.pmod(F.xxhash64("doc_id"), F.lit(n_slots))
+
+
+def slot_verdicts(docs: DataFrame, verdicts: DataFrame, n_slots: int) -> np.ndarray:
+    """Which verdicts the documents in each of `n_slots` slots have, SLOTS_A_NUMBER slots to a number.
+
+    The four bits of a slot are the sum of UNLABELLED, TRUSTED and OTHER, as far as they occur in it. Only ids are
+    moved for this, no texts."""
+    bit = F.when(F.col("trusted"), TRUSTED).when(~F.col("trusted"), OTHER).otherwise(UNLABELLED).cast("long")
+    found = (docs.where("doc_id is not null").select("doc_id").join(verdicts, "doc_id", "left")
+             .select(_slot(n_slots).alias("slot"), bit.alias("bit"))
+             .groupBy(F.expr(f"int(slot div {SLOTS_A_NUMBER})").alias("place"))
+             .agg(F.bit_or(F.expr(f"bit << int(4 * (slot % {SLOTS_A_NUMBER}))")).alias("bits")).toArrow())
+    table = np.zeros(-(-n_slots // SLOTS_A_NUMBER), dtype=np.int64)
+    table[found["place"].to_numpy()] = found["bits"].to_numpy()
+    return table
+
+
+def _verdicts_in(table: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """The four bits of each slot."""
+    return (table[slots // SLOTS_A_NUMBER] >> (4 * (slots % SLOTS_A_NUMBER))) & 15
+
+
 def count_labelled(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """key, trusted and other: in how many trusted and other labelled documents each word stands (see `_count`).
 
-    A filter of fixed size leaves out most documents without labels before texts are moved for the join."""
-    texts = (docs.select("doc_id", F.col("text").cast("string")).where(may_be_in(verdicts.select("doc_id"), F.col("doc_id")))
-             .join(verdicts, "doc_id").select("text", "trusted"))
-    return (texts.transform(map_batches, _count, "key long, trusted long, other long").groupBy("key")
+    Texts are counted where they are read if all documents of their slot have the same verdict. Only texts
+    of the other slots are moved, to be joined with their verdicts: fewer than one in twenty, unless MOST_SLOTS limits
+    the slots."""
+    n_slots = min(MOST_SLOTS, SLOTS_A_DOCUMENT * max(1, docs.count()))
+    table = slot_verdicts(docs, verdicts, n_slots)
+
+    def count_sure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def sure() -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = _verdicts_in(table, batch["slot"].to_numpy())
+                labelled = pa.array((found == TRUSTED) | (found == OTHER))
+                yield pa.RecordBatch.from_arrays([batch["text"], pa.array(found == TRUSTED)], ["text", "trusted"]).filter(labelled)
+
+        return _count(sure())
+
+    @F.pandas_udf("boolean")
+    def is_mixed(slot: pd.Series) -> pd.Series:
+        return ~pd.Series(_verdicts_in(table, slot.to_numpy())).isin([UNLABELLED, TRUSTED, OTHER])
+
+    known = docs.where("doc_id is not null").select("doc_id", _slot(n_slots).alias("slot"), F.col("text").cast("string"))
+    mixed = known.where(is_mixed("slot")).join(verdicts, "doc_id").select("text", "trusted")
+    columns = "key long, trusted long, other long"
+    return (known.select("slot", "text").transform(map_batches, count_sure, columns)
+            .union(mixed.transform(map_batches, _count, columns)).groupBy("key")
             .agg(F.sum("trusted").alias("trusted"), F.sum("other").alias("other")))
 
 

@@ -74,3 +74,42 @@ def test_perplexity_equals_a_plain_model(corpus):
             share = (count - taken[min(count, 3)]) / total
             surprise -= math.log(share / math.exp(-spelling) + spared)
         assert found[i] == pytest.approx(math.exp(surprise / len(data)), rel=1e-4)
+
+
+def _split(text):
+    return re.findall(r"[a-z0-9\u0080-\U0010ffff]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+
+
+@pytest.mark.parametrize("most_slots", [1, 700, 1 << 26])
+def test_counts_are_exact_however_many_documents_share_a_slot(corpus, monkeypatch, most_slots):
+    docs, labels, texts = corpus
+    monkeypatch.setattr(trusted_filter, "MOST_SLOTS", most_slots)
+    table = trusted_filter.count_labelled(docs, trusted_filter.label_verdicts(labels))
+    found = sorted((r.trusted, r.other) for r in table.where("key >= 0").collect())
+    labelled = [*range(600), 899]
+    trusted = Counter(word for i in labelled if i % 4 and i != 899 for word in set(_split(texts[i])))
+    other = Counter(word for i in labelled if i % 4 == 0 or i == 899 for word in set(_split(texts[i])))
+    assert found == sorted((trusted[word], other[word]) for word in trusted | other)
+    n_chars = sum(len(texts[i].encode()) for i in range(600) if i % 4)
+    assert table.where("key < 0").agg({"trusted": "sum"}).first()[0] == n_chars
+
+
+def test_labelled_texts_are_counted_where_they_are_read(spark, documents):
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefgh", k=4)) for _ in range(100)]
+    docs = documents([(i, " ".join(rng.choices(words, k=4000))) for i in range(300)])
+    labels = spark.createDataFrame([(i, 1, i // 2 % 2) for i in range(0, 300, 2)], "doc_id long, quality int, toxic int")
+
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        files = [files.apply(i) for i in range(files.size())]
+        return {f.getPath(): f.length() for f in files if f.getName().startswith("shuffle_")}
+
+    before, limit = shuffled(), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more labels than a task can hold
+    try:
+        trusted_filter.count_labelled(docs, trusted_filter.label_verdicts(labels)).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    moved = sum(size for path, size in shuffled().items() if path not in before)
+    assert 0 < moved < 0.1 * 150 * 20_000
