@@ -150,8 +150,10 @@ def pack_pieces(pieces: DataFrame) -> DataFrame:
             filled[size] += n * times
         sequence += times
     # At most SEQUENCE_TOKENS / CLASS_TOKENS rows, each with a place for every pattern that uses the class.
-    places = spark.createDataFrame([(c, x) for c, x in rows.items()],
-                                   "class int, places array<struct<first: long, sequence: long, n: long, times: long>>")
+    # An Arrow table, as Spark turns a list into rows with further Python processes on each executor.
+    place = pa.struct([(name, pa.int64()) for name in ("first", "sequence", "n", "times")])
+    lists = [[dict(zip(place.names, x, strict=True)) for x in found] for found in rows.values()]
+    places = spark.createDataFrame(pa.table({"class": pa.array(rows, pa.int32()), "places": pa.array(lists, pa.list_(place))}))
     order = Window.partitionBy("class", "part").orderBy("doc_id", "start", "ids_crc32", "length", "doc_tokens")
     ranked = (pieces.withColumn("rank", F.row_number().over(order) - 1)
               .join(starts, ["class", "part"]).withColumn("rank", F.col("rank") + F.col("before"))

@@ -161,7 +161,8 @@ def count_labelled(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
         return ~pd.Series(_verdicts_in(table, slot.to_numpy())).isin([UNLABELLED, TRUSTED, OTHER])
 
     known = docs.where("doc_id is not null").select("doc_id", _slot(n_slots).alias("slot"), F.col("text").cast("string"))
-    mixed = known.where(is_mixed("slot")).join(verdicts, "doc_id").select("text", "trusted")
+    # Dealt out before they are counted: a task with both steps would need two Python processes at once, and an executor keeps them all.
+    mixed = known.where(is_mixed("slot")).repartition("doc_id").join(verdicts, "doc_id").select("text", "trusted")
     columns = "key long, trusted long, other long"
     return (known.select("slot", "text").transform(map_batches, count_sure, columns)
             .union(mixed.transform(map_batches, _count, columns)).groupBy("key")

@@ -254,6 +254,12 @@ def test_packing_holds_every_id_once(documents, prose):
     assert packing.pack_documents(documents([])).count() == 0
 
 
+def test_packing_places_need_no_python_processes(documents, prose):
+    packed = packing.pack_documents(documents([(i, prose(50)) for i in range(20)]))
+    plan = packed._jdf.queryExecution().executedPlan().toString()
+    assert "LocalTableScan" in plan and plan.count("Scan ExistingRDD") == 2  # the pieces, and their counts
+
+
 def test_pattern_plans_hold_the_histogram_and_waste_little():
     rng = np.random.default_rng(3)
     histogram = {int(s): int(n) for s, n in zip(range(3, 257), rng.integers(0, 500, 254), strict=True) if n}

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from mentionscope.llm import trusted_filter
+from mentionscope.llm.rows import keep
 
 
 @pytest.fixture
@@ -113,3 +114,16 @@ def test_labelled_texts_are_counted_where_they_are_read(spark, documents):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     moved = sum(size for path, size in shuffled().items() if path not in before)
     assert 0 < moved < 0.1 * 150 * 20_000
+
+
+def test_no_task_runs_two_python_steps(corpus):
+    """Each step of a task has a process of its own, which the executor keeps."""
+    docs, labels, _ = corpus
+    counts = trusted_filter.count_labelled(docs, keep(trusted_filter.label_verdicts(labels)))
+
+    def most_in_a_task(node, so_far=0):
+        name, children = node.nodeName(), node.children()
+        so_far = 0 if "Exchange" in name else so_far + ("Python" in name or "InArrow" in name)
+        return max([so_far, *(most_in_a_task(children.apply(i), so_far) for i in range(children.size()))])
+
+    assert most_in_a_task(counts._jdf.queryExecution().executedPlan().initialPlan()) == 1
